@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -37,6 +38,8 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, np.bool_):

@@ -25,44 +25,49 @@ KINEMATIC_COLUMNS = ("prev_ts", "prev_lat", "prev_lon", "dt_hours", "step_km", "
 DEFAULT_BUCKET_SECONDS = 3600
 
 
-def track_order(columns=POSITION_COLUMNS) -> list[Column]:
+def track_order(columns=POSITION_COLUMNS, keys=("mmsi",)) -> list[Column]:
     """Total order of one vessel's rows: time and position first, then every other column."""
-    rest = [c for c in columns if c not in TRACK_ORDER and c != "mmsi"]
-    return [F.col(c).asc_nulls_first() for c in (*TRACK_ORDER, *rest)]
+    first = [c for c in TRACK_ORDER if c in columns]
+    rest = [c for c in columns if c not in TRACK_ORDER and c not in keys]
+    return [F.col(c).asc_nulls_first() for c in (*first, *rest)]
 
 
 def with_previous(
     df: DataFrame,
     carry=("ts", "lat", "lon"),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    key: str = "mmsi",
+    keys=("mmsi",),
 ) -> DataFrame:
-    """Add ``prev_<c>`` for each carried column: its value on the vessel's previous row.
+    """Add ``prev_<c>`` for each carried column: its value on the previous row of the same key.
 
-    Equivalent to ``lag(c).over(partitionBy(key).orderBy(track_order))`` but with bounded window
-    partitions (see the module docstring).
+    Equivalent to ``lag(c).over(partitionBy(*keys).orderBy(track_order))`` but with window
+    partitions bounded by (key, time bucket); see the module docstring.
     """
+    keys = (keys,) if isinstance(keys, str) else tuple(keys)
     columns = df.columns
-    order = track_order(columns)
-    order_struct = F.struct(*[F.col(c) for c in (*TRACK_ORDER, *[c for c in columns if c not in TRACK_ORDER and c != key])])
+    order = track_order(columns, keys)
+    ordered_names = [c for c in TRACK_ORDER if c in columns] + [
+        c for c in columns if c not in TRACK_ORDER and c not in keys
+    ]
+    order_struct = F.struct(*[F.col(c) for c in ordered_names])
     bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("bigint")
     rows = df.withColumn("_bucket", bucket).withColumn("_real", F.lit(True))
 
-    # Last row of every (vessel, bucket), then the bucket it hands over to.
-    last = rows.groupBy(key, "_bucket").agg(F.max(order_struct).alias("_last"))
-    next_bucket = F.lead("_bucket").over(Window.partitionBy(key).orderBy("_bucket"))
+    # Last row of every (key, bucket), then the next non-empty bucket it hands over to.
+    last = rows.groupBy(*keys, "_bucket").agg(F.max(order_struct).alias("_last"))
+    next_bucket = F.lead("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
     carriers = (
         last.withColumn("_next", next_bucket)
         .where(F.col("_next").isNotNull())
         .select(
-            key,
+            *keys,
             F.col("_next").alias("_bucket"),
             F.lit(False).alias("_real"),
-            *[F.col("_last")[c].alias(c) for c in columns if c != key],
+            *[F.col("_last")[c].alias(c) for c in ordered_names],
         )
     )
     both = rows.unionByName(carriers.select(*rows.columns))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order, F.col("_real").asc())
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order, F.col("_real").asc())
     out = both
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
@@ -122,10 +127,10 @@ def drop_jumps_until_stable(
     """
     from tidewatch.plans.session import checkpoint
 
-    current = checkpoint(df)
+    current = df
     for _ in range(max_passes):
         judged = checkpoint(step_kinematics(current, bucket_seconds).withColumn("_ok", _plausible(filters)))
         if judged.where(~F.col("_ok")).limit(1).count() == 0:
             return judged.drop("_ok", *KINEMATIC_COLUMNS)
-        current = checkpoint(judged.where("_ok").drop("_ok", *KINEMATIC_COLUMNS))
+        current = judged.where("_ok").drop("_ok", *KINEMATIC_COLUMNS)
     raise RuntimeError(f"jump removal did not settle within {max_passes} passes")
