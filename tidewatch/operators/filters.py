@@ -18,9 +18,13 @@ POSITION_COLUMNS = (
 )
 
 
-def normalize_positions(raw: DataFrame) -> DataFrame:
-    """Keep the ten columns detection uses, renamed, with the report time parsed as UTC."""
+def normalize_positions(raw: DataFrame, keep=()) -> DataFrame:
+    """Keep the ten columns detection uses, renamed, with the report time parsed as UTC.
+
+    ``keep`` names extra columns (such as a file name and line number) carried in front.
+    """
     return raw.select(
+        *keep,
         parse_report_time("ts_text").alias("ts"),
         F.col("mmsi").cast("bigint").alias("mmsi"),
         F.col("latitude").alias("lat"),

@@ -41,37 +41,37 @@ def with_previous(
     """Add ``prev_<c>`` for each carried column: its value on the previous row of the same key.
 
     Equivalent to ``lag(c).over(partitionBy(*keys).orderBy(track_order))`` but with window
-    partitions bounded by (key, time bucket); see the module docstring.
+    partitions bounded by (key, time bucket). Only the first row of each bucket looks outside
+    it: it takes the carried values of the last row of the key's previous non-empty bucket,
+    found on the per-bucket table (one row per key and bucket).
     """
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
     columns = df.columns
     order = track_order(columns, keys)
-    ordered_names = [c for c in TRACK_ORDER if c in columns] + [
-        c for c in columns if c not in TRACK_ORDER and c not in keys
-    ]
-    order_struct = F.struct(*[F.col(c) for c in ordered_names])
     bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("bigint")
-    rows = df.withColumn("_bucket", bucket).withColumn("_real", F.lit(True))
-
-    # Last row of every (key, bucket), then the next non-empty bucket it hands over to.
-    last = rows.groupBy(*keys, "_bucket").agg(F.max(order_struct).alias("_last"))
-    next_bucket = F.lead("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
-    carriers = (
-        last.withColumn("_next", next_bucket)
-        .where(F.col("_next").isNotNull())
-        .select(
-            *keys,
-            F.col("_next").alias("_bucket"),
-            F.lit(False).alias("_real"),
-            *[F.col("_last")[c].alias(c) for c in ordered_names],
-        )
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    judged = df.withColumn("_bucket", bucket)
+    for c in carry:
+        judged = judged.withColumn(f"prev_{c}", F.lag(c).over(w))
+    judged = judged.withColumn("_first", F.row_number().over(w) == 1).withColumn(
+        "_last", F.lead(F.lit(1)).over(w).isNull()
+    )
+
+    # Bucket edges (at most two rows per key and bucket). The last row of each bucket hands its
+    # values to the key's next non-empty bucket, whose first row takes them as its previous.
+    edges = judged.where(F.col("_first") | F.col("_last"))
+    lasts = edges.where("_last").select(*keys, "_bucket", *[F.col(c).alias(f"_c_{c}") for c in carry])
+    handover = lasts.withColumn(
+        "_bucket", F.lead("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    ).where(F.col("_bucket").isNotNull())
+    firsts = edges.where("_first").drop(*[f"prev_{c}" for c in carry]).join(
+        handover, [*keys, "_bucket"], "left"
     )
-    both = rows.unionByName(carriers.select(*rows.columns))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order, F.col("_real").asc())
-    out = both
     for c in carry:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return out.where("_real").drop("_bucket", "_real")
+        firsts = firsts.withColumnRenamed(f"_c_{c}", f"prev_{c}")
+    rest = judged.where(~F.col("_first"))
+    out_cols = [*columns, *[f"prev_{c}" for c in carry]]
+    return rest.select(*out_cols).unionByName(firsts.select(*out_cols))
 
 
 def step_kinematics(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

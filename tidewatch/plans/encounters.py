@@ -15,6 +15,7 @@ from tidewatch.operators import proximity as prox
 from tidewatch.operators.vessels import vessel_names as names_of
 from tidewatch.plans import sql
 from tidewatch.plans.positions import load_clean_positions, load_moving_reports
+from tidewatch.plans.session import checkpoint
 
 # ---------------------------------------------------------------- shared inputs
 
@@ -64,10 +65,13 @@ def top_encounters(spark: SparkSession, data_dir: str, k: int = 1, settings: Set
     rank, mmsi_a, name_a, mmsi_b, name_b, event_ts, ts_a, ts_b, positions, dist_m,
     close_minutes, mean speeds."""
     moving = load_moving_reports(spark, data_dir, settings)
-    close = prox.proximity_join(
-        prox.spacetime_cells(load_clean_positions(spark, data_dir, settings), settings.detection),
-        settings.detection,
-        settings.area,
+    # Close pairs feed both the ranking and the closest approach; materialize them once.
+    close = checkpoint(
+        prox.proximity_join(
+            prox.spacetime_cells(load_clean_positions(spark, data_dir, settings), settings.detection),
+            settings.detection,
+            settings.area,
+        )
     )
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     top = enc.closest_encounters(qualifying, k)

@@ -24,6 +24,7 @@ from tidewatch.plans.encounters import (
     with_names,
 )
 from tidewatch.plans.positions import load_clean_positions, load_keyed_positions, load_moving_reports
+from tidewatch.plans.session import checkpoint
 
 REPORT_COLUMNS = (
     "rank", "mmsi_a", "name_a", "mmsi_b", "name_b", "event_ts", "lat_a", "lon_a", "lat_b", "lon_b",
@@ -34,7 +35,7 @@ REPORT_COLUMNS = (
 def qualifying_with_approach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every qualifying encounter joined with its closest approach (event_ts, ts_a, ts_b,
     positions, dist_m)."""
-    close = load_close_pairs(spark, data_dir, settings)
+    close = checkpoint(load_close_pairs(spark, data_dir, settings))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     approach = enc.closest_approach(close.join(qualifying.select(*enc.PAIR_KEY), list(enc.PAIR_KEY), "left_semi"))
     return qualifying.join(approach, list(enc.PAIR_KEY), "inner")
