@@ -19,9 +19,11 @@ from tidewatch.functions.timeutil import epoch_minute
 PAIR_SIDE_COLUMNS = ("mmsi", "ts", "lat", "lon", "sog")
 
 
-def spacetime_cells(clean: DataFrame, detection: Detection = Detection()) -> DataFrame:
-    """Each report with its clock minute and grid cell, the keys of the proximity join."""
+def spacetime_cells(clean: DataFrame, detection: Detection = Detection(), by=()) -> DataFrame:
+    """Each report with its clock minute and grid cell, the keys of the proximity join.
+    ``by`` names extra key columns (such as an area id) carried along."""
     return clean.select(
+        *by,
         "mmsi", "ts", "lat", "lon", "sog",
         epoch_minute("ts", detection.bucket_seconds).alias("t_min"),
         grid_index("lat", detection.cell_deg).alias("cell_lat"),
@@ -33,7 +35,7 @@ def _side(cells: DataFrame, suffix: str) -> list:
     return [F.col(c).alias(f"{c}_{suffix}") for c in PAIR_SIDE_COLUMNS]
 
 
-def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1) -> DataFrame:
+def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=()) -> DataFrame:
     """All pairs of reports of two vessels (mmsi_a < mmsi_b) in the same minute whose cells are
     at most ``lat_reach``/``lon_reach`` apart. t_min and the cells are those of side a.
 
@@ -46,28 +48,32 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1) ->
             for j in range(-lon_reach, lon_reach + 1)
         ]
     )
-    a = cells.select("t_min", "cell_lat", "cell_lon", *_side(cells, "a"))
+    a = cells.select(*by, "t_min", "cell_lat", "cell_lon", *_side(cells, "a"))
     b = cells.select(
+        *by,
         "t_min",
         *_side(cells, "b"),
         F.explode(offsets).alias("_o"),
         "cell_lat",
         "cell_lon",
     ).select(
+        *by,
         "t_min",
         (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
         (F.col("cell_lon") + F.col("_o.dlon")).alias("cell_lon"),
         *[f"{c}_b" for c in PAIR_SIDE_COLUMNS],
     )
-    joined = a.join(
-        b,
+    cond = (
         (a.t_min == b.t_min)
         & (a.cell_lat == b.cell_lat)
         & (a.cell_lon == b.cell_lon)
-        & (a.mmsi_a < b.mmsi_b),
-        "inner",
+        & (a.mmsi_a < b.mmsi_b)
     )
+    for c in by:
+        cond = cond & (a[c] == b[c])
+    joined = a.join(b, cond, "inner")
     return joined.select(
+        *[a[c] for c in by],
         a.t_min, a.cell_lat, a.cell_lon,
         *[f"{c}_a" for c in PAIR_SIDE_COLUMNS],
         *[f"{c}_b" for c in PAIR_SIDE_COLUMNS],
@@ -82,18 +88,21 @@ def proximity_join(
     cells: DataFrame,
     detection: Detection = Detection(),
     area: StudyArea | None = StudyArea(),
+    by=(),
+    max_abs_lat: float | None = None,
 ) -> DataFrame:
     """Close pairs: candidate pairs with their distance, keeping dist_m < close_m (strict).
 
     The neighbour reach is derived from the threshold, the cell size and the highest latitude
     of the area's box, so no close pair is hidden by the grid; at the defaults it is one cell.
     """
-    if area is None:
+    if max_abs_lat is None and area is not None:
+        max_abs_lat = max(abs(area.lat_min), abs(area.lat_max))
+    if max_abs_lat is None:
         lat_reach = lon_reach = 1
     else:
-        max_abs_lat = max(abs(area.lat_min), abs(area.lat_max))
         lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
-    pairs = with_pair_distance(candidate_pairs(cells, lat_reach, lon_reach))
+    pairs = with_pair_distance(candidate_pairs(cells, lat_reach, lon_reach, by))
     return pairs.where(F.col("dist_m") < F.lit(float(detection.close_m)))
 
 

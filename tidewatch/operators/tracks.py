@@ -74,13 +74,15 @@ def with_previous(
     return rest.select(*out_cols).unionByName(firsts.select(*out_cols))
 
 
-def step_kinematics(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def step_kinematics(
+    df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keys=("mmsi",)
+) -> DataFrame:
     """Each report with its vessel's previous report and the speed implied by the step.
 
     dt_hours uses whole seconds; implied_knots = step_km / dt_hours / 1.852 when dt_hours > 0,
     else 0.0 (also for a vessel's first row, whose prev_* are null).
     """
-    prev = with_previous(df, ("ts", "lat", "lon"), bucket_seconds)
+    prev = with_previous(df, ("ts", "lat", "lon"), bucket_seconds, keys)
     dt_hours = (F.unix_seconds("ts") - F.unix_seconds("prev_ts")) / F.lit(3600.0)
     step_km = haversine_km("prev_lat", "prev_lon", "lat", "lon")
     return (
@@ -103,6 +105,7 @@ def drop_position_jumps(
     df: DataFrame,
     filters: VesselFilters = VesselFilters(),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keys=("mmsi",),
 ) -> DataFrame:
     """One pass of GPS-jump removal: keep a vessel's first row and rows whose implied speed
     from the previous row (judged before anything is removed) is plausible.
@@ -110,7 +113,8 @@ def drop_position_jumps(
     A lone spike therefore also removes the next good row, and a spike repeated in the same
     second stays (speed 0), by design of the single pass.
     """
-    return step_kinematics(df, bucket_seconds).where(_plausible(filters)).drop(*KINEMATIC_COLUMNS)
+    judged = step_kinematics(df, bucket_seconds, keys)
+    return judged.where(_plausible(filters)).drop(*KINEMATIC_COLUMNS)
 
 
 def drop_jumps_until_stable(

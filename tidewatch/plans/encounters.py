@@ -199,3 +199,65 @@ SELECT top.mmsi_a, coalesce(na.name, 'UNKNOWN') AS name_a, top.mmsi_b, coalesce(
   top.close_minutes, top.mean_sog_a, top.mean_sog_b
 FROM top JOIN ap USING (mmsi_a, mmsi_b)
 LEFT JOIN nm na ON na.mmsi = top.mmsi_a LEFT JOIN nm nb ON nb.mmsi = top.mmsi_b"""
+
+
+# ---------------------------------------------------------------- many areas, groups
+
+
+def encounters_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying encounters for every watch area at once, each with its own parameters."""
+    from tidewatch.operators.areas import encounters_by_area as by_area
+    from tidewatch.operators.joins import broadcast_if_small
+    from tidewatch.plans.positions import load_positions
+    from tidewatch.sources.tables import read_table
+
+    areas = read_table(spark, data_dir, "watch_areas")
+    extent = areas.agg(F.max(F.greatest(F.abs("lat_min"), F.abs("lat_max"))).alias("m")).first()["m"]
+    found = by_area(load_positions(spark, data_dir), broadcast_if_small(areas), float(extent or 0.0),
+                    DEFAULT.filters, DEFAULT.detection)
+    return found.select("area_id", *enc.SUMMARY_COLUMNS)
+
+
+def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels linked by chains of qualifying encounters, grouped."""
+    from tidewatch.operators.groups import encounter_groups as groups
+
+    return groups(load_qualifying(spark, data_dir))
+
+
+def _area_sql() -> str:
+    preds = dict(sql.filter_predicates())
+    independent = " AND ".join(
+        f"({preds[s]})" for s in ("require_keys", "ship_stations", "allowed_class", "exclude_stationary",
+                                  "min_speed", "exclude_service_types", "exclude_service_names")
+    )
+    dist = sql.haversine_sql("n.lat", "n.lon", "a.center_lat", "a.center_lon")
+    step = sql.haversine_sql("prev_lat", "prev_lon", "lat", "lon")
+    pair = sql.haversine_sql("x.lat", "x.lon", "y.lat", "y.lon")
+    return f"""
+WITH n AS (SELECT * FROM ({sql.NORMALIZED_POSITIONS_SQL}) WHERE {independent}),
+r AS (SELECT a.area_id, n.* FROM n JOIN watch_areas a
+        ON n.lat BETWEEN a.lat_min AND a.lat_max AND n.lon BETWEEN a.lon_min AND a.lon_max
+       AND n.ts >= a.period_start::TIMESTAMP AND n.ts < a.period_end::TIMESTAMP
+       AND {dist} <= a.radius_nm * 1.852),
+k AS (SELECT *, lag(ts) OVER w AS prev_ts, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+      FROM r WINDOW w AS (PARTITION BY area_id, {sql.TRACK_WINDOW_SQL.replace('PARTITION BY ', '')})),
+j AS (SELECT *, date_diff('second', prev_ts, ts) / 3600.0 AS dt_hours, {step} AS step_km FROM k),
+c AS (SELECT area_id, mmsi, ts, lat, lon, sog, CAST(floor(epoch(ts) / 60) AS BIGINT) AS t_min FROM j
+      WHERE prev_ts IS NULL OR (CASE WHEN dt_hours > 0 THEN step_km / dt_hours / 1.852 ELSE 0.0 END) <= 60.0),
+p AS (SELECT * FROM (SELECT x.area_id, x.t_min, x.mmsi AS mmsi_a, y.mmsi AS mmsi_b, x.sog AS sog_a, y.sog AS sog_b,
+        {pair} * 1000.0 AS dist_m FROM c x JOIN c y ON x.area_id = y.area_id AND x.t_min = y.t_min AND x.mmsi < y.mmsi)
+      WHERE dist_m < 500.0),
+m AS (SELECT area_id, mmsi_a, mmsi_b, t_min, min(dist_m) AS d, avg(sog_a) AS sa, avg(sog_b) AS sb FROM p GROUP BY ALL),
+s AS (SELECT area_id, mmsi_a, mmsi_b, min(d) AS min_dist_m, count(*) AS close_minutes, avg(sa) AS mean_sog_a,
+        avg(sb) AS mean_sog_b FROM m GROUP BY area_id, mmsi_a, mmsi_b)
+SELECT * FROM s WHERE close_minutes BETWEEN 2 AND 30 AND mean_sog_a >= 2.0 AND mean_sog_b >= 2.0"""
+
+
+ENCOUNTERS_BY_AREA_SQL = _area_sql()
+ENCOUNTER_GROUPS_SQL = f"""
+WITH RECURSIVE q AS ({QUALIFYING_SQL}),
+e AS (SELECT mmsi_a AS s, mmsi_b AS d FROM q UNION SELECT mmsi_b, mmsi_a FROM q),
+r(v, w) AS (SELECT s, s FROM e UNION SELECT r.v, e.d FROM r JOIN e ON e.s = r.w),
+g AS (SELECT v AS mmsi, min(w) AS group_id FROM r GROUP BY v)
+SELECT mmsi, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
