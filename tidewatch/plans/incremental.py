@@ -36,12 +36,21 @@ DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 class IncrementalState:
-    """Folders of one incremental detection (see the module docstring)."""
+    """Folders of one incremental detection (see the module docstring).
+
+    The processed-file log and the newest stored day are read once and then kept in step in
+    memory, so a merge does not re-read them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT):
         self.spark = spark
         self.root = root
         self.settings = settings
+        log = self._read("log")
+        rows = log.collect() if log is not None else []
+        self._done = {r["source_file"]: r["version"] for r in rows}
+        reports = self._read("reports")
+        self.newest_day = reports.agg(F.max("day")).first()[0] if reports is not None else None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -54,19 +63,17 @@ class IncrementalState:
                 return None
             raise
 
-    def processed(self) -> DataFrame | None:
-        return self._read("log")
-
     def is_processed(self, source_file: str) -> bool:
-        log = self.processed()
-        return log is not None and log.where(F.col("source_file") == source_file).limit(1).count() > 0
+        return source_file in self._done
 
     def version(self) -> int:
-        log = self.processed()
-        if log is None:
-            return 0
-        latest = log.agg(F.max("version")).first()[0]
-        return int(latest or 0)
+        return max(self._done.values(), default=0)
+
+    def record(self, source_file: str, version: int) -> None:
+        self.spark.createDataFrame([(source_file, version)], "source_file string, version int").write.mode(
+            "append"
+        ).parquet(self.path("log"))
+        self._done[source_file] = version
 
     def encounters(self) -> DataFrame:
         v = self.version()
@@ -99,12 +106,13 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
         return False
     version = state.version() + 1
     new = checkpoint(_moving(raw, settings))
-    bounds = new.agg(F.min("day").alias("lo")).first()
+    bounds = new.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds["lo"] is not None:
         new.write.mode("overwrite").options(**DYNAMIC).partitionBy("day", "source_file").parquet(state.path("reports"))
         reports = spark.read.parquet(state.path("reports"))
         lo = bounds["lo"]
-        hi = reports.agg(F.max("day")).first()[0]
+        hi = max(d for d in (bounds["hi"], state.newest_day) if d is not None)
+        state.newest_day = hi
         in_range = reports.where(F.col("day").between(lo, hi))
 
         # Index of each vessel's last report per day, for the recomputed days.
@@ -136,7 +144,9 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
         minute_day = F.date_from_unix_date(
             F.floor(F.col("t_min") * F.lit(settings.detection.bucket_seconds) / F.lit(86400)).cast("int")
         )
-        days = reports.where(F.col("day").between(lo, hi)).select("day").distinct()
+        days = spark.range(lo.toordinal(), hi.toordinal() + 1).select(
+            F.date_add(F.lit(lo), (F.col("id") - F.lit(lo.toordinal())).cast("int")).alias("day")
+        )
         markers = days.select(
             F.lit(None).cast("bigint").alias("mmsi_a"), F.lit(None).cast("bigint").alias("mmsi_b"),
             F.lit(None).cast("bigint").alias("t_min"), F.lit(None).cast("double").alias("min_dist_m"),
@@ -163,9 +173,7 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
     else:
         merged = state.encounters()
     merged.write.mode("overwrite").parquet(state.path(f"encounters/v={version}"))
-    spark.createDataFrame([(label, version)], "source_file string, version int").write.mode("append").parquet(
-        state.path("log")
-    )
+    state.record(label, version)
     return True
 
 
