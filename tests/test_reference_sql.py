@@ -1,0 +1,80 @@
+"""Each query against a brute-force DuckDB statement of its result, on the smallest tables and on
+the small copy with nulls, repeated rows and repeated keys."""
+
+import pytest
+
+from tests.compare import assert_same_rows, duck
+from tidewatch.plans import analytics, encounters, feed, positions, reports
+
+CASES = [
+    (positions.normalize_positions, positions.NORMALIZE_POSITIONS_SQL),
+    (positions.require_keys, positions.REQUIRE_KEYS_SQL),
+    (positions.within_bbox, positions.WITHIN_BBOX_SQL),
+    (positions.ship_stations, positions.SHIP_STATIONS_SQL),
+    (positions.within_period, positions.WITHIN_PERIOD_SQL),
+    (positions.within_radius, positions.WITHIN_RADIUS_SQL),
+    (positions.allowed_class, positions.ALLOWED_CLASS_SQL),
+    (positions.exclude_stationary, positions.EXCLUDE_STATIONARY_SQL),
+    (positions.min_speed, positions.MIN_SPEED_SQL),
+    (positions.exclude_service_types, positions.EXCLUDE_SERVICE_TYPES_SQL),
+    (positions.exclude_service_names, positions.EXCLUDE_SERVICE_NAMES_SQL),
+    (positions.clean_positions, positions.CLEAN_POSITIONS_SQL),
+    (positions.step_kinematics, positions.STEP_KINEMATICS_SQL),
+    (positions.great_circle_distance, positions.GREAT_CIRCLE_DISTANCE_SQL),
+    (positions.stage_counts, positions.STAGE_COUNTS_SQL),
+    (encounters.spacetime_cells, encounters.SPACETIME_CELLS_SQL),
+    (encounters.candidate_pairs, encounters.CANDIDATE_PAIRS_SQL),
+    (encounters.proximity_join, encounters.PROXIMITY_JOIN_SQL),
+    (encounters.pair_minutes, encounters.PAIR_MINUTES_SQL),
+    (encounters.encounter_summary, encounters.ENCOUNTER_SUMMARY_SQL),
+    (encounters.persistent_encounters, encounters.PERSISTENT_ENCOUNTERS_SQL),
+    (encounters.brief_encounters, encounters.BRIEF_ENCOUNTERS_SQL),
+    (encounters.underway_encounters, encounters.UNDERWAY_ENCOUNTERS_SQL),
+    (encounters.closest_encounters, encounters.CLOSEST_ENCOUNTERS_SQL),
+    (encounters.closest_approach, encounters.CLOSEST_APPROACH_SQL),
+    (encounters.collision_flags, encounters.COLLISION_FLAGS_SQL),
+    (encounters.consecutive_encounters, encounters.CONSECUTIVE_ENCOUNTERS_SQL),
+    (encounters.vessel_encounter_counts, encounters.VESSEL_ENCOUNTER_COUNTS_SQL),
+    (encounters.vessel_names, encounters.VESSEL_NAMES_SQL),
+    (encounters.detect_collision, encounters.DETECT_COLLISION_SQL),
+    (encounters.encounters_by_area, encounters.ENCOUNTERS_BY_AREA_SQL),
+    (encounters.encounter_groups, encounters.ENCOUNTER_GROUPS_SQL),
+    (analytics.traffic_density_grid, analytics.TRAFFIC_DENSITY_GRID_SQL),
+    (analytics.file_quality_summary, analytics.FILE_QUALITY_SUMMARY_SQL),
+    (analytics.station_kind_mix, analytics.STATION_KIND_MIX_SQL),
+    (analytics.vessel_profile, analytics.VESSEL_PROFILE_SQL),
+    (analytics.vessel_daily_summary, analytics.VESSEL_DAILY_SUMMARY_SQL),
+    (analytics.reporting_gaps, analytics.REPORTING_GAPS_SQL),
+    (analytics.area_visits, analytics.AREA_VISITS_SQL),
+    (analytics.label_conflicts, analytics.LABEL_CONFLICTS_SQL),
+    (analytics.detector_label_agreement, analytics.DETECTOR_LABEL_AGREEMENT_SQL),
+    (reports.trajectory_window, reports.TRAJECTORY_WINDOW_SQL),
+    (reports.export_tracks, reports.EXPORT_TRACKS_SQL),
+    (reports.encounter_report, reports.ENCOUNTER_REPORT_SQL),
+    (reports.all_encounters_report, reports.ALL_ENCOUNTERS_REPORT_SQL),
+    (reports.daily_closest_encounter, reports.DAILY_CLOSEST_ENCOUNTER_SQL),
+    (reports.encounter_hotspots, reports.ENCOUNTER_HOTSPOTS_SQL),
+    (reports.silent_after_encounter, reports.SILENT_AFTER_ENCOUNTER_SQL),
+    (feed.read_ais_csv, feed.READ_AIS_CSV_SQL),
+    (feed.drop_malformed, feed.DROP_MALFORMED_SQL),
+    (feed.malformed_line_quarantine, feed.MALFORMED_LINE_QUARANTINE_SQL),
+    (feed.ingest_daily_files, feed.INGEST_DAILY_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,statement", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_smallest_tables(spark, sf0001, query, statement):
+    assert_same_rows(query(spark, sf0001), duck(sf0001), statement)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "normalize_positions", "clean_positions", "step_kinematics", "proximity_join", "encounter_summary",
+    "closest_approach", "detect_collision", "vessel_names", "vessel_profile", "file_quality_summary",
+    "read_ais_csv", "malformed_line_quarantine", "ingest_daily_files", "area_visits", "reporting_gaps",
+    "label_conflicts", "detector_label_agreement", "stage_counts", "all_encounters_report",
+}]
+
+
+@pytest.mark.parametrize("query,statement", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+def test_odd_tables(spark, odd_dir, query, statement):
+    assert_same_rows(query(spark, odd_dir), duck(odd_dir), statement)
