@@ -39,7 +39,7 @@ def test_detect_with_nothing_qualifying_is_empty(spark, sf0001, tmp_path):
 
 def test_incremental_merge_equals_full_run_and_replay_is_noop(spark, sf0001, tmp_path):
     raw = spark.read.parquet(os.path.join(sf0001, "ais_messages.parquet"))
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())[8:16]
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())[-8:]
     part = raw.where(raw.source_file.isin(files))
     root = str(tmp_path / "state")
     table = incremental.upsert_encounters(spark, part, root).toPandas()
