@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -121,3 +122,55 @@ def test_csv_files_round_trip(spark, tmp_path):
     assert len(rows) == 2
     assert rows[1].mmsi == 219000001 and rows[1].name == "SHIP, ONE" and rows[1].source_file == path.name
     assert rows[0].mmsi is None
+
+
+def test_interpolated_closest_approach_equals_dense_sampling(spark):
+    import math
+
+    from tidewatch.operators.cpa import interpolated_closest_approach
+
+    # Two made-up crossing tracks reporting every 10-40 s, one with a silence longer than 120 s.
+    rng = random.Random(11)
+    rows = []
+    t = 0
+    while t < 900:
+        rows.append((1, BASE + timedelta(seconds=t), 55.0, 14.0 + t * 0.00005))
+        t += rng.choice([10, 20, 40])
+    t = 0
+    while t < 900:
+        if not 300 < t < 500:
+            rows.append((2, BASE + timedelta(seconds=t), 54.995 + t * 0.000012, 14.0225))
+        t += rng.choice([10, 30])
+    clean = spark.createDataFrame(rows, "mmsi bigint, ts timestamp, lat double, lon double").withColumn("sog", F.lit(10.0))
+    t_min0 = int(BASE.timestamp()) // 60
+    minutes = spark.createDataFrame([(1, 2, t_min0 + 3, 1.0, 1.0, 1.0), (1, 2, t_min0 + 10, 1.0, 1.0, 1.0)],
+                                    "mmsi_a bigint, mmsi_b bigint, t_min bigint, min_dist_m double, mean_sog_a double, mean_sog_b double")
+    pairs = minutes.select("mmsi_a", "mmsi_b").distinct()
+    got = interpolated_closest_approach(pairs, minutes, clean).collect()[0]
+
+    def track(m):
+        pts = sorted((r[1].timestamp() - BASE.timestamp(), r[2], r[3]) for r in rows if r[0] == m)
+        return pts
+
+    def at(pts, s):
+        for (t0, la0, lo0), (t1, la1, lo1) in zip(pts, pts[1:]):
+            if t0 <= s < t1 and t1 - t0 <= 120:
+                f = (s - t0) / (t1 - t0)
+                return la0 + (la1 - la0) * f, lo0 + (lo1 - lo0) * f
+        return None
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        x = math.sin(math.radians(b[0] - a[0]) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(x)) * 1000
+
+    ta, tb = track(1), track(2)
+    w0 = (t_min0 + 3) * 60 - 60 - BASE.timestamp()
+    w1 = (t_min0 + 11) * 60 + 60 - BASE.timestamp()
+    best = min(
+        hav(pa, pb)
+        for k in range(int(w0 * 20), int(w1 * 20) + 1)
+        if (pa := at(ta, k / 20)) is not None and (pb := at(tb, k / 20)) is not None
+    )
+    assert got.cpa_m <= best + 1e-6
+    assert got.cpa_m == pytest.approx(best, abs=0.5)

@@ -128,3 +128,14 @@ c AS (
     (SELECT count(*) FROM k WHERE k.mmsi = qa.mmsi_b AND k.ts > qa.event_ts AND k.ts <= qa.event_ts + INTERVAL 30 MINUTE) AS reports_after_b
   FROM qa)
 SELECT *, (reports_after_a = 0) <> (reports_after_b = 0) AS one_sided_silence FROM c"""
+
+
+def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closest point of approach of every qualifying pair with both tracks interpolated."""
+    from tidewatch.operators.cpa import interpolated_closest_approach as cpa
+
+    clean = checkpoint(load_clean_positions(spark, data_dir))
+    close = prox.proximity_join(prox.spacetime_cells(clean, DEFAULT.detection), DEFAULT.detection, DEFAULT.area)
+    minutes = checkpoint(enc.pair_minutes(close))
+    qualifying = enc.qualifying_encounters(enc.encounter_summary(minutes), DEFAULT.detection)
+    return cpa(qualifying, minutes, clean)
