@@ -139,3 +139,14 @@ def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFra
     minutes = checkpoint(enc.pair_minutes(close))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(minutes), DEFAULT.detection)
     return cpa(qualifying, minutes, clean)
+
+
+def encounter_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every qualifying encounter as a likely collision, learned from analyst labels."""
+    from tidewatch.operators.classifier import encounter_classifier as classify
+    from tidewatch.sources.tables import read_table
+
+    found = checkpoint(qualifying_with_approach(spark, data_dir))
+    silence = reports.reports_after(found, load_keyed_positions(spark, data_dir), 30)
+    encounters = found.join(silence.select("mmsi_a", "mmsi_b", "one_sided_silence"), ["mmsi_a", "mmsi_b"])
+    return classify(encounters, read_table(spark, data_dir, "encounter_labels"))
