@@ -60,24 +60,24 @@ def with_names(df: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def top_encounters(spark: SparkSession, data_dir: str, k: int = 1, settings: Settings = DEFAULT) -> DataFrame:
+def top_encounters(spark: SparkSession, data_dir: str, k: int = 1, settings: Settings = DEFAULT,
+                   clean: DataFrame | None = None) -> DataFrame:
     """The k closest qualifying encounters joined with their closest approach and names:
     rank, mmsi_a, name_a, mmsi_b, name_b, event_ts, ts_a, ts_b, positions, dist_m,
-    close_minutes, mean speeds."""
+    close_minutes, mean speeds. The result (k rows) is checkpointed, so the callers that use it
+    more than once do not recompute the detection."""
     moving = load_moving_reports(spark, data_dir, settings)
+    if clean is None:
+        clean = load_clean_positions(spark, data_dir, settings)
     # Close pairs feed both the ranking and the closest approach; materialize them once.
     close = checkpoint(
-        prox.proximity_join(
-            prox.spacetime_cells(load_clean_positions(spark, data_dir, settings), settings.detection),
-            settings.detection,
-            settings.area,
-        )
+        prox.proximity_join(prox.spacetime_cells(clean, settings.detection), settings.detection, settings.area)
     )
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     top = enc.closest_encounters(qualifying, k)
     approach = approach_for(close, top)
     joined = top.join(approach, list(enc.PAIR_KEY), "inner")
-    return with_names(joined, names_for(moving, top))
+    return checkpoint(with_names(joined, names_for(moving, top)))
 
 
 # ---------------------------------------------------------------- queries

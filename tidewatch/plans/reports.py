@@ -42,8 +42,9 @@ def qualifying_with_approach(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def trajectory_window(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    top = top_encounters(spark, data_dir, k)
-    return reports.trajectory_window(top, load_clean_positions(spark, data_dir), DEFAULT.detection.trajectory_minutes)
+    clean = checkpoint(load_clean_positions(spark, data_dir))
+    top = top_encounters(spark, data_dir, k, clean=clean)
+    return reports.trajectory_window(top, clean, DEFAULT.detection.trajectory_minutes)
 
 
 def export_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,9 @@ def encounter_report(spark: SparkSession, data_dir: str, k: int = 1) -> DataFram
 
 
 def encounter_geometry(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    top = top_encounters(spark, data_dir, k)
-    trajectory = reports.trajectory_window(top, load_clean_positions(spark, data_dir), DEFAULT.detection.trajectory_minutes)
+    clean = checkpoint(load_clean_positions(spark, data_dir))
+    top = top_encounters(spark, data_dir, k, clean=clean)
+    trajectory = reports.trajectory_window(top, clean, DEFAULT.detection.trajectory_minutes)
     names = names_for(load_moving_reports(spark, data_dir), top)
     return reports.encounter_geometry(top, trajectory, names)
 
