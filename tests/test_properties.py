@@ -174,3 +174,35 @@ def test_interpolated_closest_approach_equals_dense_sampling(spark):
     )
     assert got.cpa_m <= best + 1e-6
     assert got.cpa_m == pytest.approx(best, abs=0.5)
+
+
+def test_pruned_grid_join_equals_brute_force(spark):
+    import math
+
+    from tidewatch.config import Detection, StudyArea
+    from tidewatch.operators.proximity import proximity_join, spacetime_cells
+
+    rng = random.Random(5)
+    for lat0 in (55.2, 74.9, -33.9):
+        rows = []
+        for i in range(300):
+            rows.append((BASE + timedelta(seconds=rng.randint(0, 119)), 200000000 + rng.randint(0, 60),
+                         lat0 + rng.random() * 0.03, 14.0 + rng.random() * 0.05, 5.0))
+        df = spark.createDataFrame(rows, "ts timestamp, mmsi bigint, lat double, lon double, sog double")
+        area = StudyArea(center_lat=lat0, center_lon=14.0, lat_min=lat0 - 1, lat_max=lat0 + 1, lon_min=13.0, lon_max=15.0)
+        got = sorted((r.mmsi_a, r.ts_a, r.lat_a, r.mmsi_b, r.ts_b, r.lat_b)
+                     for r in proximity_join(spacetime_cells(df), Detection(), area).collect())
+
+        def hav(a, b):
+            p1, p2 = math.radians(a[2]), math.radians(b[2])
+            x = (math.sin(math.radians(b[2] - a[2]) / 2) ** 2
+                 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2)
+            return 2 * 6371008.8 * math.asin(math.sqrt(x))
+
+        want = sorted(
+            (a[1], a[0].replace(tzinfo=None), a[2], b[1], b[0].replace(tzinfo=None), b[2])
+            for a in rows for b in rows
+            if a[1] < b[1] and int(a[0].timestamp()) // 60 == int(b[0].timestamp()) // 60 and hav(a, b) < 500
+        )
+        assert len(want) > 0
+        assert got == want

@@ -9,10 +9,12 @@ report go through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.config import Detection, StudyArea
+from tidewatch.config import EARTH_RADIUS_KM, Detection, StudyArea
 from tidewatch.functions.geo import grid_index, haversine_km, neighbour_reach
 from tidewatch.functions.timeutil import epoch_minute
 
@@ -35,11 +37,37 @@ def _side(cells: DataFrame, suffix: str) -> list:
     return [F.col(c).alias(f"{c}_{suffix}") for c in PAIR_SIDE_COLUMNS]
 
 
-def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=()) -> DataFrame:
+def _cell_gap_bound_m(cell_deg: float, close_m: float) -> Column:
+    """Lower bound, in metres, of the great-circle distance from a report (lat, lon, cell) to any
+    point of the neighbour cell (cell + offset _o).
+
+    Latitude: a path between two latitudes is at least as long as the meridian arc between them.
+    Longitude: 2R cos(phi_max) sin(dlon/2) bounds the distance from below, with phi_max the
+    largest latitude a partner within ``close_m`` can have.
+    """
+    r_m = EARTH_RADIUS_KM * 1000.0
+    c = F.lit(float(cell_deg))
+    lat, lon = F.col("lat_b"), F.col("lon_b")
+    lo_lat = (F.col("cell_lat") + F.col("_o.dlat")) * c
+    lo_lon = (F.col("cell_lon") + F.col("_o.dlon")) * c
+    gap_lat = F.greatest(F.lit(0.0), lo_lat - lat, lat - (lo_lat + c))
+    gap_lon = F.greatest(F.lit(0.0), lo_lon - lon, lon - (lo_lon + c))
+    reach_deg = math.degrees(close_m / r_m)
+    phi_max = F.radians(F.least(F.lit(90.0), F.abs(lat) + F.lit(reach_deg + cell_deg)))
+    lat_bound = F.lit(r_m) * F.radians(gap_lat)
+    lon_bound = F.lit(2 * r_m) * F.cos(phi_max) * F.sin(F.radians(gap_lon) / 2)
+    return F.greatest(lat_bound, lon_bound)
+
+
+def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=(),
+                    prune_beyond_m: float | None = None, cell_deg: float = 0.01) -> DataFrame:
     """All pairs of reports of two vessels (mmsi_a < mmsi_b) in the same minute whose cells are
     at most ``lat_reach``/``lon_reach`` apart. t_min and the cells are those of side a.
 
-    Repeated input rows give repeated pairs; a vessel never pairs with itself.
+    Repeated input rows give repeated pairs; a vessel never pairs with itself. With
+    ``prune_beyond_m``, a b report is only offered to neighbour cells that could hold a partner
+    nearer than that distance, which leaves about half of the nine copies at the defaults and
+    shrinks the shuffle accordingly; no pair under that distance is lost.
     """
     offsets = F.array(
         *[
@@ -56,7 +84,10 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
         F.explode(offsets).alias("_o"),
         "cell_lat",
         "cell_lon",
-    ).select(
+    )
+    if prune_beyond_m is not None:
+        b = b.where(_cell_gap_bound_m(cell_deg, prune_beyond_m) <= F.lit(prune_beyond_m + 1.0))
+    b = b.select(
         *by,
         "t_min",
         (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
@@ -102,7 +133,9 @@ def proximity_join(
         lat_reach = lon_reach = 1
     else:
         lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
-    pairs = with_pair_distance(candidate_pairs(cells, lat_reach, lon_reach, by))
+    pairs = with_pair_distance(
+        candidate_pairs(cells, lat_reach, lon_reach, by, prune_beyond_m=detection.close_m, cell_deg=detection.cell_deg)
+    )
     return pairs.where(F.col("dist_m") < F.lit(float(detection.close_m)))
 
 
