@@ -65,7 +65,7 @@ def detector_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _CELLS = sql.cells_sql()
 TRAFFIC_DENSITY_GRID_SQL = f"""

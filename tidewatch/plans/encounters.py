@@ -155,7 +155,7 @@ def detect_collision(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_encounters(spark, data_dir, k=1).select(*DETECT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 SPACETIME_CELLS_SQL = sql.cells_sql()
 PROXIMITY_JOIN_SQL = sql.close_pairs_sql()

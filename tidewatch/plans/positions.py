@@ -151,7 +151,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts_frame(positions, clean, close)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 NORMALIZE_POSITIONS_SQL = sql.NORMALIZED_POSITIONS_SQL
 REQUIRE_KEYS_SQL = sql.KEYED_POSITIONS_SQL

@@ -92,7 +92,7 @@ def silent_after_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reports_after(qualifying_with_approach(spark, data_dir), load_keyed_positions(spark, data_dir), 30)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _QA = f"SELECT q.*, ap.event_ts, ap.ts_a, ap.ts_b, ap.lat_a, ap.lon_a, ap.lat_b, ap.lon_b, ap.dist_m FROM ({QUALIFYING_SQL}) q JOIN ({CLOSEST_APPROACH_SQL}) ap USING (mmsi_a, mmsi_b)"
 _CLEAN = sql.clean_positions_sql()

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what the queries return.
+"""Building blocks of DuckDB SQL that states what the queries return, for tests.
 
 The SQL is a brute-force restatement used to test the Spark jobs: no grid, no bucketing, one
 global window per vessel. It reads views named after the tables.
