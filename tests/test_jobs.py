@@ -63,3 +63,13 @@ def test_detection_plan_has_no_cartesian_product_or_python(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     clean_plan = load_clean_positions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in clean_plan
+
+
+def test_standard_watch_area_gives_the_standard_detection(spark, sf0001):
+    by_area = encounters.encounters_by_area(spark, sf0001).where("area_id = 1").drop("area_id").toPandas()
+    standard = encounters.load_qualifying(spark, sf0001).toPandas()
+    cols = list(enc.SUMMARY_COLUMNS)
+    a = by_area[cols].sort_values(["mmsi_a", "mmsi_b"]).reset_index(drop=True)
+    b = standard[cols].sort_values(["mmsi_a", "mmsi_b"]).reset_index(drop=True)
+    assert len(b) > 0
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9)

@@ -98,6 +98,10 @@ def _moving(raw: DataFrame, settings: Settings) -> DataFrame:
     return moving.withColumn("day", utc_day("ts"))
 
 
+def _minute_day(bucket_seconds: int):
+    return F.date_from_unix_date(F.floor(F.col("t_min") * F.lit(bucket_seconds) / F.lit(86400)).cast("int"))
+
+
 def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
     """Merge one batch of raw report rows (table columns plus source_file), recorded in the log
     under ``label``. Returns False when the label was already processed (replay is a no-op)."""
@@ -105,7 +109,7 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
     if state.is_processed(label):
         return False
     version = state.version() + 1
-    new = checkpoint(_moving(raw, settings))
+    new = _moving(raw, settings)
     bounds = new.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds["lo"] is not None:
         new.write.mode("overwrite").options(**DYNAMIC).partitionBy("day", "source_file").parquet(state.path("reports"))
@@ -140,10 +144,7 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
         ).select(*columns)
         cells = prox.spacetime_cells(keep, settings.detection)
         close = prox.proximity_join(cells, settings.detection, settings.area)
-        minutes = enc.pair_minutes(close)
-        minute_day = F.date_from_unix_date(
-            F.floor(F.col("t_min") * F.lit(settings.detection.bucket_seconds) / F.lit(86400)).cast("int")
-        )
+        minute_day = _minute_day(settings.detection.bucket_seconds)
         days = spark.range(lo.toordinal(), hi.toordinal() + 1).select(
             F.date_add(F.lit(lo), (F.col("id") - F.lit(lo.toordinal())).cast("int")).alias("day")
         )
@@ -153,21 +154,19 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
             F.lit(None).cast("double").alias("mean_sog_a"), F.lit(None).cast("double").alias("mean_sog_b"),
             "day",
         )
-        fresh = checkpoint(minutes.withColumn("day", minute_day).unionByName(markers))
-
-        # Pairs whose minutes may change: in the old or the new minutes of the recomputed days.
-        old = state.pair_minutes().withColumn(
-            "day", F.date_from_unix_date(F.floor(F.col("t_min") * F.lit(settings.detection.bucket_seconds) / F.lit(86400)).cast("int"))
-        ).where(F.col("day").between(lo, hi))
-        touched = checkpoint(
-            old.select("mmsi_a", "mmsi_b").unionByName(
-                fresh.where(F.col("mmsi_a").isNotNull()).select("mmsi_a", "mmsi_b")
-            ).distinct()
-        )
-        fresh.where(F.col("day").between(lo, hi)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
-            "day"
-        ).parquet(state.path("minutes"))
+        fresh = enc.pair_minutes(close).withColumn("day", minute_day).unionByName(markers)
 
+        # Pairs whose minutes may change: those in the old minutes of the recomputed days (kept
+        # before the days are replaced) and those in their new minutes.
+        in_days = F.col("day").between(lo, hi)
+        old_pairs = checkpoint(
+            state.pair_minutes().withColumn("day", minute_day).where(in_days).select("mmsi_a", "mmsi_b").distinct()
+        )
+        fresh.where(in_days).write.mode("overwrite").options(**DYNAMIC).partitionBy("day").parquet(
+            state.path("minutes")
+        )
+        new_pairs = state.pair_minutes().withColumn("day", minute_day).where(in_days).select("mmsi_a", "mmsi_b")
+        touched = old_pairs.unionByName(new_pairs).distinct()
         summary = enc.encounter_summary(state.pair_minutes().join(touched, ["mmsi_a", "mmsi_b"], "left_semi"))
         merged = state.encounters().join(touched, ["mmsi_a", "mmsi_b"], "left_anti").unionByName(summary)
     else:
