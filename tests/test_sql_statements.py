@@ -23,6 +23,7 @@ CASES = [
     (positions.great_circle_distance, positions.GREAT_CIRCLE_DISTANCE_SQL),
     (positions.stage_counts, positions.STAGE_COUNTS_SQL),
     (encounters.spacetime_cells, encounters.SPACETIME_CELLS_SQL),
+    (encounters.neighbour_cells, encounters.NEIGHBOUR_CELLS_SQL),
     (encounters.candidate_pairs, encounters.CANDIDATE_PAIRS_SQL),
     (encounters.proximity_join, encounters.PROXIMITY_JOIN_SQL),
     (encounters.pair_minutes, encounters.PAIR_MINUTES_SQL),

@@ -59,6 +59,31 @@ def _cell_gap_bound_m(cell_deg: float, close_m: float) -> Column:
     return F.greatest(lat_bound, lon_bound)
 
 
+def neighbour_offsets(lat_reach: int = 1, lon_reach: int = 1):
+    """Literal array of (dlat, dlon) cell offsets around a cell, the cell itself included."""
+    return F.array(
+        *[
+            F.struct(F.lit(i).cast("bigint").alias("dlat"), F.lit(j).cast("bigint").alias("dlon"))
+            for i in range(-lat_reach, lat_reach + 1)
+            for j in range(-lon_reach, lon_reach + 1)
+        ]
+    )
+
+
+def neighbour_cells(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1) -> DataFrame:
+    """Each report repeated for its own cell and each neighbouring cell (9 rows at reach 1), by a
+    generator over a literal array: no join, no broadcast, nothing shuffled. The cell columns
+    name the cell the copy is offered to."""
+    return cells.select(
+        "mmsi", "ts", "lat", "lon", "sog", "t_min",
+        F.explode(neighbour_offsets(lat_reach, lon_reach)).alias("_o"), "cell_lat", "cell_lon",
+    ).select(
+        "mmsi", "ts", "lat", "lon", "sog", "t_min",
+        (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
+        (F.col("cell_lon") + F.col("_o.dlon")).alias("cell_lon"),
+    )
+
+
 def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=(),
                     prune_beyond_m: float | None = None, cell_deg: float = 0.01) -> DataFrame:
     """All pairs of reports of two vessels (mmsi_a < mmsi_b) in the same minute whose cells are
@@ -69,13 +94,7 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
     nearer than that distance, which leaves about half of the nine copies at the defaults and
     shrinks the shuffle accordingly; no pair under that distance is lost.
     """
-    offsets = F.array(
-        *[
-            F.struct(F.lit(i).cast("bigint").alias("dlat"), F.lit(j).cast("bigint").alias("dlon"))
-            for i in range(-lat_reach, lat_reach + 1)
-            for j in range(-lon_reach, lon_reach + 1)
-        ]
-    )
+    offsets = neighbour_offsets(lat_reach, lon_reach)
     a = cells.select(*by, "t_min", "cell_lat", "cell_lon", *_side(cells, "a"))
     b = cells.select(
         *by,

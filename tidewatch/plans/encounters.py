@@ -87,6 +87,10 @@ def spacetime_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cells(spark, data_dir)
 
 
+def neighbour_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prox.neighbour_cells(load_cells(spark, data_dir))
+
+
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prox.candidate_pairs(load_cells(spark, data_dir))
 
@@ -159,6 +163,9 @@ def detect_collision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPACETIME_CELLS_SQL = sql.cells_sql()
 PROXIMITY_JOIN_SQL = sql.close_pairs_sql()
+NEIGHBOUR_CELLS_SQL = f"""
+SELECT mmsi, ts, lat, lon, sog, t_min, cell_lat + dlat AS cell_lat, cell_lon + dlon AS cell_lon
+FROM ({sql.cells_sql()}) CROSS JOIN (SELECT unnest([-1, 0, 1]) AS dlat) CROSS JOIN (SELECT unnest([-1, 0, 1]) AS dlon)"""
 CANDIDATE_PAIRS_SQL = f"""
 SELECT a.t_min, a.cell_lat, a.cell_lon,
   a.mmsi AS mmsi_a, a.ts AS ts_a, a.lat AS lat_a, a.lon AS lon_a, a.sog AS sog_a,
