@@ -58,11 +58,13 @@ def test_incremental_merge_equals_full_run_and_replay_is_noop(spark, sf0001, tmp
 
 
 def test_detection_plan_has_no_cartesian_product_or_python(spark, sf0001):
-    plan = encounters.detect_collision(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan
+    plan = encounters.load_qualifying(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "Generate explode" in plan
     clean_plan = load_clean_positions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in clean_plan
+    assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude)" in clean_plan
+    assert "ReadSchema: struct<ts_text:string,mobile_type:string,mmsi:bigint,latitude:double" in clean_plan
 
 
 def test_standard_watch_area_gives_the_standard_detection(spark, sf0001):

@@ -26,6 +26,7 @@ CASES = [
     (encounters.neighbour_cells, encounters.NEIGHBOUR_CELLS_SQL),
     (encounters.candidate_pairs, encounters.CANDIDATE_PAIRS_SQL),
     (encounters.proximity_join, encounters.PROXIMITY_JOIN_SQL),
+    (encounters.time_tolerant_proximity, encounters.TIME_TOLERANT_PROXIMITY_SQL),
     (encounters.pair_minutes, encounters.PAIR_MINUTES_SQL),
     (encounters.encounter_summary, encounters.ENCOUNTER_SUMMARY_SQL),
     (encounters.persistent_encounters, encounters.PERSISTENT_ENCOUNTERS_SQL),

@@ -163,6 +163,15 @@ def detect_collision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPACETIME_CELLS_SQL = sql.cells_sql()
 PROXIMITY_JOIN_SQL = sql.close_pairs_sql()
+TIME_TOLERANT_PROXIMITY_SQL = f"""
+SELECT * FROM (
+  SELECT a.mmsi AS mmsi_a, a.ts AS ts_a, a.lat AS lat_a, a.lon AS lon_a, a.sog AS sog_a,
+    b.mmsi AS mmsi_b, b.ts AS ts_b, b.lat AS lat_b, b.lon AS lon_b, b.sog AS sog_b,
+    date_diff('second', a.ts, b.ts) AS dt_s,
+    {sql.haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} * 1000.0 AS dist_m
+  FROM ({sql.clean_positions_sql()}) a JOIN ({sql.clean_positions_sql()}) b
+    ON a.mmsi < b.mmsi AND abs(date_diff('second', a.ts, b.ts)) <= 60
+) WHERE dist_m < 500.0"""
 NEIGHBOUR_CELLS_SQL = f"""
 SELECT mmsi, ts, lat, lon, sog, t_min, cell_lat + dlat AS cell_lat, cell_lon + dlon AS cell_lon
 FROM ({sql.cells_sql()}) CROSS JOIN (SELECT unnest([-1, 0, 1]) AS dlat) CROSS JOIN (SELECT unnest([-1, 0, 1]) AS dlon)"""
