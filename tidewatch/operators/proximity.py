@@ -186,7 +186,8 @@ def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection()
         ]
     )
     a = cells.select("t_min", "cell_lat", "cell_lon", *_side(cells, "a"))
-    b = cells.select(*_side(cells, "b"), F.explode(offsets).alias("_o"), "t_min", "cell_lat", "cell_lon").select(
+    b = cells.select(*_side(cells, "b"), F.explode(offsets).alias("_o"), "t_min", "cell_lat", "cell_lon")
+    b = b.where(_cell_gap_bound_m(detection.cell_deg, detection.close_m) <= F.lit(detection.close_m + 1.0)).select(
         (F.col("t_min") + F.col("_o.dt")).alias("t_min"),
         (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
         (F.col("cell_lon") + F.col("_o.dlon")).alias("cell_lon"),
