@@ -164,11 +164,22 @@ def row_filter_stages(area: StudyArea = StudyArea(), filters: VesselFilters = Ve
     ]
 
 
+# Evaluation order of the combined filter: bare-column tests first (Parquet can apply them at
+# the scan, and they are cheap), then the great-circle radius, then the ones that parse the
+# report time. The conjuncts are checked in this order with early exit, so the costly ones only
+# run on rows that survived the cheap ones. The result is the same in any order.
+COST_ORDER = (
+    "within_bbox", "ship_stations", "allowed_class", "min_speed", "exclude_stationary",
+    "exclude_service_types", "exclude_service_names", "within_radius", "require_keys", "within_period",
+)
+
+
 def moving_vessel_reports(
     positions: DataFrame, area: StudyArea = StudyArea(), filters: VesselFilters = VesselFilters()
 ) -> DataFrame:
-    """All ten row filters on normalized positions, in order, before the jump filter."""
+    """All ten row filters on normalized positions, before the jump filter."""
+    stages = dict(row_filter_stages(area, filters))
     cond = None
-    for _, predicate in row_filter_stages(area, filters):
-        cond = predicate if cond is None else cond & predicate
+    for name in COST_ORDER:
+        cond = stages[name] if cond is None else cond & stages[name]
     return positions.where(cond)

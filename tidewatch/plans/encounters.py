@@ -60,24 +60,34 @@ def with_names(df: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def top_encounters(spark: SparkSession, data_dir: str, k: int = 1, settings: Settings = DEFAULT,
-                   clean: DataFrame | None = None) -> DataFrame:
+def top_vessels(top: DataFrame) -> list[int]:
+    """The MMSIs of a top-k encounter table: at most 2k values, so they are collected and used as
+    a literal filter that Parquet can apply at the scan."""
+    return sorted({v for r in top.select("mmsi_a", "mmsi_b").collect() for v in r})
+
+
+def vessel_tracks(spark: SparkSession, data_dir: str, vessels: list[int], settings: Settings = DEFAULT) -> DataFrame:
+    """Clean positions of the given vessels only. The jump filter works per vessel, so keeping
+    whole vessels before it gives exactly their rows of the full clean table."""
+    moving = load_moving_reports(spark, data_dir, settings).where(F.col("mmsi").isin(vessels))
+    from tidewatch.operators.tracks import drop_position_jumps
+
+    return drop_position_jumps(moving, settings.filters)
+
+
+def top_encounters(spark: SparkSession, data_dir: str, k: int = 1, settings: Settings = DEFAULT) -> DataFrame:
     """The k closest qualifying encounters joined with their closest approach and names:
     rank, mmsi_a, name_a, mmsi_b, name_b, event_ts, ts_a, ts_b, positions, dist_m,
     close_minutes, mean speeds. The result (k rows) is checkpointed, so the callers that use it
     more than once do not recompute the detection."""
-    moving = load_moving_reports(spark, data_dir, settings)
-    if clean is None:
-        clean = load_clean_positions(spark, data_dir, settings)
     # Close pairs feed both the ranking and the closest approach; materialize them once.
-    close = checkpoint(
-        prox.proximity_join(prox.spacetime_cells(clean, settings.detection), settings.detection, settings.area)
-    )
+    close = checkpoint(load_close_pairs(spark, data_dir, settings))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
-    top = enc.closest_encounters(qualifying, k)
-    approach = approach_for(close, top)
-    joined = top.join(approach, list(enc.PAIR_KEY), "inner")
-    return checkpoint(with_names(joined, names_for(moving, top)))
+    top = checkpoint(enc.closest_encounters(qualifying, k))
+    vessels = top_vessels(top)
+    names = names_of(load_moving_reports(spark, data_dir, settings).where(F.col("mmsi").isin(vessels)))
+    joined = top.join(approach_for(close, top), list(enc.PAIR_KEY), "inner")
+    return checkpoint(with_names(joined, names))
 
 
 # ---------------------------------------------------------------- queries

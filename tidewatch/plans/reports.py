@@ -21,6 +21,8 @@ from tidewatch.plans.encounters import (
     load_close_pairs,
     names_for,
     top_encounters,
+    top_vessels,
+    vessel_tracks,
     with_names,
 )
 from tidewatch.plans.positions import load_clean_positions, load_keyed_positions, load_moving_reports
@@ -42,9 +44,9 @@ def qualifying_with_approach(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def trajectory_window(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    clean = checkpoint(load_clean_positions(spark, data_dir))
-    top = top_encounters(spark, data_dir, k, clean=clean)
-    return reports.trajectory_window(top, clean, DEFAULT.detection.trajectory_minutes)
+    top = top_encounters(spark, data_dir, k)
+    tracks = vessel_tracks(spark, data_dir, top_vessels(top))
+    return reports.trajectory_window(top, tracks, DEFAULT.detection.trajectory_minutes)
 
 
 def export_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +58,10 @@ def encounter_report(spark: SparkSession, data_dir: str, k: int = 1) -> DataFram
 
 
 def encounter_geometry(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    clean = checkpoint(load_clean_positions(spark, data_dir))
-    top = top_encounters(spark, data_dir, k, clean=clean)
-    trajectory = reports.trajectory_window(top, clean, DEFAULT.detection.trajectory_minutes)
-    names = names_for(load_moving_reports(spark, data_dir), top)
+    top = top_encounters(spark, data_dir, k)
+    vessels = top_vessels(top)
+    trajectory = reports.trajectory_window(top, vessel_tracks(spark, data_dir, vessels), DEFAULT.detection.trajectory_minutes)
+    names = vessel_names(load_moving_reports(spark, data_dir).where(F.col("mmsi").isin(vessels)))
     return reports.encounter_geometry(top, trajectory, names)
 
 
