@@ -9,13 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT, Settings
 from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
 from tidewatch.operators import proximity as prox
 from tidewatch.operators import reports, tracks
-from tidewatch.plans.encounters import DETECT_COLUMNS, approach_for, names_for, with_names
+from tidewatch.operators.vessels import vessel_names
+from tidewatch.plans.encounters import DETECT_COLUMNS, approach_for, top_vessels, with_names
 from tidewatch.plans.feed import write_ingest
 from tidewatch.plans.positions import stage_counts_frame
 from tidewatch.plans.session import checkpoint
@@ -46,10 +48,12 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
     )
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     top = checkpoint(enc.closest_encounters(qualifying, k))
-    names = checkpoint(names_for(moving, top))
+    vessels = top_vessels(top)
+    names = checkpoint(vessel_names(moving.where(F.col("mmsi").isin(vessels))))
     joined = with_names(top.join(approach_for(close, top), list(enc.PAIR_KEY)), names)
     result = checkpoint(joined.select("rank", *DETECT_COLUMNS))
-    trajectory = reports.trajectory_window(result, clean, settings.detection.trajectory_minutes)
+    tracks_of_top = clean.where(F.col("mmsi").isin(vessels))
+    trajectory = reports.trajectory_window(result, tracks_of_top, settings.detection.trajectory_minutes)
 
     result.write.mode("overwrite").parquet(os.path.join(output_dir, "result_table"))
     sinks.write_report(result, os.path.join(output_dir, "result"))
