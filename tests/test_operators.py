@@ -193,3 +193,20 @@ def test_time_tolerant_pairs_across_minute_edge(spark):
     got = prox.time_tolerant_proximity(frame(spark, rows)).collect()
     assert [(r.mmsi_a, r.mmsi_b, r.dt_s) for r in got] == [(219000001, 219000002, 31)]
     assert math.isclose(got[0].dist_m, 63.8, rel_tol=0.01)
+
+
+def test_pair_across_the_antimeridian_is_found(spark):
+    rows = [row("2021-12-10 00:00:00", 219000001, -16.5, 179.9995), row("2021-12-10 00:00:20", 219000002, -16.5, -179.9995)]
+    area = StudyArea(center_lat=-16.5, center_lon=180.0, lat_min=-17.0, lat_max=-16.0, lon_min=-180.0, lon_max=180.0)
+    close = prox.proximity_join(prox.spacetime_cells(frame(spark, rows)), Detection(), area).collect()
+    assert len(close) == 1 and close[0].dist_m == pytest.approx(106.6, abs=0.5)
+
+
+def test_report_exactly_ten_minutes_from_the_event_is_in_the_track(spark):
+    from tidewatch.operators.reports import trajectory_window
+
+    event = spark.createDataFrame([(1, 2, ts("2021-12-10 00:10:00"))], "mmsi_a bigint, mmsi_b bigint, event_ts timestamp")
+    rows = [row("2021-12-10 00:00:00", 1, 55.0, 14.0), row("2021-12-10 00:20:00", 2, 55.0, 14.0),
+            row("2021-12-10 00:20:01", 2, 55.0, 14.0), row("2021-12-10 00:09:00", 3, 55.0, 14.0)]
+    got = sorted((r.mmsi, r.ts) for r in trajectory_window(event, frame(spark, rows)).collect())
+    assert got == [(1, datetime(2021, 12, 10, 0, 0)), (2, datetime(2021, 12, 10, 0, 20))]

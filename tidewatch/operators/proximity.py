@@ -84,16 +84,25 @@ def neighbour_cells(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1) ->
     )
 
 
+def lon_cells_around(cell_deg: float) -> int | None:
+    """Number of longitude cells around the globe when ``cell_deg`` divides 360, else None."""
+    n = round(360.0 / cell_deg)
+    return n if abs(n * cell_deg - 360.0) < 1e-9 and n > 2 else None
+
+
 def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=(),
-                    prune_beyond_m: float | None = None, cell_deg: float = 0.01) -> DataFrame:
+                    prune_beyond_m: float | None = None, cell_deg: float = 0.01,
+                    wrap_lon: bool = False) -> DataFrame:
     """All pairs of reports of two vessels (mmsi_a < mmsi_b) in the same minute whose cells are
     at most ``lat_reach``/``lon_reach`` apart. t_min and the cells are those of side a.
 
     Repeated input rows give repeated pairs; a vessel never pairs with itself. With
     ``prune_beyond_m``, a b report is only offered to neighbour cells that could hold a partner
     nearer than that distance, which leaves about half of the nine copies at the defaults and
-    shrinks the shuffle accordingly; no pair under that distance is lost.
+    shrinks the shuffle accordingly; no pair under that distance is lost. With ``wrap_lon``
+    the longitude cells wrap around the globe, so cells either side of 180 degrees neighbour.
     """
+    around = lon_cells_around(cell_deg) if wrap_lon else None
     offsets = neighbour_offsets(lat_reach, lon_reach)
     a = cells.select(*by, "t_min", "cell_lat", "cell_lon", *_side(cells, "a"))
     b = cells.select(
@@ -106,17 +115,19 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
     )
     if prune_beyond_m is not None:
         b = b.where(_cell_gap_bound_m(cell_deg, prune_beyond_m) <= F.lit(prune_beyond_m + 1.0))
+    b_lon = F.col("cell_lon") + F.col("_o.dlon")
     b = b.select(
         *by,
         "t_min",
         (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
-        (F.col("cell_lon") + F.col("_o.dlon")).alias("cell_lon"),
+        (F.pmod(b_lon, F.lit(around)) if around else b_lon).alias("cell_lon"),
         *[f"{c}_b" for c in PAIR_SIDE_COLUMNS],
     )
+    a_lon = F.pmod(a.cell_lon, F.lit(around)) if around else a.cell_lon
     cond = (
         (a.t_min == b.t_min)
         & (a.cell_lat == b.cell_lat)
-        & (a.cell_lon == b.cell_lon)
+        & (a_lon == b.cell_lon)
         & (a.mmsi_a < b.mmsi_b)
     )
     for c in by:
@@ -153,7 +164,8 @@ def proximity_join(
     else:
         lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
     pairs = with_pair_distance(
-        candidate_pairs(cells, lat_reach, lon_reach, by, prune_beyond_m=detection.close_m, cell_deg=detection.cell_deg)
+        candidate_pairs(cells, lat_reach, lon_reach, by, prune_beyond_m=detection.close_m,
+                        cell_deg=detection.cell_deg, wrap_lon=True)
     )
     return pairs.where(F.col("dist_m") < F.lit(float(detection.close_m)))
 
