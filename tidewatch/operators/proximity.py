@@ -84,6 +84,10 @@ def neighbour_cells(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1) ->
     )
 
 
+def _wrapped(cell_lon, around: int | None):
+    return F.pmod(cell_lon, F.lit(around)) if around else cell_lon
+
+
 def lon_cells_around(cell_deg: float) -> int | None:
     """Number of longitude cells around the globe when ``cell_deg`` divides 360, else None."""
     n = round(360.0 / cell_deg)
@@ -184,6 +188,7 @@ def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection()
         max_abs_lat = max(abs(area.lat_min), abs(area.lat_max))
         lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
     span = -(-max_dt_s // detection.bucket_seconds)
+    around = lon_cells_around(detection.cell_deg)
     cells = spacetime_cells(clean, detection)
     offsets = F.array(
         *[
@@ -202,7 +207,7 @@ def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection()
     b = b.where(_cell_gap_bound_m(detection.cell_deg, detection.close_m) <= F.lit(detection.close_m + 1.0)).select(
         (F.col("t_min") + F.col("_o.dt")).alias("t_min"),
         (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
-        (F.col("cell_lon") + F.col("_o.dlon")).alias("cell_lon"),
+        _wrapped(F.col("cell_lon") + F.col("_o.dlon"), around).alias("cell_lon"),
         *[f"{c}_b" for c in PAIR_SIDE_COLUMNS],
     )
     dt_s = F.unix_seconds(b.ts_b) - F.unix_seconds(a.ts_a)
@@ -210,7 +215,7 @@ def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection()
         b,
         (a.t_min == b.t_min)
         & (a.cell_lat == b.cell_lat)
-        & (a.cell_lon == b.cell_lon)
+        & (_wrapped(a.cell_lon, around) == b.cell_lon)
         & (a.mmsi_a < b.mmsi_b)
         & (F.abs(dt_s) <= F.lit(max_dt_s)),
         "inner",
