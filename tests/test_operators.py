@@ -210,3 +210,19 @@ def test_report_exactly_ten_minutes_from_the_event_is_in_the_track(spark):
             row("2021-12-10 00:20:01", 2, 55.0, 14.0), row("2021-12-10 00:09:00", 3, 55.0, 14.0)]
     got = sorted((r.mmsi, r.ts) for r in trajectory_window(event, frame(spark, rows)).collect())
     assert got == [(1, datetime(2021, 12, 10, 0, 0)), (2, datetime(2021, 12, 10, 0, 20))]
+
+
+def test_collapsed_repeats_give_the_same_minutes(spark):
+    # A report heard 50 times and its partner heard 40 times in the same minute.
+    rows = ([row("2021-12-10 00:00:10", 219000001, 55.0, 14.0, sog=3.0)] * 50
+            + [row("2021-12-10 00:00:20", 219000002, 55.0, 14.001, sog=7.0)] * 40
+            + [row("2021-12-10 00:00:30", 219000002, 55.0, 14.002, sog=9.0)])
+    clean = frame(spark, rows)
+    plain = enc.pair_minutes(prox.proximity_join(prox.spacetime_cells(clean))).collect()
+    weighted_pairs = prox.close_pairs(clean)
+    assert weighted_pairs.count() == 2
+    weighted = enc.pair_minutes(weighted_pairs).collect()
+    assert len(plain) == len(weighted) == 1
+    for column in ("min_dist_m", "mean_sog_a", "mean_sog_b"):
+        assert weighted[0][column] == pytest.approx(plain[0][column], rel=1e-12)
+    assert weighted[0].mean_sog_b == pytest.approx((7.0 * 40 + 9.0) / 41)

@@ -33,8 +33,29 @@ def spacetime_cells(clean: DataFrame, detection: Detection = Detection(), by=())
     )
 
 
+def weighted_cells(clean: DataFrame, detection: Detection = Detection(), by=()) -> DataFrame:
+    """``spacetime_cells`` with exact repeats collapsed: one row per distinct (mmsi, ts, lat,
+    lon, sog) with its number of ``copies``.
+
+    A report heard many times would otherwise meet every copy of its partner in the self-join
+    (copies times copies rows); collapsing first is a partial aggregate on the map side, and the
+    pair weight copies_a * copies_b keeps every count and mean exactly as with the repeats.
+    """
+    distinct = clean.groupBy(*by, *PAIR_SIDE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.select(
+        *by, *PAIR_SIDE_COLUMNS, "copies",
+        epoch_minute("ts", detection.bucket_seconds).alias("t_min"),
+        grid_index("lat", detection.cell_deg).alias("cell_lat"),
+        grid_index("lon", detection.cell_deg).alias("cell_lon"),
+    )
+
+
+def _side_columns(cells: DataFrame) -> tuple[str, ...]:
+    return (*PAIR_SIDE_COLUMNS, "copies") if "copies" in cells.columns else PAIR_SIDE_COLUMNS
+
+
 def _side(cells: DataFrame, suffix: str) -> list:
-    return [F.col(c).alias(f"{c}_{suffix}") for c in PAIR_SIDE_COLUMNS]
+    return [F.col(c).alias(f"{c}_{suffix}") for c in _side_columns(cells)]
 
 
 def _cell_gap_bound_m(cell_deg: float, close_m: float) -> Column:
@@ -120,12 +141,13 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
     if prune_beyond_m is not None:
         b = b.where(_cell_gap_bound_m(cell_deg, prune_beyond_m) <= F.lit(prune_beyond_m + 1.0))
     b_lon = F.col("cell_lon") + F.col("_o.dlon")
+    side_cols = _side_columns(cells)
     b = b.select(
         *by,
         "t_min",
         (F.col("cell_lat") + F.col("_o.dlat")).alias("cell_lat"),
         (F.pmod(b_lon, F.lit(around)) if around else b_lon).alias("cell_lon"),
-        *[f"{c}_b" for c in PAIR_SIDE_COLUMNS],
+        *[f"{c}_b" for c in side_cols],
     )
     a_lon = F.pmod(a.cell_lon, F.lit(around)) if around else a.cell_lon
     cond = (
@@ -137,12 +159,14 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
     for c in by:
         cond = cond & (a[c] == b[c])
     joined = a.join(b, cond, "inner")
-    return joined.select(
+    out = joined.select(
         *[a[c] for c in by],
         a.t_min, a.cell_lat, a.cell_lon,
         *[f"{c}_a" for c in PAIR_SIDE_COLUMNS],
         *[f"{c}_b" for c in PAIR_SIDE_COLUMNS],
+        *([(F.col("copies_a") * F.col("copies_b")).alias("weight")] if "copies" in side_cols else []),
     )
+    return out
 
 
 def with_pair_distance(pairs: DataFrame) -> DataFrame:
@@ -174,6 +198,18 @@ def proximity_join(
     return pairs.where(F.col("dist_m") < F.lit(float(detection.close_m)))
 
 
+def close_pairs(
+    clean: DataFrame,
+    detection: Detection = Detection(),
+    area: StudyArea | None = StudyArea(),
+    by=(),
+    max_abs_lat: float | None = None,
+) -> DataFrame:
+    """Close pairs of distinct reports with a ``weight`` (how many repeated pair rows each
+    stands for), the input of the encounter aggregates; see ``weighted_cells``."""
+    return proximity_join(weighted_cells(clean, detection, by), detection, area, by, max_abs_lat)
+
+
 def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection(), max_dt_s: int = 60,
                             area: StudyArea | None = StudyArea()) -> DataFrame:
     """Close pairs without clock-minute edges: |ts_b - ts_a| <= max_dt_s and dist_m < close_m.

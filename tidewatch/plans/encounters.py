@@ -25,7 +25,9 @@ def load_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
 
 
 def load_close_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return prox.proximity_join(load_cells(spark, data_dir, settings), settings.detection, settings.area)
+    """Weighted close pairs (repeats collapsed), the input of every encounter aggregate."""
+    clean = load_clean_positions(spark, data_dir, settings)
+    return prox.close_pairs(clean, settings.detection, settings.area)
 
 
 def load_qualifying(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -106,7 +108,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proximity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_close_pairs(spark, data_dir)
+    return prox.proximity_join(load_cells(spark, data_dir), DEFAULT.detection, DEFAULT.area)
 
 
 def time_tolerant_proximity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,8 +142,7 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
             ~F.col("_context")
             & (F.col("prev_ts").isNull() | (F.col("implied_knots") <= F.lit(settings.filters.max_plausible_knots)))
         ).select(*columns)
-        cells = prox.spacetime_cells(keep, settings.detection)
-        close = prox.proximity_join(cells, settings.detection, settings.area)
+        close = prox.close_pairs(keep, settings.detection, settings.area)
         minute_day = _minute_day(settings.detection.bucket_seconds)
         days = spark.range(lo.toordinal(), hi.toordinal() + 1).select(
             F.date_add(F.lit(lo), (F.col("id") - F.lit(lo.toordinal())).cast("int")).alias("day")

@@ -43,9 +43,7 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
     positions = flt.normalize_positions(raw.select(*REPORT_COLUMNS))
     moving = flt.moving_vessel_reports(positions, settings.area, settings.filters)
     clean = checkpoint(tracks.drop_position_jumps(moving, settings.filters))
-    close = checkpoint(
-        prox.proximity_join(prox.spacetime_cells(clean, settings.detection), settings.detection, settings.area)
-    )
+    close = checkpoint(prox.close_pairs(clean, settings.detection, settings.area))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     top = checkpoint(enc.closest_encounters(qualifying, k))
     vessels = top_vessels(top)
@@ -74,7 +72,7 @@ def clean(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Settin
     cleaned = tracks.drop_position_jumps(moving, settings.filters)
     cleaned.write.mode("overwrite").parquet(os.path.join(output_dir, "clean_positions"))
     stored = spark.read.parquet(os.path.join(output_dir, "clean_positions"))
-    close = prox.proximity_join(prox.spacetime_cells(stored, settings.detection), settings.detection, settings.area)
+    close = prox.close_pairs(stored, settings.detection, settings.area)
     counts = stage_counts_frame(positions, stored, close, settings)
     counts.write.mode("overwrite").parquet(os.path.join(output_dir, "stage_counts"))
     return spark.read.parquet(os.path.join(output_dir, "stage_counts"))

@@ -14,7 +14,7 @@ from tidewatch.functions.geo import haversine_km
 from tidewatch.functions.timeutil import parse_report_time
 from tidewatch.operators import filters as flt
 from tidewatch.operators import tracks
-from tidewatch.operators.proximity import proximity_join, spacetime_cells
+from tidewatch.operators.proximity import close_pairs
 from tidewatch.plans import sql
 from tidewatch.sources.tables import ais_messages, read_table
 
@@ -134,7 +134,8 @@ def stage_counts_frame(
     jumps = clean.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(12).alias("stage_no"), F.lit("drop_position_jumps").alias("stage"), "rows"
     )
-    pairs = close_pairs.agg(F.count(F.lit(1)).alias("rows")).select(
+    counted = F.sum("weight") if "weight" in close_pairs.columns else F.count(F.lit(1))
+    pairs = close_pairs.agg(counted.cast("bigint").alias("rows")).select(
         F.lit(13).alias("stage_no"), F.lit("close_pairs").alias("stage"), "rows"
     )
     return (
@@ -147,7 +148,7 @@ def stage_counts_frame(
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = load_positions(spark, data_dir)
     clean = load_clean_positions(spark, data_dir)
-    close = proximity_join(spacetime_cells(clean, DEFAULT.detection), DEFAULT.detection, DEFAULT.area)
+    close = close_pairs(clean, DEFAULT.detection, DEFAULT.area)
     return stage_counts_frame(positions, clean, close)
 
 

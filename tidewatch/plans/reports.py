@@ -139,7 +139,7 @@ def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFra
     from tidewatch.operators.cpa import interpolated_closest_approach as cpa
 
     clean = checkpoint(load_clean_positions(spark, data_dir))
-    close = prox.proximity_join(prox.spacetime_cells(clean, DEFAULT.detection), DEFAULT.detection, DEFAULT.area)
+    close = prox.close_pairs(clean, DEFAULT.detection, DEFAULT.area)
     minutes = checkpoint(enc.pair_minutes(close))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(minutes), DEFAULT.detection)
     return cpa(qualifying, minutes, clean)
