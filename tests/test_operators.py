@@ -226,3 +226,18 @@ def test_collapsed_repeats_give_the_same_minutes(spark):
     for column in ("min_dist_m", "mean_sog_a", "mean_sog_b"):
         assert weighted[0][column] == pytest.approx(plain[0][column], rel=1e-12)
     assert weighted[0].mean_sog_b == pytest.approx((7.0 * 40 + 9.0) / 41)
+
+
+def test_salted_hot_cells_give_the_same_pairs(spark):
+    rng = __import__("random").Random(9)
+    # West of Greenwich too, where cell numbers are negative and wrap.
+    rows = [row("2021-12-10 00:00:%02d" % rng.randint(0, 59), 219000000 + rng.randint(0, 30),
+                55.0 + rng.random() * 0.012, lon0 + rng.random() * 0.012) for _ in range(300) for lon0 in (14.0, -0.006)]
+    cells = prox.weighted_cells(frame(spark, rows))
+    plain = prox.proximity_join(cells)
+    salted = prox.proximity_join(cells, hot_cell_rows=5)
+    assert prox.hot_cells(cells, 5) is not None
+    cols = plain.columns
+    assert plain.count() > 0
+    assert plain.exceptAll(salted.select(*cols)).count() == 0
+    assert salted.select(*cols).exceptAll(plain).count() == 0

@@ -115,9 +115,26 @@ def lon_cells_around(cell_deg: float) -> int | None:
     return n if abs(n * cell_deg - 360.0) < 1e-9 and n > 2 else None
 
 
+def hot_cells(cells: DataFrame, min_rows: int, max_keys: int = 1000, by=()) -> DataFrame | None:
+    """Cell-minutes holding more than ``min_rows`` reports (and more than 1/``max_keys`` of all
+    reports, so at most ``max_keys`` of them), as a small table to broadcast; None if none.
+
+    One partial aggregate over the cells; only the hot keys reach the driver.
+    """
+    keys = [*by, "t_min", "cell_lat", "cell_lon"]
+    counts = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    floor_rows = max(min_rows, total // max_keys)
+    hot = counts.where(F.col("_n") > floor_rows).select(*keys).collect()
+    if not hot:
+        return None
+    schema = cells.select(*keys).schema
+    return cells.sparkSession.createDataFrame(hot, schema).withColumn("_hot", F.lit(True))
+
+
 def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=(),
                     prune_beyond_m: float | None = None, cell_deg: float = 0.01,
-                    wrap_lon: bool = False) -> DataFrame:
+                    wrap_lon: bool = False, hot: DataFrame | None = None, salt: int = 16) -> DataFrame:
     """All pairs of reports of two vessels (mmsi_a < mmsi_b) in the same minute whose cells are
     at most ``lat_reach``/``lon_reach`` apart. t_min and the cells are those of side a.
 
@@ -126,6 +143,10 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
     nearer than that distance, which leaves about half of the nine copies at the defaults and
     shrinks the shuffle accordingly; no pair under that distance is lost. With ``wrap_lon``
     the longitude cells wrap around the globe, so cells either side of 180 degrees neighbour.
+
+    ``hot`` (from ``hot_cells``) names cell-minutes too big for one task: their a reports are
+    spread over ``salt`` sub-keys by a hash and their b copies repeated once per sub-key, so
+    each pair still meets exactly once but a hot cell is joined by ``salt`` tasks.
     """
     around = lon_cells_around(cell_deg) if wrap_lon else None
     offsets = neighbour_offsets(lat_reach, lon_reach)
@@ -149,6 +170,18 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
         (F.pmod(b_lon, F.lit(around)) if around else b_lon).alias("cell_lon"),
         *[f"{c}_b" for c in side_cols],
     )
+    if hot is not None:
+        key = [*by, "t_min", "cell_lat", "cell_lon"]
+        marks = F.broadcast(hot.withColumn("cell_lon", _wrapped(F.col("cell_lon"), around)))
+        spread = F.pmod(F.xxhash64("mmsi_a", "ts_a", "lat_a", "lon_a"), F.lit(salt))
+        a = a.withColumn("_wrapped_lon", F.pmod("cell_lon", F.lit(around)) if around else F.col("cell_lon"))
+        a = a.join(marks.withColumnRenamed("cell_lon", "_wrapped_lon"),
+                   [*by, "t_min", "cell_lat", "_wrapped_lon"], "left").withColumn(
+            "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0))
+        ).drop("_hot", "_wrapped_lon")
+        b = b.join(marks, key, "left").withColumn(
+            "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0))))
+        ).drop("_hot")
     a_lon = F.pmod(a.cell_lon, F.lit(around)) if around else a.cell_lon
     cond = (
         (a.t_min == b.t_min)
@@ -156,6 +189,8 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
         & (a_lon == b.cell_lon)
         & (a.mmsi_a < b.mmsi_b)
     )
+    if hot is not None:
+        cond = cond & (a["_salt"] == b["_salt"])
     for c in by:
         cond = cond & (a[c] == b[c])
     joined = a.join(b, cond, "inner")
@@ -179,6 +214,7 @@ def proximity_join(
     area: StudyArea | None = StudyArea(),
     by=(),
     max_abs_lat: float | None = None,
+    hot_cell_rows: int | None = None,
 ) -> DataFrame:
     """Close pairs: candidate pairs with their distance, keeping dist_m < close_m (strict).
 
@@ -191,9 +227,10 @@ def proximity_join(
         lat_reach = lon_reach = 1
     else:
         lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
+    hot = hot_cells(cells, hot_cell_rows, by=by) if hot_cell_rows else None
     pairs = with_pair_distance(
         candidate_pairs(cells, lat_reach, lon_reach, by, prune_beyond_m=detection.close_m,
-                        cell_deg=detection.cell_deg, wrap_lon=True)
+                        cell_deg=detection.cell_deg, wrap_lon=True, hot=hot)
     )
     return pairs.where(F.col("dist_m") < F.lit(float(detection.close_m)))
 
@@ -204,10 +241,14 @@ def close_pairs(
     area: StudyArea | None = StudyArea(),
     by=(),
     max_abs_lat: float | None = None,
+    hot_cell_rows: int | None = None,
 ) -> DataFrame:
     """Close pairs of distinct reports with a ``weight`` (how many repeated pair rows each
-    stands for), the input of the encounter aggregates; see ``weighted_cells``."""
-    return proximity_join(weighted_cells(clean, detection, by), detection, area, by, max_abs_lat)
+    stands for), the input of the encounter aggregates; see ``weighted_cells``. With
+    ``hot_cell_rows``, cell-minutes above that size are salted (see ``candidate_pairs``); this
+    costs one extra aggregate pass, so it suits a materialized input."""
+    cells = weighted_cells(clean, detection, by)
+    return proximity_join(cells, detection, area, by, max_abs_lat, hot_cell_rows)
 
 
 def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection(), max_dt_s: int = 60,

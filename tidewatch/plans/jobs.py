@@ -26,6 +26,10 @@ from tidewatch.sources.feed import read_ais_csv_files
 from tidewatch.sources.tables import REPORT_COLUMNS
 
 
+# A cell-minute with more reports than this is joined by several tasks (salted).
+HOT_CELL_ROWS = 20_000
+
+
 def read_reports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Raw reports from daily CSV files (explicit schema, header) or a Parquet report table."""
     if fmt == "csv":
@@ -43,7 +47,7 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
     positions = flt.normalize_positions(raw.select(*REPORT_COLUMNS))
     moving = flt.moving_vessel_reports(positions, settings.area, settings.filters)
     clean = checkpoint(tracks.drop_position_jumps(moving, settings.filters))
-    close = checkpoint(prox.close_pairs(clean, settings.detection, settings.area))
+    close = checkpoint(prox.close_pairs(clean, settings.detection, settings.area, hot_cell_rows=HOT_CELL_ROWS))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     top = checkpoint(enc.closest_encounters(qualifying, k))
     vessels = top_vessels(top)
