@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT
 from tidewatch.operators import activity, density, labels, quality, vessels

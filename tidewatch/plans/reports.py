@@ -19,7 +19,6 @@ from tidewatch.plans.encounters import (
     QUALIFYING_SQL,
     VESSEL_NAMES_SQL,
     load_close_pairs,
-    names_for,
     top_encounters,
     top_vessels,
     vessel_tracks,
