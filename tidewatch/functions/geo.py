@@ -14,13 +14,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_operand(c) -> str | None:
+    if isinstance(c, str):
+        return f"`{c}`" if "." not in c else c
+    if isinstance(c, (int, float)) and not isinstance(c, bool):
+        return f"CAST({float(c)!r} AS DOUBLE)"
+    return None
+
+
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Haversine distance in km on a sphere; null in, null out.
 
     2R * asin(sqrt(sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2))), with the differences
     taken in degrees and then converted, so results agree bit for bit with the same formula
-    written in SQL.
+    written in SQL. Arguments are column names, numbers or Columns; with names and numbers only,
+    the expression is parsed from SQL text in one call instead of built piece by piece.
     """
+    operands = [_sql_operand(c) for c in (lat1, lon1, lat2, lon2)]
+    if all(o is not None for o in operands):
+        a1, o1, a2, o2 = operands
+        return F.expr(
+            f"CAST({float(radius_km)!r} AS DOUBLE) * (2 * asin(sqrt(pow(sin(radians({a2} - {a1}) / 2), 2)"
+            f" + cos(radians({a1})) * cos(radians({a2})) * pow(sin(radians({o2} - {o1}) / 2), 2))))"
+        )
     lat1, lon1, lat2, lon2 = (_col(c) for c in (lat1, lon1, lat2, lon2))
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)

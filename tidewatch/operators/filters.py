@@ -6,6 +6,8 @@ Null handling is part of each filter's meaning and is stated in its docstring.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +79,7 @@ def within_period(df: DataFrame, area: StudyArea = StudyArea()) -> DataFrame:
 
 
 def in_radius(area: StudyArea) -> Column:
-    return haversine_km("lat", "lon", F.lit(area.center_lat), F.lit(area.center_lon)) <= F.lit(
-        area.radius_km
-    )
+    return haversine_km("lat", "lon", area.center_lat, area.center_lon) <= F.lit(area.radius_km)
 
 
 def within_radius(df: DataFrame, area: StudyArea = StudyArea()) -> DataFrame:
@@ -148,8 +148,13 @@ def exclude_service_names(df: DataFrame, filters: VesselFilters = VesselFilters(
     return df.where(is_not_service_name(filters))
 
 
+@functools.lru_cache(maxsize=64)
 def row_filter_stages(area: StudyArea = StudyArea(), filters: VesselFilters = VesselFilters()):
-    """The ten row filters in job order, as (stage name, predicate) pairs."""
+    """The ten row filters in job order, as (stage name, predicate) pairs.
+
+    Columns are unresolved expressions, so one set serves every DataFrame; it is built once per
+    parameter set because building Columns is a round trip to the JVM per operation.
+    """
     return [
         ("require_keys", keys_present()),
         ("within_bbox", in_bbox(area)),

@@ -59,36 +59,35 @@ def _side(cells: DataFrame, suffix: str) -> list:
 
 
 def _cell_gap_bound_m(cell_deg: float, close_m: float) -> Column:
-    """Lower bound, in metres, of the great-circle distance from a report (lat, lon, cell) to any
-    point of the neighbour cell (cell + offset _o).
+    """Lower bound, in metres, of the great-circle distance from a b report (lat_b, lon_b, in
+    cell cell_lat/cell_lon) to any point of the neighbour cell (cell + offset _o).
 
     Latitude: a path between two latitudes is at least as long as the meridian arc between them.
     Longitude: 2R cos(phi_max) sin(dlon/2) bounds the distance from below, with phi_max the
     largest latitude a partner within ``close_m`` can have.
     """
     r_m = EARTH_RADIUS_KM * 1000.0
-    c = F.lit(float(cell_deg))
-    lat, lon = F.col("lat_b"), F.col("lon_b")
-    lo_lat = (F.col("cell_lat") + F.col("_o.dlat")) * c
-    lo_lon = (F.col("cell_lon") + F.col("_o.dlon")) * c
-    gap_lat = F.greatest(F.lit(0.0), lo_lat - lat, lat - (lo_lat + c))
-    gap_lon = F.greatest(F.lit(0.0), lo_lon - lon, lon - (lo_lon + c))
-    reach_deg = math.degrees(close_m / r_m)
-    phi_max = F.radians(F.least(F.lit(90.0), F.abs(lat) + F.lit(reach_deg + cell_deg)))
-    lat_bound = F.lit(r_m) * F.radians(gap_lat)
-    lon_bound = F.lit(2 * r_m) * F.cos(phi_max) * F.sin(F.radians(gap_lon) / 2)
-    return F.greatest(lat_bound, lon_bound)
+    c = f"CAST({float(cell_deg)!r} AS DOUBLE)"
+    reach_deg = math.degrees(close_m / r_m) + cell_deg
+    lo_lat = f"((cell_lat + _o.dlat) * {c})"
+    lo_lon = f"((cell_lon + _o.dlon) * {c})"
+    gap_lat = f"greatest(0.0D, {lo_lat} - lat_b, lat_b - ({lo_lat} + {c}))"
+    gap_lon = f"greatest(0.0D, {lo_lon} - lon_b, lon_b - ({lo_lon} + {c}))"
+    phi_max = f"radians(least(90.0D, abs(lat_b) + CAST({reach_deg!r} AS DOUBLE)))"
+    return F.expr(
+        f"greatest(CAST({r_m!r} AS DOUBLE) * radians({gap_lat}),"
+        f" CAST({2 * r_m!r} AS DOUBLE) * cos({phi_max}) * sin(radians({gap_lon}) / 2))"
+    )
 
 
 def neighbour_offsets(lat_reach: int = 1, lon_reach: int = 1):
     """Literal array of (dlat, dlon) cell offsets around a cell, the cell itself included."""
-    return F.array(
-        *[
-            F.struct(F.lit(i).cast("bigint").alias("dlat"), F.lit(j).cast("bigint").alias("dlon"))
-            for i in range(-lat_reach, lat_reach + 1)
-            for j in range(-lon_reach, lon_reach + 1)
-        ]
+    items = ", ".join(
+        f"named_struct('dlat', CAST({i} AS BIGINT), 'dlon', CAST({j} AS BIGINT))"
+        for i in range(-lat_reach, lat_reach + 1)
+        for j in range(-lon_reach, lon_reach + 1)
     )
+    return F.expr(f"array({items})")
 
 
 def neighbour_cells(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1) -> DataFrame:

@@ -50,11 +50,11 @@ def with_previous(
     order = track_order(columns, keys)
     bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("bigint")
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    judged = df.withColumn("_bucket", bucket)
-    for c in carry:
-        judged = judged.withColumn(f"prev_{c}", F.lag(c).over(w))
-    judged = judged.withColumn("_first", F.row_number().over(w) == 1).withColumn(
-        "_last", F.lead(F.lit(1)).over(w).isNull()
+    judged = df.withColumn("_bucket", bucket).select(
+        "*",
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
     )
 
     # Bucket edges (at most two rows per key and bucket). The last row of each bucket hands its
@@ -67,11 +67,10 @@ def with_previous(
     firsts = edges.where("_first").drop(*[f"prev_{c}" for c in carry]).join(
         handover, [*keys, "_bucket"], "left"
     )
-    for c in carry:
-        firsts = firsts.withColumnRenamed(f"_c_{c}", f"prev_{c}")
     rest = judged.where(~F.col("_first"))
     out_cols = [*columns, *[f"prev_{c}" for c in carry]]
-    return rest.select(*out_cols).unionByName(firsts.select(*out_cols))
+    firsts = firsts.select(*columns, *[F.col(f"_c_{c}").alias(f"prev_{c}") for c in carry])
+    return rest.select(*out_cols).unionByName(firsts)
 
 
 def step_kinematics(
@@ -83,17 +82,12 @@ def step_kinematics(
     else 0.0 (also for a vessel's first row, whose prev_* are null).
     """
     prev = with_previous(df, ("ts", "lat", "lon"), bucket_seconds, keys)
-    dt_hours = (F.unix_seconds("ts") - F.unix_seconds("prev_ts")) / F.lit(3600.0)
-    step_km = haversine_km("prev_lat", "prev_lon", "lat", "lon")
-    return (
-        prev.withColumn("dt_hours", dt_hours)
-        .withColumn("step_km", step_km)
-        .withColumn(
-            "implied_knots",
-            F.when(
-                F.col("dt_hours") > 0, F.col("step_km") / F.col("dt_hours") / F.lit(NM_KM)
-            ).otherwise(F.lit(0.0)),
-        )
+    return prev.selectExpr(
+        "*",
+        "(unix_seconds(ts) - unix_seconds(prev_ts)) / 3600.0 AS dt_hours",
+    ).select("*", haversine_km("prev_lat", "prev_lon", "lat", "lon").alias("step_km")).selectExpr(
+        "*",
+        f"CASE WHEN dt_hours > 0 THEN step_km / dt_hours / {NM_KM!r} ELSE 0.0 END AS implied_knots",
     )
 
 

@@ -82,6 +82,15 @@ class IncrementalState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.path(f"encounters/v={v}"))
 
+    def pairs_between(self, lo, hi) -> DataFrame:
+        """Distinct pairs with minutes on days lo..hi, read from those day folders only."""
+        minutes = self._read("minutes")
+        if minutes is None:
+            return self.spark.createDataFrame([], "mmsi_a bigint, mmsi_b bigint")
+        return minutes.where(F.col("day").between(lo, hi) & F.col("mmsi_a").isNotNull()).select(
+            "mmsi_a", "mmsi_b"
+        ).distinct()
+
     def pair_minutes(self) -> DataFrame:
         minutes = self._read("minutes")
         if minutes is None:
@@ -158,13 +167,11 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
         # Pairs whose minutes may change: those in the old minutes of the recomputed days (kept
         # before the days are replaced) and those in their new minutes.
         in_days = F.col("day").between(lo, hi)
-        old_pairs = checkpoint(
-            state.pair_minutes().withColumn("day", minute_day).where(in_days).select("mmsi_a", "mmsi_b").distinct()
-        )
+        old_pairs = checkpoint(state.pairs_between(lo, hi))
         fresh.where(in_days).write.mode("overwrite").options(**DYNAMIC).partitionBy("day").parquet(
             state.path("minutes")
         )
-        new_pairs = state.pair_minutes().withColumn("day", minute_day).where(in_days).select("mmsi_a", "mmsi_b")
+        new_pairs = state.pairs_between(lo, hi)
         touched = old_pairs.unionByName(new_pairs).distinct()
         summary = enc.encounter_summary(state.pair_minutes().join(touched, ["mmsi_a", "mmsi_b"], "left_semi"))
         merged = state.encounters().join(touched, ["mmsi_a", "mmsi_b"], "left_anti").unionByName(summary)
