@@ -84,10 +84,10 @@ def step_kinematics(
     prev = with_previous(df, ("ts", "lat", "lon"), bucket_seconds, keys)
     return prev.selectExpr(
         "*",
-        "(unix_seconds(ts) - unix_seconds(prev_ts)) / 3600.0 AS dt_hours",
+        "(unix_seconds(ts) - unix_seconds(prev_ts)) / 3600.0D AS dt_hours",
     ).select("*", haversine_km("prev_lat", "prev_lon", "lat", "lon").alias("step_km")).selectExpr(
         "*",
-        f"CASE WHEN dt_hours > 0 THEN step_km / dt_hours / {NM_KM!r} ELSE 0.0 END AS implied_knots",
+        f"CASE WHEN dt_hours > 0 THEN step_km / dt_hours / {NM_KM!r}D ELSE 0.0D END AS implied_knots",
     )
 
 
