@@ -266,18 +266,13 @@ def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection()
     span = -(-max_dt_s // detection.bucket_seconds)
     around = lon_cells_around(detection.cell_deg)
     cells = spacetime_cells(clean, detection)
-    offsets = F.array(
-        *[
-            F.struct(
-                F.lit(k).cast("bigint").alias("dt"),
-                F.lit(i).cast("bigint").alias("dlat"),
-                F.lit(j).cast("bigint").alias("dlon"),
-            )
-            for k in range(-span, span + 1)
-            for i in range(-lat_reach, lat_reach + 1)
-            for j in range(-lon_reach, lon_reach + 1)
-        ]
+    items = ", ".join(
+        f"named_struct('dt', CAST({k} AS BIGINT), 'dlat', CAST({i} AS BIGINT), 'dlon', CAST({j} AS BIGINT))"
+        for k in range(-span, span + 1)
+        for i in range(-lat_reach, lat_reach + 1)
+        for j in range(-lon_reach, lon_reach + 1)
     )
+    offsets = F.expr(f"array({items})")
     a = cells.select("t_min", "cell_lat", "cell_lon", *_side(cells, "a"))
     b = cells.select(*_side(cells, "b"), F.explode(offsets).alias("_o"), "t_min", "cell_lat", "cell_lon")
     b = b.where(_cell_gap_bound_m(detection.cell_deg, detection.close_m) <= F.lit(detection.close_m + 1.0)).select(
