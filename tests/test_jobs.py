@@ -75,3 +75,26 @@ def test_standard_watch_area_gives_the_standard_detection(spark, sf0001):
     b = standard[cols].sort_values(["mmsi_a", "mmsi_b"]).reset_index(drop=True)
     assert len(b) > 0
     pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9)
+
+
+def test_ingest_rerun_replaces_and_quarantines(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewatch.functions.timeutil import parse_report_time
+    from tidewatch.plans.feed import load_lines
+    from tidewatch.sources import feed
+
+    lines = load_lines(spark, sf0001)
+    for _ in range(2):
+        jobs.ingest(spark, lines, str(tmp_path))
+    table = spark.read.parquet(str(tmp_path / "positions"))
+    assert table.count() == table.select("source_file", "line_no").distinct().count() > 0
+    assert "day" in table.columns
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert {r.reason for r in quarantine} <= {"field_count", "bad_number"}
+    # Every data line lands once: in the table, in the quarantine, or dropped for a missing key.
+    data_lines = feed.read_ais_csv(lines).count()
+    keyless = feed.drop_malformed(lines).where(
+        parse_report_time("ts_text").isNull() | F.col("mmsi").isNull()
+    ).count()
+    assert table.count() + len(quarantine) + keyless == data_lines
