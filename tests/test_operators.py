@@ -15,6 +15,7 @@ from tidewatch.operators import proximity as prox
 from tidewatch.operators import tracks
 from tidewatch.operators.vessels import vessel_names
 
+# All vessels, names and positions below are made up for the tests.
 SCHEMA = ("ts timestamp, mmsi bigint, lat double, lon double, nav_status string, sog double, "
           "mobile_type string, name string, ship_type string, imo string")
 

@@ -113,6 +113,7 @@ def test_line_splitting_matches_python_csv(spark, sf0001):
 
 
 def test_csv_files_round_trip(spark, tmp_path):
+    # Made-up receiver lines for the test; the second one is deliberately corrupted.
     header = feed.HEADER_LINE
     good = "01/12/2021 10:00:00,Class A,219000001,55.1,14.2,Under way using engine,,12.5,90,90,Unknown,CALL,\"SHIP, ONE\",Cargo,,10,50,GPS,5,PORT,,AIS,1,2,3,4"
     bad = "01/12/2021 10:00:00,Class A,notanumber,55.1,14.2,Under way using engine,,12.5,90,90,Unknown,CALL,X,Cargo,,10,50,GPS,5,PORT,,AIS,1,2,3,4"

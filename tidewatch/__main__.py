@@ -22,7 +22,11 @@ def main(argv=None) -> int:
     parser.add_argument("--top", type=int, default=1, help="encounters to report (detect)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tidewatch-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tidewatch-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     from tidewatch.plans import incremental, jobs
 
