@@ -207,3 +207,37 @@ def test_pruned_grid_join_equals_brute_force(spark):
         )
         assert len(want) > 0
         assert got == want
+
+
+def test_jumps_until_stable_equals_brute_force(spark, sf0001):
+    import math
+
+    from tests.compare import duck
+    from tidewatch.plans import positions
+    from tidewatch.plans.sql import moving_reports_sql
+
+    got = positions.drop_jumps_until_stable(spark, sf0001).toPandas()
+    rows = duck(sf0001).execute(moving_reports_sql()).df()
+    rows["_sog_key"] = rows["sog"].fillna(float("inf"))
+    order = ["ts", "lat", "lon", "_sog_key", "nav_status", "mobile_type", "name", "ship_type", "imo"]
+    rows = rows.sort_values(["mmsi", *order], na_position="first", kind="mergesort")
+
+    def hav(a1, o1, a2, o2):
+        x = (math.sin(math.radians(a2 - a1) / 2) ** 2
+             + math.cos(math.radians(a1)) * math.cos(math.radians(a2)) * math.sin(math.radians(o2 - o1) / 2) ** 2)
+        return 2 * 6371.0088 * math.asin(math.sqrt(x))
+
+    kept = 0
+    for _, track in rows.groupby("mmsi", sort=False):
+        pts = list(zip(track["ts"], track["lat"], track["lon"]))
+        while True:
+            keep = [True]
+            for (t0, a0, o0), (t1, a1, o1) in zip(pts, pts[1:]):
+                dt = (t1 - t0).total_seconds() / 3600.0
+                knots = hav(a0, o0, a1, o1) / dt / 1.852 if dt > 0 else 0.0
+                keep.append(knots <= 60.0)
+            if all(keep):
+                break
+            pts = [p for p, k in zip(pts, keep) if k]
+        kept += len(pts)
+    assert len(got) == kept
