@@ -14,8 +14,9 @@ lopsided even for that is indexed by its empty segments as well.
 
 A set whose contents are shared with others in too few segments cannot have a partner and leaves
 at once; this removes nearly all documents. The others are compared exactly. Copies count as one
-set, and members of one segment bucket are first linked through a common member, so that a large
-group of near copies needs about one comparison per member instead of all pairs.
+set, and each set is first compared with the hub of its surroundings, which links most of a large
+family of near copies with one comparison per member. Only the sets that stay apart are then
+compared with all sets around the same hubs, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tidewatch.plans.session import checkpoint
 SHINGLE_WORDS = 5
 THRESHOLD = 80  # percent
 SPARE = 1.2  # segments per tolerated difference
-HUB_ROUNDS = 4
+TILE_SHINGLES = 2_000_000  # of the sets compared with each other in one task
 
 _BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
@@ -160,13 +161,55 @@ def _similar(threshold: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar, decided on the whole texts."""
-    return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_similar(threshold), "a long, b long")
+def _links_in_tile(threshold: int):
+    """Compare each asking set of a tile with all its sets of other components, and return one link
+    for every two components that meet."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        owner, tokens = shingle_sets(tile.column("text").combine_chunks())
+        size = np.bincount(owner, minlength=tile.num_rows)
+        first = np.concatenate([[0], np.cumsum(size)])
+        codes = np.unique(tokens, return_inverse=True)[1]
+        present = np.zeros(len(codes) + 1, dtype=np.int64)
+        nodes, group = np.asarray(tile.column("node")), np.asarray(tile.column("component")).copy()
+        found = []
+        for q in np.flatnonzero(np.asarray(tile.column("asks"))):
+            mine = codes[first[q] : first[q + 1]]
+            present[mine] = 1
+            common = np.add.reduceat(present[codes], first[:-1])
+            present[mine] = 0
+            near = (100 * common >= threshold * (size + size[q] - common)) & (group != group[q])
+            for other in np.unique(group[near]):
+                found.append((nodes[q], nodes[near & (group == other)][0]))
+                group[group == other] = group[q]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _tiles(near: DataFrame, component: DataFrame) -> DataFrame:
+    """Deal the sets around each hub into tiles (hub, i, j) of bounded size in which every two sets
+    that are still in different components meet.
+
+    Only sets outside the hub's most common component ask; they are dealt over i and repeated for
+    each j, the asked sets the other way round. A hub with few sets is a single tile.
+    """
+    placed = near.join(component, "node")
+    asks = F.col("component") != F.col("main")
+    hubs = placed.groupBy("hub").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(hubs.where("low < high"), "hub").withColumn("asks", asks)
+    parts = placed.groupBy("hub").agg(
+        F.ceil(F.sum(F.when(F.col("asks"), F.col("n_shingles"))) / TILE_SHINGLES).cast("int").alias("rows"),
+        F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("columns"),
     )
+    placed = placed.join(parts, "hub")
+    row, column = F.pmod(F.xxhash64("node"), "rows").cast("int"), F.pmod(F.xxhash64("node", F.lit(1)), "columns").cast("int")
+    keep = ["hub", "node", "component"]
+    asking = placed.where("asks").select(*keep, F.lit(True).alias("asks"), row.alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
+    asked = placed.select(*keep, F.lit(False).alias("asks"), column.alias("j"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"))
+    return asking.unionByName(asked).groupBy("hub", "i", "j", "node", "component").agg(F.max("asks").alias("asks"))
 
 
 def similar_groups(documents: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -179,50 +222,44 @@ def similar_groups(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
     """
     documents = documents.select("doc_id", "text")
     sets = checkpoint(documents.mapInArrow(_identify, "doc_id long, n_shingles long, node long"))
+    filled = sets.where("n_shingles > 0")
     keyed = documents.mapInArrow(_index(threshold), "key long, node long, need int")
-    bucket = Window.partitionBy("key")
+    bucket, own = Window.partitionBy("key"), Window.partitionBy("node", "need")
     shared = (
-        keyed.repartition("key").dropDuplicates(["key", "node", "need"])
-        .withColumn("members", F.count(F.lit(1)).over(bucket)).where("members > 1")
+        keyed.repartition("key")
+        .select("*", F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high"), F.count("node").over(bucket).alias("members"))
+        .where("low < high")
+        .groupBy("key", "node", "need").agg(F.max("members").alias("members"))
     )
     # Of the shared keys of a set, the rarest are enough to meet every partner; the rest, such as
     # those of a widespread notice, would only bring strangers together.
-    own = Window.partitionBy("node", "need")
-    buckets = checkpoint(
-        shared.withColumn("n", F.count(F.lit(1)).over(own))
-        .withColumn("rank", F.row_number().over(own.orderBy("members", "key")))
+    buckets = (
+        shared.select("*", F.count("key").over(own).alias("n"), F.sum("members").over(own).alias("weight"), F.row_number().over(own.orderBy("members", "key")).alias("rank"))
         .where("rank <= n - need div 2 + 1")
-        .select("key", "node")
+        .select("key", "node", "weight")
+    )
+    # The hub of a bucket is its most widely shared set: in a family of near copies, the one that
+    # the others were made from, or the nearest to it.
+    hubs = buckets.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+    sizes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    near = checkpoint(buckets.join(hubs, "key").groupBy("node", "hub").count().join(sizes.drop("doc_id"), "node"))
+    texts = checkpoint(documents.join(sizes.join(near.select("node").distinct(), "node"), "doc_id").select("node", "text"))
+
+    nearest = near.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).where("node != hub")
+    pairs = nearest.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = checkpoint(
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(_similar(threshold), "a long, b long")
     )
-    first = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = checkpoint(documents.join(first.join(buckets.select("node").distinct(), "node"), "doc_id").select("node", "text"))
-
-    links = tried = None
-    component = buckets.select("node", F.col("node").alias("component")).distinct()
-    for round_ in range(HUB_ROUNDS + 1):
-        members = buckets.join(component, "node")
-        open_ = members.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(round_))).alias("hub"),
-        ).where("low < high")
-        members = members.join(open_.select("key", "hub"), "key")
-        if round_ < HUB_ROUNDS:
-            pairs = members.where("component != hub.component").groupBy("node", F.col("hub.node").alias("hub")).count()
-            pairs = pairs.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-        else:
-            other = members.select("key", F.col("node").alias("hub"), F.col("component").alias("other"))
-            pairs = members.select("key", "node", "component").join(other, "key").where("component < other").select("node", "hub")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        pairs = checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        found = checkpoint(_verified(pairs, texts, threshold))
-        links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
+
+    def components(links: DataFrame) -> DataFrame:
         linked = connected_components(links)
-        component = checkpoint(
-            buckets.select("node").distinct().join(linked, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component"))
-        )
-    groups = sets.where("n_shingles > 0").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return texts.select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+    tiles = _tiles(near, components(links)).join(texts, "node")
+    more = checkpoint(tiles.groupBy("hub", "i", "j").applyInArrow(_links_in_tile(threshold), "a long, b long"))
+    groups = filled.join(components(links.unionByName(more)), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return groups.join(smallest, "component").select("doc_id", "n_shingles", "component_id").unionByName(alone)
