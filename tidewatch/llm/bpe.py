@@ -127,10 +127,11 @@ class BytePairs:
     def learn(self, stretches: set[str]) -> None:
         """Encode stretches of text and remember them."""
         stretches = list(stretches)
-        parts = [_PIECES.findall(s) for s in stretches]
-        pieces = list({p for ps in parts for p in ps})
-        ids = dict(zip(pieces, self.merge([p.encode() for p in pieces])))
-        self.known.update((s, b"".join([ids[p] for p in ps])) for s, ps in zip(stretches, parts))
+        # Letters alone, with or without a space before them, are one piece.
+        parts = [(s,) if s.isalpha() or (s[0] == " " and s[1:].isalpha()) else _PIECES.findall(s) for s in stretches]
+        pieces = list({p for ps in parts for p in ps}.difference(self.known))
+        self.known.update(zip(pieces, self.merge([p.encode() for p in pieces])))
+        self.known.update((s, b"".join([self.known[p] for p in ps])) for s, ps in zip(stretches, parts) if len(ps) > 1)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts. The strings of special tokens become those tokens."""
@@ -175,7 +176,7 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(definition)
-        for batch in slices(batches, "text", most=2_000_000):
+        for batch in slices(batches, "text", most=6_000_000):
             ids = pairs.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import Words, mix, runs_of, slices
+from tidewatch.llm.words import Words, distinct, mix, runs_of, slices
 from tidewatch.operators.components import connected_components
 from tidewatch.plans.session import checkpoint
 
@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
         for k in range(n):
             total = mix(total + hashes[words.first[short] + k])
         keys.append((short.astype(np.uint64) << _BITS) | (total & _LOW))
-    keys = np.unique(np.concatenate(keys))
+    keys = distinct(np.concatenate(keys))
     return (keys >> _BITS).astype(np.int64), keys & _LOW
 
 
@@ -233,7 +233,7 @@ def similar_groups(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
     )
     # Of the shared keys of a set, the rarest are enough to meet every partner; the rest, such as
     # those of a widespread notice, would only bring strangers together.
-    buckets = (
+    buckets = checkpoint(
         shared.select("*", F.count("key").over(own).alias("n"), F.sum("members").over(own).alias("weight"), F.row_number().over(own.orderBy("members", "key")).alias("rank"))
         .where("rank <= n - need div 2 + 1")
         .select("key", "node", "weight")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import Words, mix, runs_of, slices
+from tidewatch.llm.words import Words, distinct, mix, repeated, runs_of, slices
 
 WIDTH = 20
 SEED_WORDS = 4
@@ -39,14 +39,6 @@ def _spans(mask: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return start, stop - start
 
 
-def _repeated(keys: np.ndarray) -> np.ndarray:
-    """True where an equal key stands earlier in the array."""
-    order = np.argsort(keys, kind="stable")
-    again = np.zeros(len(keys), dtype=bool)
-    again[order[1:]] = keys[order[1:]] == keys[order[:-1]]
-    return again
-
-
 def _packed(windows: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
     """The fingerprints of each run of windows as one binary value."""
     offsets = np.concatenate([[0], np.cumsum(size)])
@@ -74,7 +66,7 @@ def _travelling(width: int, seed: int):
                 reach += step
             whole = words.owner[:n] == words.owner[width - 1 :]
             known = np.zeros(n, dtype=bool)
-            known[whole] = _repeated(windows[whole])
+            known[whole] = repeated(windows[whole])
             ids, owner = np.asarray(batch.column("doc_id")), words.owner[:n]
             place = np.arange(n) - words.first[owner]
             start, size = _spans(whole & ~known, owner, least)
@@ -110,12 +102,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints[:, :_PRINT] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, _PRINT)
         keys = mix(prints.view(np.uint64).ravel() ^ mix(bucket[row].view(np.uint64)))
         old = seen if current == bucket[0] else np.empty(0, np.uint64)
-        again = _repeated(np.concatenate([old, keys]))[len(old) :]
+        again = repeated(np.concatenate([old, keys]))[len(old) :]
         offsets = np.concatenate([[0], np.cumsum(size[~passed])])
         place = start[row] + np.arange(len(row)) - np.repeat(offsets[:-1], size[~passed])
         at, length = _spans(again, row)
         last = keys[bucket[row] == bucket[-1]]
-        seen = np.unique(np.concatenate([old, last]) if current == bucket[-1] == bucket[0] else last)
+        seen = distinct(np.concatenate([old, last]) if current == bucket[-1] == bucket[0] else last)
         current = bucket[-1]
         yield pa.RecordBatch.from_arrays(
             [

@@ -45,6 +45,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in ascending order; for many keys, sorting beats numpy's hash table."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """True where an equal key stands earlier in the array."""
+    again = np.ones(len(keys), dtype=bool)
+    if len(keys):
+        order = np.argsort(keys)
+        new = np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]])
+        again[np.minimum.reduceat(order, np.flatnonzero(new))] = False
+    return again
+
+
 class _Powers:
     """Powers of the hash base and of its inverse modulo 2**64, extended on demand."""
 
