@@ -152,8 +152,13 @@ def infer_formats(documents: DataFrame, texts: int = SAMPLE_TEXTS, strings: int
     sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     first = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     rows = sample.mapInArrow(_examples, "kind string, value string").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= strings).collect()
-    kinds = sorted({r.kind for r in rows})
-    return {k: FormatAutomaton(sorted(r.value[:200] for r in rows if r.kind == k)).compiled() for k in kinds}
+    examples = {k: sorted(r.value[:200] for r in rows if r.kind == k) for k in {r.kind for r in rows}}
+    # Secrets that no rule finds are among the ordinary tokens too. They are few, so mixtures of
+    # characters that few tokens have do not count as ordinary.
+    ordinary = examples.get("ordinary", [])
+    mixtures = Counter(frozenset(s.translate(_GROUP_OF)) for s in ordinary)
+    examples["ordinary"] = [s for s in ordinary if mixtures[frozenset(s.translate(_GROUP_OF))] > len(ordinary) / 100]
+    return {k: FormatAutomaton(strings).compiled() for k, strings in sorted(examples.items())}
 
 
 def find_by_format(text: str, taken: list[tuple[str, int, int]], formats: dict[str, dict], margin: float = MARGIN) -> list[tuple[str, int, int]]:

@@ -68,6 +68,7 @@ class ToxicityModel:
     def __init__(self, texts: list[str], toxic: np.ndarray):
         self.known, self.ratio = np.empty(0, np.uint64), np.empty(0)
         self.weights = np.array([0.0, 0.0, -30.0])
+        self.seen, self.follow = [], []
         # The curve is fitted on texts that the models have not seen.
         apart = np.arange(len(texts)) % 4 == 0
         if not all((toxic[part] == k).any() for part in (apart, ~apart) for k in (0, 1)):
@@ -78,7 +79,6 @@ class ToxicityModel:
         label = toxic[~apart][words.owner].astype(bool)
         # How often each word occurs in each class, and once for the shared counts.
         counts = [np.bincount(word[label], minlength=len(hashes)), np.bincount(word[~label], minlength=len(hashes)), np.ones(len(hashes))]
-        self.seen, self.follow = [], []
         for order in range(1, ORDER + 1):
             at, keys = spelled.grams(order)
             values = [c[spelled.owner[at]] for c in counts]
@@ -119,7 +119,7 @@ class ToxicityModel:
         """For each text, the ratio per word over the whole text and over its most telling passage."""
         n = len(words.first) - 1
         out = np.zeros((n, 2))
-        if len(words):
+        if len(words) and self.seen:
             score = self._ratios(words)
             size = np.diff(words.first)
             out[:, 0] = np.bincount(words.owner, score, n) / np.maximum(size, 1)

@@ -111,10 +111,19 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        up, down = _Powers.until(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:-1], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * down[self.start])
+        out = np.empty(len(self), dtype=np.uint64)
+        i = 0
+        while i < len(out):
+            # Blocks of words that span about 256 KiB keep the helper arrays small.
+            j = max(i + 1, int(np.searchsorted(self.end, self.start[i] + (1 << 18))))
+            base, stop = self.start[i], self.end[j - 1]
+            up, down = _Powers.until(stop - base + 1)
+            total = np.zeros(stop - base + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_VALUES[self.data[base:stop]] * up[:-1], out=total[1:])
+            start, end = self.start[i:j] - base, self.end[i:j] - base
+            out[i:j] = mix((total[end] - total[start]) * down[start])
+            i = j
+        return out
 
 
 def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
