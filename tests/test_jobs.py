@@ -9,6 +9,7 @@ from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
 from tidewatch.operators import proximity as prox
 from tidewatch.operators import tracks
+from tidewatch.sources import feed
 from tidewatch.plans import encounters, incremental, jobs
 from tidewatch.plans.positions import load_clean_positions
 
@@ -28,7 +29,7 @@ def test_detect_writes_and_replaces_outputs(spark, sf0001, tmp_path):
         assert lines[0] == "ts,lat,lon,sog"
         assert lines[1:] == sorted(lines[1:])
     record = "".join(open(p, encoding="utf-8").read() for p in glob.glob(os.path.join(out, "result", "*.txt")))
-    assert record.count("Vessel A:") == 1
+    assert record.count(" m apart, close for ") == 1
     assert len(spark.read.parquet(os.path.join(out, "result_table")).collect()) == 1
 
 
@@ -98,3 +99,44 @@ def test_ingest_rerun_replaces_and_quarantines(spark, sf0001, tmp_path):
         parse_report_time("ts_text").isNull() | F.col("mmsi").isNull()
     ).count()
     assert table.count() + len(quarantine) + keyless == data_lines
+
+
+def test_files_ingested_one_at_a_time_in_any_order_equal_all_at_once(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf0001, "feed_lines.parquet"))
+    files = sorted(r[0] for r in feed.malformed_line_quarantine(lines).select("source_file").distinct().collect())[:3]
+    some = lines.where(lines.source_file.isin(files))
+    jobs.ingest(spark, some, str(tmp_path / "all"))
+    for name in [*files[::-1], files[0]]:
+        jobs.ingest(spark, lines.where(lines.source_file == name), str(tmp_path / "each"))
+    for table in ("positions", "quarantine"):
+        a, b = (spark.read.parquet(str(tmp_path / way / table)) for way in ("all", "each"))
+        assert a.count() > 0
+        assert a.exceptAll(b.select(a.columns)).count() == 0 and b.count() == a.count()
+
+
+def test_a_file_in_two_batches_and_a_merge_stopped_before_its_log(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf0001, "ais_messages.parquet"))
+    moving = flt.moving_vessel_reports(flt.normalize_positions(raw))
+    full = enc.encounter_summary(enc.pair_minutes(prox.proximity_join(prox.spacetime_cells(tracks.drop_position_jumps(moving)))))
+    want = {(r.mmsi_a, r.mmsi_b): r.close_minutes for r in full.collect()}
+    state = incremental.IncrementalState(spark, str(tmp_path / "state"))
+    odd = raw.mmsi % 2 == 1
+    incremental.apply_batch(state, raw.where(odd), "part 1")
+    record, state.record = state.record, lambda *_: None
+    incremental.apply_batch(state, raw.where(~odd | raw.mmsi.isNull()), "part 2")
+    state.record = record
+    incremental.apply_batch(state, raw.where(~odd | raw.mmsi.isNull()), "part 2")
+    assert want and {(r.mmsi_a, r.mmsi_b): r.close_minutes for r in state.encounters().collect()} == want
+
+
+def test_time_text_does_not_depend_on_the_session_zone(spark):
+    from tidewatch.functions.timeutil import utc_text
+
+    # 02:30 does not exist in Copenhagen on this day.
+    rows = spark.range(1).selectExpr("timestamp_seconds(1616898600) as ts")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Copenhagen")
+    try:
+        assert rows.select(utc_text("ts")).first()[0] == "2021-03-28 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -241,3 +241,16 @@ def test_jumps_until_stable_equals_brute_force(spark, sf0001):
             pts = [p for p, k in zip(pts, keep) if k]
         kept += len(pts)
     assert len(got) == kept
+
+
+def test_a_long_chain_of_encounters_is_one_group(spark):
+    chain = spark.range(10_000).selectExpr("id as mmsi_a", "id + 1 as mmsi_b")
+    assert [tuple(r) for r in encounter_groups(chain).select("group_id", "group_size").distinct().collect()] == [(0, 10_001)]
+
+
+def test_small_density_cells_are_counted_closely(spark):
+    from tidewatch.operators.density import approx_traffic_density
+
+    rows = spark.range(360_000).selectExpr("id div 6 as cell_lat", "0L as cell_lon", "xxhash64(id) as mmsi")
+    off = approx_traffic_density(rows).where("abs(vessels_est - 6) > 0.3")
+    assert off.count() == 0

@@ -38,6 +38,16 @@ def midpoint_ts(a, b) -> Column:
     return F.timestamp_micros(F.floor(micros).cast("bigint"))
 
 
-def utc_text(ts, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
+def utc_text(ts, micros: bool = False) -> Column:
+    """A timestamp as UTC text ``yyyy-MM-dd HH:mm:ss``, with six decimals if ``micros``.
+
+    The text is built from the seconds since 1970, so no session zone and none of its skipped or
+    repeated hours can change it.
+    """
+    seconds = F.unix_seconds(_col(ts))
+    of_day = F.pmod(seconds, F.lit(86400))
+    text = F.format_string(
+        "%s %02d:%02d:%02d", utc_day(ts).cast("string"), F.floor(of_day / 3600), F.floor(F.pmod(of_day, F.lit(3600)) / 60), F.pmod(of_day, F.lit(60))
+    )
+    text = F.concat(text, F.format_string(".%06d", F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000)))) if micros else text
+    return F.when(seconds.isNotNull(), text)

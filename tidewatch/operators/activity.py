@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import join_circles
 from tidewatch.functions.geo import haversine_km
 from tidewatch.functions.timeutil import utc_day
 from tidewatch.operators.sessions import gaps, sessions
@@ -43,8 +44,7 @@ def reporting_gaps(reports: DataFrame, gap_minutes: float = 10) -> DataFrame:
 def area_membership(reports: DataFrame, areas: DataFrame) -> DataFrame:
     """Reports tagged with every watch area they fall in (period and great-circle radius).
 
-    The area table is a short fixed list; it is broadcast (size-checked by the caller) and the
-    membership test runs as a predicate on each report, with no shuffle of the reports.
+    A short area table that the caller broadcasts needs no shuffle of the reports.
     """
     a = areas.select(
         "area_id", "center_lat", "center_lon", "radius_nm", "period_start", "period_end"
@@ -54,7 +54,7 @@ def area_membership(reports: DataFrame, areas: DataFrame) -> DataFrame:
         & (F.col("ts") < F.col("period_end"))
         & (haversine_km("lat", "lon", "center_lat", "center_lon") <= F.col("radius_nm") * F.lit(1.852))
     )
-    return reports.join(a, inside, "inner").drop(
+    return join_circles(reports, a, inside).drop(
         "center_lat", "center_lon", "radius_nm", "period_start", "period_end"
     )
 

@@ -15,12 +15,13 @@ def traffic_density_grid(cells: DataFrame) -> DataFrame:
     )
 
 
-def approx_traffic_density(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per grid cell over the whole period: exact reports and a HyperLogLog++ estimate of
-    distinct vessels (relative standard deviation ``rsd``), whose sketches merge map-side."""
+def approx_traffic_density(cells: DataFrame, log2_slots: int = 14) -> DataFrame:
+    """Per grid cell over the whole period: exact reports and a HyperLogLog estimate of distinct
+    vessels, whose sketches merge map-side. Cells with few vessels are counted almost exactly;
+    the relative standard deviation of large ones is about 1 / sqrt(2 ** log2_slots)."""
     return cells.groupBy("cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.approx_count_distinct("mmsi", rsd).cast("double").alias("vessels_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("mmsi", log2_slots)).cast("double").alias("vessels_est"),
     )
 
 

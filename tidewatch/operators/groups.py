@@ -5,34 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.plans.session import checkpoint
+from tidewatch.operators.components import connected_components
 
 
-def encounter_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def encounter_groups(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph mmsi_a - mmsi_b: each vessel with the
-    smallest MMSI of its component (group_id) and the component's size.
-
-    Min-label propagation: every round each vessel takes the least label among itself and its
-    neighbours, one join and one aggregate over the edge list; labels are checkpointed each
-    round so lineage stays short. It stops when a round changes nothing (after at most the
-    graph's diameter rounds); ``max_rounds`` only guards a runaway and raises.
-    """
-    e = edges.select(F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst"))
-    links = checkpoint(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = checkpoint(links.select(F.col("src").alias("mmsi")).distinct().withColumn("group_id", F.col("mmsi")))
-    for _ in range(max_rounds):
-        offered = links.join(labels, links.src == labels.mmsi).select(F.col("dst").alias("mmsi"), "group_id")
-        updated = checkpoint(
-            labels.unionByName(offered).groupBy("mmsi").agg(F.min("group_id").alias("group_id"))
-        )
-        changed = (
-            updated.alias("n").join(labels.alias("o"), "mmsi")
-            .where(F.col("n.group_id") != F.col("o.group_id"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-            return labels.join(sizes, "group_id").select("mmsi", "group_id", "group_size")
-    raise RuntimeError(f"grouping did not settle within {max_rounds} rounds")
+    smallest MMSI of its component (group_id) and the component's size."""
+    groups = connected_components(edges, "mmsi_a", "mmsi_b").select(
+        F.col("node").alias("mmsi"), F.col("component").alias("group_id")
+    )
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("mmsi", "group_id", "group_size")

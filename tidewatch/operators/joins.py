@@ -22,6 +22,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_circles(points: DataFrame, circles: DataFrame, inside: Column) -> DataFrame:
+    """Inner join of points (lat, lon) with circles (center_lat, center_lon, radius_nm) where
+    ``inside`` holds, which must imply that the point lies in the circle.
+
+    Both sides are keyed by one-degree cells: a circle is repeated for the cells it can touch, a
+    point has one cell. The join therefore has equality keys however many circles there are.
+    """
+    reach = F.col("radius_nm") / 60
+    ratio = F.sin(F.radians(reach)) / F.cos(F.radians("center_lat"))
+    # A circle over a pole touches every longitude.
+    width = F.when(F.abs("center_lat") + reach < 89, F.degrees(F.asin(ratio))).otherwise(F.lit(180.0))
+
+    def cells(low: Column, high: Column) -> Column:
+        return F.sequence(F.floor(low), F.floor(high))
+
+    keyed = circles.withColumn("_lat", F.explode(cells(F.col("center_lat") - reach, F.col("center_lat") + reach))).withColumn(
+        "_lon", F.explode(F.array_distinct(F.transform(cells(F.col("center_lon") - width, F.col("center_lon") + width), lambda x: F.pmod(x, F.lit(360)))))
+    )
+    placed = points.withColumn("_lat", F.floor("lat")).withColumn("_lon", F.pmod(F.floor("lon"), F.lit(360)))
+    return placed.join(keyed, ["_lat", "_lon"]).where(inside).drop("_lat", "_lon")
+
+
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds)).cast("bigint")
 

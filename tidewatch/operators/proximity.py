@@ -114,21 +114,12 @@ def lon_cells_around(cell_deg: float) -> int | None:
     return n if abs(n * cell_deg - 360.0) < 1e-9 and n > 2 else None
 
 
-def hot_cells(cells: DataFrame, min_rows: int, max_keys: int = 1000, by=()) -> DataFrame | None:
-    """Cell-minutes holding more than ``min_rows`` reports (and more than 1/``max_keys`` of all
-    reports, so at most ``max_keys`` of them), as a small table to broadcast; None if none.
-
-    One partial aggregate over the cells; only the hot keys reach the driver.
-    """
+def hot_cells(cells: DataFrame, min_rows: int, by=()) -> DataFrame:
+    """Cell-minutes holding more than ``min_rows`` reports, from one partial aggregate over the
+    cells. The limit does not depend on the size of the input."""
     keys = [*by, "t_min", "cell_lat", "cell_lon"]
     counts = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    floor_rows = max(min_rows, total // max_keys)
-    hot = counts.where(F.col("_n") > floor_rows).select(*keys).collect()
-    if not hot:
-        return None
-    schema = cells.select(*keys).schema
-    return cells.sparkSession.createDataFrame(hot, schema).withColumn("_hot", F.lit(True))
+    return counts.where(F.col("_n") > min_rows).select(*keys, F.lit(True).alias("_hot"))
 
 
 def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by=(),
@@ -171,7 +162,7 @@ def candidate_pairs(cells: DataFrame, lat_reach: int = 1, lon_reach: int = 1, by
     )
     if hot is not None:
         key = [*by, "t_min", "cell_lat", "cell_lon"]
-        marks = F.broadcast(hot.withColumn("cell_lon", _wrapped(F.col("cell_lon"), around)))
+        marks = hot.withColumn("cell_lon", _wrapped(F.col("cell_lon"), around))
         spread = F.pmod(F.xxhash64("mmsi_a", "ts_a", "lat_a", "lon_a"), F.lit(salt))
         a = a.withColumn("_wrapped_lon", F.pmod("cell_lon", F.lit(around)) if around else F.col("cell_lon"))
         a = a.join(marks.withColumnRenamed("cell_lon", "_wrapped_lon"),
@@ -223,9 +214,8 @@ def proximity_join(
     if max_abs_lat is None and area is not None:
         max_abs_lat = max(abs(area.lat_min), abs(area.lat_max))
     if max_abs_lat is None:
-        lat_reach = lon_reach = 1
-    else:
-        lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
+        raise ValueError("give an area or max_abs_lat: the grid's reach depends on the highest latitude")
+    lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
     hot = hot_cells(cells, hot_cell_rows, by=by) if hot_cell_rows else None
     pairs = with_pair_distance(
         candidate_pairs(cells, lat_reach, lon_reach, by, prune_beyond_m=detection.close_m,
@@ -251,18 +241,15 @@ def close_pairs(
 
 
 def time_tolerant_proximity(clean: DataFrame, detection: Detection = Detection(), max_dt_s: int = 60,
-                            area: StudyArea | None = StudyArea()) -> DataFrame:
+                            area: StudyArea = StudyArea()) -> DataFrame:
     """Close pairs without clock-minute edges: |ts_b - ts_a| <= max_dt_s and dist_m < close_m.
 
     Same grid join, but each b report is also offered to the neighbouring time buckets, so two
     reports seconds apart across a minute boundary still meet. Each pair appears once because
     side a keeps its own single bucket.
     """
-    if area is None:
-        lat_reach = lon_reach = 1
-    else:
-        max_abs_lat = max(abs(area.lat_min), abs(area.lat_max))
-        lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
+    max_abs_lat = max(abs(area.lat_min), abs(area.lat_max))
+    lat_reach, lon_reach = neighbour_reach(detection.close_m, detection.cell_deg, max_abs_lat)
     span = -(-max_dt_s // detection.bucket_seconds)
     around = lon_cells_around(detection.cell_deg)
     cells = spacetime_cells(clean, detection)

@@ -44,17 +44,13 @@ def vessel_profile(positions: DataFrame) -> DataFrame:
 def station_kind_mix(reports: DataFrame, station_ranges: DataFrame) -> DataFrame:
     """Reports and distinct stations per station kind, by MMSI range ('unassigned' if none).
 
-    The range table is a fixed list of identity blocks (a handful of rows), so it is broadcast
-    and matched with a range predicate; the report side is never shuffled for the join.
+    Reports are counted per station first, so only one row per station meets the range table.
     """
     ranges = station_ranges.select("station_kind", "first_mmsi", "last_mmsi")
-    keyed = reports.where(F.col("mmsi").isNotNull()).select("mmsi")
-    tagged = keyed.join(
-        F.broadcast(ranges),
-        (keyed.mmsi >= ranges.first_mmsi) & (keyed.mmsi <= ranges.last_mmsi),
-        "left",
-    ).select("mmsi", F.coalesce("station_kind", F.lit("unassigned")).alias("station_kind"))
-    per_station = tagged.groupBy("station_kind", "mmsi").agg(F.count(F.lit(1)).alias("_n"))
+    stations = reports.where(F.col("mmsi").isNotNull()).groupBy("mmsi").agg(F.count(F.lit(1)).alias("_n"))
+    per_station = stations.join(
+        ranges, (stations.mmsi >= ranges.first_mmsi) & (stations.mmsi <= ranges.last_mmsi), "left"
+    ).select("mmsi", "_n", F.coalesce("station_kind", F.lit("unassigned")).alias("station_kind"))
     return per_station.groupBy("station_kind").agg(
         F.sum("_n").cast("bigint").alias("reports"), F.count(F.lit(1)).alias("stations")
     )

@@ -42,14 +42,6 @@ def approach_for(close_pairs: DataFrame, pairs: DataFrame) -> DataFrame:
     return enc.closest_approach(close_pairs.join(keys, list(enc.PAIR_KEY), "left_semi"))
 
 
-def names_for(moving: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Most frequent names of the vessels in the given (bounded) pair list."""
-    vessels = pairs.select(F.col("mmsi_a").alias("mmsi")).unionByName(
-        pairs.select(F.col("mmsi_b").alias("mmsi"))
-    ).distinct()
-    return names_of(moving.join(F.broadcast(vessels), "mmsi", "left_semi"))
-
-
 def with_names(df: DataFrame, names: DataFrame) -> DataFrame:
     """Attach name_a and name_b, 'UNKNOWN' when a vessel reported no name."""
     na = names.select(F.col("mmsi").alias("mmsi_a"), F.col("name").alias("name_a"))

@@ -3,11 +3,13 @@
 State lives in folders under one root, all written by Spark:
 
 * ``reports/``  moving-vessel reports (after the ten row filters), partitioned by report day and
-  source file, so re-writing a file's rows replaces them instead of adding copies;
+  batch, so redoing a batch replaces its rows, and a file that arrives in parts keeps them all;
 * ``lasts/``    each vessel's last report per day, a small index used to find the report just
   before a day without scanning the history;
 * ``minutes/``  pair minutes partitioned by day; every recomputed day is rewritten whole (a marker
   row per day makes even an emptied day replace its old rows);
+* ``touched/v=<n>``  the pairs that had minutes on the recomputed days before batch n replaced them,
+  so a redone batch still corrects pairs that have none left;
 * ``encounters/v=<n>``  the encounter table, one immutable version per merged batch;
 * ``log/``      processed files with the encounter version they produced; it is written last, so
   a batch interrupted before it is simply redone, and a file already in it is skipped.
@@ -30,7 +32,6 @@ from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
 from tidewatch.operators import proximity as prox
 from tidewatch.operators import tracks
-from tidewatch.plans.session import checkpoint
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -121,7 +122,9 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
     new = _moving(raw, settings)
     bounds = new.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds["lo"] is not None:
-        new.write.mode("overwrite").options(**DYNAMIC).partitionBy("day", "source_file").parquet(state.path("reports"))
+        new.drop("source_file").withColumn("batch", F.lit(label)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
+            "day", "batch"
+        ).parquet(state.path("reports"))
         reports = spark.read.parquet(state.path("reports"))
         lo = bounds["lo"]
         hi = max(d for d in (bounds["hi"], state.newest_day) if d is not None)
@@ -164,10 +167,12 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
         )
         fresh = enc.pair_minutes(close).withColumn("day", minute_day).unionByName(markers)
 
-        # Pairs whose minutes may change: those in the old minutes of the recomputed days (kept
-        # before the days are replaced) and those in their new minutes.
+        # Pairs whose minutes may change: those in the old minutes of the recomputed days and those
+        # in their new minutes. The old ones are stored before the days are replaced; a batch that
+        # was interrupted in between finds them there and adds to them.
         in_days = F.col("day").between(lo, hi)
-        old_pairs = checkpoint(state.pairs_between(lo, hi))
+        state.pairs_between(lo, hi).write.mode("append").parquet(state.path(f"touched/v={version}"))
+        old_pairs = spark.read.parquet(state.path(f"touched/v={version}"))
         fresh.where(in_days).write.mode("overwrite").options(**DYNAMIC).partitionBy("day").parquet(
             state.path("minutes")
         )

@@ -25,15 +25,16 @@ def write_tracks(track_rows: DataFrame, path: str) -> None:
 
 
 def report_text(report: DataFrame) -> DataFrame:
-    """One text record per encounter: names, MMSIs, UTC time, positions to 6 places, distance to 1."""
-    text = F.format_string(
-        "Vessel A: %s (MMSI %d)\nVessel B: %s (MMSI %d)\nEvent time (UTC): %s\n"
-        "Position A: (%.6f, %.6f)\nPosition B: (%.6f, %.6f)\nMinimum distance: %.1f m\n"
-        "Close-approach duration: %d minutes",
-        "name_a", "mmsi_a", "name_b", "mmsi_b", utc_text("event_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-        "lat_a", "lon_a", "lat_b", "lon_b", "dist_m", "close_minutes",
+    """One text record per encounter: when and how near, then one line for each vessel."""
+    def vessel(side: str):
+        return F.format_string(
+            "  %s [%d] at %.6f, %.6f", f"name_{side}", f"mmsi_{side}", f"lat_{side}", f"lon_{side}"
+        )
+
+    head = F.format_string(
+        "#%d  %s UTC  %.1f m apart, close for %d min", "rank", utc_text("event_ts", micros=True), "dist_m", "close_minutes"
     )
-    return report.select("rank", text.alias("value"))
+    return report.select("rank", F.concat_ws("\n", head, vessel("a"), vessel("b")).alias("value"))
 
 
 def write_report(report: DataFrame, path: str) -> None:
