@@ -23,7 +23,7 @@ ORDER = 7  # bytes of a spelling, the last one included
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
 #: Labelled texts of each class to learn from, at most about this many; others are not needed.
-SAMPLE_TEXTS = 3000
+SAMPLE_TEXTS = 1500
 SAMPLE_CHARACTERS = 20_000  # a labelled text beyond this length is left out of the sample
 REMEMBERED_WORDS = 2_000_000
 
@@ -87,6 +87,7 @@ class ToxicityModel:
             self.follow.append(_Table(contexts, [*table.values.T, *(table.values > 0).T]))
         held = pa.array([t for t, out in zip(texts, apart) if out], pa.string())
         self._fit(self.evidence(Words(held, ALPHANUMERIC, lower=True)), toxic[apart].astype(float))
+        self.known, self.ratio = self.known[:0].copy(), self.ratio[:0].copy()
 
     def word_scores(self, spelled: _Spellings) -> np.ndarray:
         """Log-likelihood ratio, toxic to ordinary, of each distinct word."""
@@ -146,17 +147,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.weights[:2] + self.weights[2], -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Learn from labelled documents: at most ``texts`` of each class, chosen by a hash of doc_id.
+def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
+    """Learn from labelled documents: at most ``sample`` of each class, chosen by a hash of doc_id.
 
     ``documents`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1; null is no label).
     Without texts of both classes nothing can be learned, and the model scores every text 0.
     """
     order = F.xxhash64("doc_id")
-    classes = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(order, "doc_id").limit(texts) for k in (0, 1)]
+    classes = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(order, "doc_id").limit(sample) for k in (0, 1)]
     chosen = F.broadcast(classes[0].unionByName(classes[1]))
     rows = documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(chosen, "doc_id").orderBy(order, "doc_id").collect()
-    return ToxicityModel([r.text for r in rows], np.array([r.toxic for r in rows], dtype=int))
+    texts, toxic = [r.text for r in rows], np.array([r.toxic for r in rows], dtype=int)
+    del rows
+    return ToxicityModel(texts, toxic)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
