@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.words import slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 
 # The split rule of byte-level vocabularies: contractions, then letters, numbers or signs with the
 # space before them, then white space.
@@ -133,10 +133,13 @@ class BytePairs:
         self.known.update(zip(pieces, self.merge([p.encode() for p in pieces])))
         self.known.update((s, b"".join([self.known[p] for p in ps])) for s, ps in zip(stretches, parts) if len(ps) > 1)
 
+    def forget(self) -> None:
+        self.known = dict(self.special)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts. The strings of special tokens become those tokens."""
         if len(self.known) > REMEMBERED_PIECES:
-            self.known = dict(self.special)
+            self.forget()
         parts = []
         for text in texts:
             sections = self.split.split(text) if self.split else [text]
@@ -176,9 +179,10 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(definition)
-        for batch in slices(batches, "text", most=6_000_000):
+        for batch in slices(batches, "text", most=2_000_000):
             ids = pairs.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        pairs.forget()  # Python workers outlive their tasks
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 

@@ -78,7 +78,7 @@ class _Suffixes:
 def _search(block, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = _Suffixes(*block.value, window)
-        for batch in slices(batches, "text", most=16_000_000):
+        for batch in slices(batches, "text", most=8_000_000):
             words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
             which, at = tests.matches(words)
             hit = np.zeros(len(words) + 1, dtype=np.int64)

@@ -51,7 +51,7 @@ def _travelling(width: int, seed: int):
     """Map function: documents to packed runs of windows, and to marks for copies in the same batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", most=16_000_000):
+        for batch in slices(batches, "text", most=8_000_000):
             batch = batch.take(pa.array(np.argsort(np.asarray(batch.column("doc_id")), kind="stable")))
             words = Words(batch.column("text"))
             n = len(words) - width + 1
