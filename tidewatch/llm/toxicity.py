@@ -55,7 +55,9 @@ class _Table:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.keys, at = np.unique(keys, return_inverse=True)
-        self.values = np.stack([np.bincount(at, v, len(self.keys)) for v in values], axis=1).astype(np.float32)
+        self.values = np.empty((len(self.keys), len(values)), dtype=np.float32)
+        for k, v in enumerate(values):
+            self.values[:, k] = np.bincount(at, v, len(self.keys))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -78,7 +80,8 @@ class ToxicityModel:
         spelled = _Spellings(words, index)
         label = toxic[~apart][words.owner].astype(bool)
         # How often each word occurs in each class, and once for the shared counts.
-        counts = [np.bincount(word[label], minlength=len(hashes)), np.bincount(word[~label], minlength=len(hashes)), np.ones(len(hashes))]
+        counts = [np.bincount(word[part], minlength=len(hashes)).astype(np.float32) for part in (label, ~label)] + [np.ones(len(hashes), np.float32)]
+        del words, word, label, index, hashes
         for order in range(1, ORDER + 1):
             at, keys = spelled.grams(order)
             values = [c[spelled.owner[at]] for c in counts]
@@ -86,7 +89,8 @@ class ToxicityModel:
             contexts = (table.keys >> np.uint64(8)) & np.uint64((1 << (8 * (order - 1))) - 1)
             self.follow.append(_Table(contexts, [*table.values.T, *(table.values > 0).T]))
         held = pa.array([t for t, out in zip(texts, apart) if out], pa.string())
-        self._fit(self.evidence(Words(held, ALPHANUMERIC, lower=True)), toxic[apart].astype(float))
+        parts = [self.evidence(Words(held.slice(k, 50), ALPHANUMERIC, lower=True)) for k in range(0, len(held), 50)]
+        self._fit(np.concatenate(parts), toxic[apart].astype(float))
         self.known, self.ratio = self.known[:0].copy(), self.ratio[:0].copy()
 
     def word_scores(self, spelled: _Spellings) -> np.ndarray:
