@@ -10,6 +10,7 @@ insult. A logistic curve fitted on the same labelled texts turns both into a sco
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -160,10 +161,16 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -
     order = F.xxhash64("doc_id")
     classes = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(order, "doc_id").limit(sample) for k in (0, 1)]
     chosen = F.broadcast(classes[0].unionByName(classes[1]))
-    rows = documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(chosen, "doc_id").orderBy(order, "doc_id").collect()
-    texts, toxic = [r.text for r in rows], np.array([r.toxic for r in rows], dtype=int)
-    del rows
-    return ToxicityModel(texts, toxic)
+    rows = documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(chosen, "doc_id")
+
+    # The sample is bounded, so one task can learn from all of it; Spark's driver gets the model only.
+    def fit(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("place", "ascending"), ("doc_id", "ascending")])
+        model = ToxicityModel(group["text"].to_pylist(), group["toxic"].to_numpy().astype(int))
+        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    learned = rows.select("doc_id", "text", "toxic", order.alias("place")).groupBy(F.lit(0)).applyInArrow(fit, "model binary").first()
+    return pickle.loads(learned.model) if learned else ToxicityModel([], np.empty(0, int))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
