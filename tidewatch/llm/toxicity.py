@@ -169,7 +169,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -
         model = ToxicityModel(group["text"].to_pylist(), group["toxic"].to_numpy().astype(int))
         return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    learned = rows.select("doc_id", "text", "toxic", order.alias("place")).groupBy(F.lit(0)).applyInArrow(fit, "model binary").first()
+    learned = rows.select("doc_id", "text", "toxic", order.alias("place")).groupBy().applyInArrow(fit, "model binary").first()
     return pickle.loads(learned.model) if learned else ToxicityModel([], np.empty(0, int))
 
 
