@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ais_messages", "feed_lines", "encounter_labels", "watch_areas", "station_ranges")
+TABLES = ("ais_messages", "feed_lines", "encounter_labels", "watch_areas", "station_ranges", "ports", "coaster_messages")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

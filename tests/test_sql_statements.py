@@ -4,7 +4,7 @@ the small copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from tidewatch.plans import analytics, encounters, feed, positions, reports
+from tidewatch.plans import analytics, encounters, feed, positions, reports, risk
 
 CASES = [
     (positions.normalize_positions, positions.NORMALIZE_POSITIONS_SQL),
@@ -57,6 +57,10 @@ CASES = [
     (reports.daily_closest_encounter, reports.DAILY_CLOSEST_ENCOUNTER_SQL),
     (reports.encounter_hotspots, reports.ENCOUNTER_HOTSPOTS_SQL),
     (reports.silent_after_encounter, reports.SILENT_AFTER_ENCOUNTER_SQL),
+    (risk.harbour_encounters, risk.HARBOUR_ENCOUNTERS_SQL),
+    (risk.vessel_risk_profile, risk.VESSEL_RISK_PROFILE_SQL),
+    (risk.encounter_rate_by_area, risk.ENCOUNTER_RATE_BY_AREA_SQL),
+    (risk.stationary_periods, risk.STATIONARY_PERIODS_SQL),
     (feed.read_ais_csv, feed.READ_AIS_CSV_SQL),
     (feed.drop_malformed, feed.DROP_MALFORMED_SQL),
     (feed.malformed_line_quarantine, feed.MALFORMED_LINE_QUARANTINE_SQL),
@@ -74,6 +78,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "closest_approach", "detect_collision", "vessel_names", "vessel_profile", "file_quality_summary",
     "read_ais_csv", "malformed_line_quarantine", "ingest_daily_files", "area_visits", "reporting_gaps",
     "label_conflicts", "detector_label_agreement", "stage_counts", "all_encounters_report",
+    "harbour_encounters", "vessel_risk_profile", "encounter_rate_by_area", "stationary_periods",
 }]
 
 
@@ -112,3 +117,8 @@ def test_approximate_speed_quantiles_rank_bound(spark, odd_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_cleaning_scans_the_reports_once(spark, sf0001):
+    plan = positions.clean_positions(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

@@ -5,10 +5,10 @@ order is total and results never depend on input order. Spark sorts NaN after ev
 
 Scale: a window partitioned by ``mmsi`` alone would send a whole month of a busy vessel (a
 shuttle ferry can hold a large share of all rows) to one task. The window is therefore
-partitioned by (mmsi, time bucket). The one row each bucket needs from outside it - the last
-report of the vessel's previous non-empty bucket - is found on a per-bucket summary (one row per
-vessel-bucket, bounded by the time span, not by the data volume) and put in front of the bucket
-as a carrier row before the window runs.
+partitioned by (mmsi, time bucket). The one row each bucket needs from outside it, the last report
+of the vessel's previous non-empty bucket, comes from a second window over the first and last rows
+of its buckets, whose number is bounded by the time span, not by the data volume. The input is
+scanned once.
 """
 
 from __future__ import annotations
@@ -42,8 +42,7 @@ def with_previous(
 
     Equivalent to ``lag(c).over(partitionBy(*keys).orderBy(track_order))`` but with window
     partitions bounded by (key, time bucket). Only the first row of each bucket looks outside
-    it: it takes the carried values of the last row of the key's previous non-empty bucket,
-    found on the per-bucket table (one row per key and bucket).
+    it: it takes the carried values of the last row of the key's previous non-empty bucket.
     """
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
     columns = df.columns
@@ -57,20 +56,14 @@ def with_previous(
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
     )
 
-    # Bucket edges (at most two rows per key and bucket). The last row of each bucket hands its
-    # values to the key's next non-empty bucket, whose first row takes them as its previous.
-    edges = judged.where(F.col("_first") | F.col("_last"))
-    lasts = edges.where("_last").select(*keys, "_bucket", *[F.col(c).alias(f"_c_{c}") for c in carry])
-    handover = lasts.withColumn(
-        "_bucket", F.lead("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
-    ).where(F.col("_bucket").isNotNull())
-    firsts = edges.where("_first").drop(*[f"prev_{c}" for c in carry]).join(
-        handover, [*keys, "_bucket"], "left"
+    # The first and last rows of all buckets of a key (two per bucket, however many reports there
+    # are) meet in one group, where the row before a bucket's first is the last of the bucket before.
+    edge = F.col("_first") | F.col("_last")
+    across = Window.partitionBy(*keys, F.when(~edge, F.col("_bucket"))).orderBy("_bucket", F.col("_first").desc())
+    return judged.select(
+        *columns,
+        *[F.when(F.col("_first"), F.lag(c).over(across)).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
     )
-    rest = judged.where(~F.col("_first"))
-    out_cols = [*columns, *[f"prev_{c}" for c in carry]]
-    firsts = firsts.select(*columns, *[F.col(f"_c_{c}").alias(f"prev_{c}") for c in carry])
-    return rest.select(*out_cols).unionByName(firsts)
 
 
 def step_kinematics(

@@ -245,7 +245,7 @@ def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups(load_qualifying(spark, data_dir))
 
 
-def _area_sql() -> str:
+def _area_steps_sql() -> str:
     preds = dict(sql.filter_predicates())
     independent = " AND ".join(
         f"({preds[s]})" for s in ("require_keys", "ship_stations", "allowed_class", "exclude_stationary",
@@ -266,15 +266,16 @@ j AS (SELECT *, date_diff('second', prev_ts, ts) / 3600.0 AS dt_hours, {step} AS
 c AS (SELECT area_id, mmsi, ts, lat, lon, sog, CAST(floor(epoch(ts) / 60) AS BIGINT) AS t_min FROM j
       WHERE prev_ts IS NULL OR (CASE WHEN dt_hours > 0 THEN step_km / dt_hours / 1.852 ELSE 0.0 END) <= 60.0),
 p AS (SELECT * FROM (SELECT x.area_id, x.t_min, x.mmsi AS mmsi_a, y.mmsi AS mmsi_b, x.sog AS sog_a, y.sog AS sog_b,
-        {pair} * 1000.0 AS dist_m FROM c x JOIN c y ON x.area_id = y.area_id AND x.t_min = y.t_min AND x.mmsi < y.mmsi)
+        x.ts AS ts_a, y.ts AS ts_b, {pair} * 1000.0 AS dist_m FROM c x JOIN c y ON x.area_id = y.area_id AND x.t_min = y.t_min AND x.mmsi < y.mmsi)
       WHERE dist_m < 500.0),
 m AS (SELECT area_id, mmsi_a, mmsi_b, t_min, min(dist_m) AS d, avg(sog_a) AS sa, avg(sog_b) AS sb FROM p GROUP BY ALL),
 s AS (SELECT area_id, mmsi_a, mmsi_b, min(d) AS min_dist_m, count(*) AS close_minutes, avg(sa) AS mean_sog_a,
-        avg(sb) AS mean_sog_b FROM m GROUP BY area_id, mmsi_a, mmsi_b)
-SELECT * FROM s WHERE close_minutes BETWEEN 2 AND 30 AND mean_sog_a >= 2.0 AND mean_sog_b >= 2.0"""
+        avg(sb) AS mean_sog_b FROM m GROUP BY area_id, mmsi_a, mmsi_b),
+q AS (SELECT * FROM s WHERE close_minutes BETWEEN 2 AND 30 AND mean_sog_a >= 2.0 AND mean_sog_b >= 2.0)"""
 
 
-ENCOUNTERS_BY_AREA_SQL = _area_sql()
+AREA_STEPS_SQL = _area_steps_sql()
+ENCOUNTERS_BY_AREA_SQL = f"{AREA_STEPS_SQL}\nSELECT * FROM q"
 ENCOUNTER_GROUPS_SQL = f"""
 WITH RECURSIVE q AS ({QUALIFYING_SQL}),
 e AS (SELECT mmsi_a AS s, mmsi_b AS d FROM q UNION SELECT mmsi_b, mmsi_a FROM q),

@@ -34,9 +34,14 @@ REPORT_COLUMNS = (
 
 
 def qualifying_with_approach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every qualifying encounter of the report table, see ``with_approach``."""
+    return with_approach(load_close_pairs(spark, data_dir, settings), settings)
+
+
+def with_approach(close_pairs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every qualifying encounter joined with its closest approach (event_ts, ts_a, ts_b,
     positions, dist_m)."""
-    close = checkpoint(load_close_pairs(spark, data_dir, settings))
+    close = checkpoint(close_pairs)
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
     approach = enc.closest_approach(close.join(qualifying.select(*enc.PAIR_KEY), list(enc.PAIR_KEY), "left_semi"))
     return qualifying.join(approach, list(enc.PAIR_KEY), "inner")
