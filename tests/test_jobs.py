@@ -38,6 +38,29 @@ def test_detect_with_nothing_qualifying_is_empty(spark, sf0001, tmp_path):
     assert jobs.detect(spark, raw, str(tmp_path / "out")).count() == 0
 
 
+def test_several_encounters_have_tracks_of_their_own(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewatch.sources import sinks
+
+    # Vessel 1 meets 2 and 3 within the same minutes.
+    rows = spark.sql("""
+        SELECT 1L AS mmsi_a, b AS mmsi_b, m AS mmsi, timestamp_seconds(60 * t) AS ts, 55D AS lat, 14D AS lon, 9D AS sog
+        FROM (SELECT explode(array(2L, 3L)) AS b) LATERAL VIEW explode(array(1L, b)) AS m LATERAL VIEW explode(sequence(0, 4)) AS t""")
+    sinks.write_tracks(rows, str(tmp_path / "tracks"), by_encounter=True)
+    written = spark.read.option("header", True).csv(str(tmp_path / "tracks"))
+    counts = written.groupBy("encounter", "mmsi").agg(F.count_distinct("ts").alias("times"), F.count("ts").alias("rows")).collect()
+    assert {(r.encounter, r.mmsi): (r.times, r.rows) for r in counts} == {("1-2", 1): (5, 5), ("1-2", 2): (5, 5), ("1-3", 1): (5, 5), ("1-3", 3): (5, 5)}
+
+
+def test_report_job_writes_all_ranked_encounters(spark, sf0001, tmp_path):
+    from tidewatch.plans.reports import all_encounters_report
+
+    raw = spark.read.parquet(os.path.join(sf0001, "ais_messages.parquet"))
+    written = [tuple(r) for r in jobs.report(spark, raw, str(tmp_path)).orderBy("rank").collect()]
+    assert written and written == [tuple(r) for r in all_encounters_report(spark, sf0001).orderBy("rank").collect()]
+
+
 def test_incremental_merge_equals_full_run_and_replay_is_noop(spark, sf0001, tmp_path):
     raw = spark.read.parquet(os.path.join(sf0001, "ais_messages.parquet"))
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect())[-8:]

@@ -1,6 +1,7 @@
 """Distributed rewrites against brute force: bounded windows, sessions, groups, ranking, CSV."""
 
 import csv
+import json
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -254,3 +255,41 @@ def test_small_density_cells_are_counted_closely(spark):
     rows = spark.range(360_000).selectExpr("id div 6 as cell_lat", "0L as cell_lon", "xxhash64(id) as mmsi")
     off = approx_traffic_density(rows).where("abs(vessels_est - 6) > 0.3")
     assert off.count() == 0
+
+
+def test_unseen_collisions_rank_above_routine_meetings(spark):
+    from tidewatch.operators.classifier import encounter_classifier
+
+    # Made-up encounters: one in 30 is a collision, after which one vessel falls silent.
+    encounters = spark.range(600).selectExpr(
+        "id as mmsi_a", "id + 1000 as mmsi_b", "id % 30 = 0 as hit", "pmod(xxhash64(id), 97) / 97 as x").selectExpr(
+        "mmsi_a", "mmsi_b", "if(hit, 5 + 20 * x, 40 + 400 * x) as min_dist_m", "cast(3 + 20 * x as bigint) as close_minutes",
+        "8 + x as mean_sog_a", "9 - x as mean_sog_b", "hit or x > 0.95 as one_sided_silence", "hit")
+    labels = encounters.selectExpr("mmsi_a", "mmsi_b", "if(hit, 'collision', 'crossing') as label")
+    scored = encounter_classifier(encounters, labels).collect()
+    hits = [r.p_collision for r in scored if r.label == "collision"]
+    others = [r.p_collision for r in scored if r.label != "collision"]
+    assert len(hits) == 20 and len(others) == 580
+    assert min(hits) > max(others) and min(hits) >= 0.5
+    unlabelled = encounter_classifier(encounters, labels.limit(0)).collect()
+    assert len(unlabelled) == 600 and {r.p_collision for r in unlabelled} == {0.0}
+
+
+def test_map_data_of_an_encounter(spark):
+    from tidewatch.operators.reports import encounter_geometry
+    from tidewatch.sources.sinks import geometry_features
+
+    report = spark.sql("SELECT 1L mmsi_a, 2L mmsi_b, timestamp_seconds(90) event_ts, 55D lat_a, 14D lon_a, 55.5D lat_b, 14.5D lon_b, 12.4D dist_m")
+    track = spark.sql("SELECT 1L mmsi_a, 2L mmsi_b, 1L mmsi, timestamp_seconds(60 * t) ts, 55D + t lat, 14D - t lon, 9D sog FROM (SELECT explode(array(2, 0, 1)) t)")
+    names = spark.sql("SELECT 1L mmsi, 'ASTRID' name")
+    rows = encounter_geometry(report, track, names)
+    found = {r.kind: (r.mmsi, r.label, r.coords) for r in rows.collect()}
+    assert found == {
+        "track": (1, "ASTRID (MMSI 1)", [[14.0, 55.0], [13.0, 56.0], [12.0, 57.0]]),
+        "start": (1, "ASTRID (MMSI 1)", [[14.0, 55.0]]),
+        "end": (1, "ASTRID (MMSI 1)", [[12.0, 57.0]]),
+        "marker": (None, "Collision @ 1970-01-01 00:01:30 (12 m)", [[14.25, 55.25]]),
+    }
+    features = {f["properties"]["kind"]: f for f in (json.loads(r.value) for r in geometry_features(rows).collect())}
+    assert features["track"]["geometry"] == {"type": "LineString", "coordinates": [[14.0, 55.0], [13.0, 56.0], [12.0, 57.0]]}
+    assert features["marker"]["geometry"] == {"type": "Point", "coordinates": [14.25, 55.25]}

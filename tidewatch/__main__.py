@@ -1,7 +1,7 @@
 """Command line: ``python -m tidewatch <job> --input PATH --output PATH``.
 
-Jobs: ``detect`` (closest encounter with record, tracks and map data), ``clean`` (clean
-position table and stage counts), ``ingest`` (raw line table to typed positions and quarantine),
+Jobs: ``detect`` (closest encounter with record, tracks and map data), ``report`` (table of
+all encounters, ranked), ``clean`` (clean position table and stage counts), ``ingest`` (raw line table to typed positions and quarantine),
 ``upsert`` (merge report files into the encounter table, one file at a time).
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="tidewatch", description=__doc__)
-    parser.add_argument("job", choices=["detect", "clean", "ingest", "upsert"])
+    parser.add_argument("job", choices=["detect", "report", "clean", "ingest", "upsert"])
     parser.add_argument("--input", required=True, help="CSV files or folder, or a Parquet table")
     parser.add_argument("--output", required=True, help="output folder (replaced on re-run)")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
@@ -39,6 +39,8 @@ def main(argv=None) -> int:
         for row in result.orderBy("rank").collect():
             print(f"{row['rank']}: {row['name_a']} ({row['mmsi_a']}) and {row['name_b']} ({row['mmsi_b']}), "
                   f"{row['dist_m']:.1f} m over {row['close_minutes']} minutes")
+    elif args.job == "report":
+        print(f"{jobs.report(spark, raw, args.output).count()} encounters")
     elif args.job == "clean":
         jobs.clean(spark, raw, args.output).orderBy("stage_no").show(truncate=False)
     else:

@@ -1,9 +1,10 @@
 """Tell real collisions from routine close-quarters work, learned from analyst labels.
 
 Each qualifying encounter becomes a feature row (how close, how long, how fast, whether one
-vessel fell silent afterwards). Labelled pairs with one unambiguous label train a logistic
-regression (Spark ML, distributed) for 'collision' against every other kind; every qualifying
-encounter is then scored.
+vessel fell silent afterwards). Labelled pairs with one unambiguous label train logistic
+regressions (Spark ML, distributed) for 'collision' against every other kind. Collisions are rare,
+so both classes weigh the same in training. Every qualifying encounter is scored by a model that
+has not seen its label: the pairs are dealt into folds, and each fold has a model of the others.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.labels import unordered_pairs
@@ -47,38 +48,46 @@ def training_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def fit_collision_model(train: DataFrame, reg: float = 0.1) -> PipelineModel:
+def fit_collision_model(train: DataFrame, positives: int, total: int, reg: float = 0.1) -> PipelineModel:
+    """Logistic regression on ``total`` rows of which ``positives`` are collisions."""
+    weight = F.when(F.col("target") == 1, total / (2 * positives)).otherwise(total / (2 * (total - positives)))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="target", regParam=reg, probabilityCol="_p",
-                           rawPredictionCol="_r", predictionCol="_pred"),
+        LogisticRegression(featuresCol="_x", labelCol="target", weightCol="_weight", regParam=reg,
+                           probabilityCol="_p", rawPredictionCol="_r", predictionCol="_pred"),
     ]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(train.withColumn("_weight", weight))
 
 
-def score_encounters(model: PipelineModel | None, features: DataFrame, prior: float) -> DataFrame:
-    """p_collision per encounter; the positive share of the labels when no model could be fit
-    (labels of a single kind)."""
-    if model is None:
-        scored = features.withColumn("p_collision", F.lit(float(prior)))
-    else:
-        scored = model.transform(features).withColumn("p_collision", vector_to_array("_p")[1])
-    return scored.withColumn("predicted_collision", F.col("p_collision") >= 0.5)
+def fold_of_pair(folds: int) -> Column:
+    return F.pmod(F.xxhash64("mmsi_a", "mmsi_b"), F.lit(folds))
 
 
-def encounter_classifier(encounters: DataFrame, labels: DataFrame) -> DataFrame:
+def encounter_classifier(encounters: DataFrame, labels: DataFrame, folds: int = 3) -> DataFrame:
     """Score every encounter: mmsi_a, mmsi_b, the features' source columns, the analyst label
-    if any, p_collision and predicted_collision."""
-    features = encounter_features(encounters)
+    if any, p_collision and predicted_collision.
+
+    A fold whose other folds hold labels of a single kind, or none, cannot have a model; its
+    encounters get the share of collisions among those labels (0 without labels). ``encounters``
+    is read several times, so pass a stored table.
+    """
+    features = encounter_features(encounters).withColumn("_fold", fold_of_pair(folds))
     train = training_rows(features, labels)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")).first()
-    n, pos = int(stats["n"] or 0), float(stats["pos"] or 0.0)
-    model = fit_collision_model(train) if 0 < pos < n else None
-    prior = pos / n if n else 0.0
-    scored = score_encounters(model, features, prior)
+    sizes = train.groupBy("_fold").agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("positives")).collect()
+    scored = None
+    for fold in range(folds):
+        total = sum(r.n for r in sizes if r._fold != fold)
+        positives = int(sum(r.positives for r in sizes if r._fold != fold))
+        rows = features.where(F.col("_fold") == fold)
+        if 0 < positives < total:
+            model = fit_collision_model(train.where(F.col("_fold") != fold), positives, total)
+            rows = model.transform(rows).withColumn("p_collision", vector_to_array("_p")[1]).drop("_raw", "_x", "_r", "_p", "_pred")
+        else:
+            rows = rows.withColumn("p_collision", F.lit(positives / max(1, total)))
+        scored = rows if scored is None else scored.unionByName(rows)
     known = train.select("mmsi_a", "mmsi_b", "label")
     return scored.join(known, ["mmsi_a", "mmsi_b"], "left").select(
         "mmsi_a", "mmsi_b", "min_dist_m", "close_minutes", "mean_sog_a", "mean_sog_b",
-        "one_sided_silence", "label", "p_collision", "predicted_collision",
+        "one_sided_silence", "label", "p_collision", (F.col("p_collision") >= 0.5).alias("predicted_collision"),
     )

@@ -20,6 +20,7 @@ from tidewatch.operators.vessels import vessel_names
 from tidewatch.plans.encounters import DETECT_COLUMNS, approach_for, top_vessels, with_names
 from tidewatch.plans.feed import write_ingest
 from tidewatch.plans.positions import stage_counts_frame
+from tidewatch.plans.reports import ranked_encounters, with_approach
 from tidewatch.plans.session import checkpoint
 from tidewatch.sources import sinks
 from tidewatch.sources.feed import read_ais_csv_files
@@ -59,7 +60,7 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
 
     result.write.mode("overwrite").parquet(os.path.join(output_dir, "result_table"))
     sinks.write_report(result, os.path.join(output_dir, "result"))
-    sinks.write_tracks(reports.track_rows_for_export(trajectory), os.path.join(output_dir, "tracks"))
+    sinks.write_tracks(trajectory, os.path.join(output_dir, "tracks"), by_encounter=k > 1)
     sinks.write_geometry(
         reports.encounter_geometry(result, trajectory, names), os.path.join(output_dir, "map")
     )
@@ -69,6 +70,16 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
     return result
 
 
+def report(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write every qualifying encounter, ranked by distance, as the Parquet table ``encounters``."""
+    moving = flt.moving_vessel_reports(flt.normalize_positions(raw.select(*REPORT_COLUMNS)), settings.area, settings.filters)
+    clean = checkpoint(tracks.drop_position_jumps(moving, settings.filters))
+    close = prox.close_pairs(clean, settings.detection, settings.area, hot_cell_rows=HOT_CELL_ROWS)
+    path = os.path.join(output_dir, "encounters")
+    ranked_encounters(with_approach(close, settings), moving).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write the clean position table and the stage counts; return the counts."""
     positions = flt.normalize_positions(raw.select(*REPORT_COLUMNS))

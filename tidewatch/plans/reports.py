@@ -70,9 +70,12 @@ def encounter_geometry(spark: SparkSession, data_dir: str, k: int = 1) -> DataFr
 
 
 def all_encounters_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every qualifying encounter with its closest approach and names, ranked by distance."""
-    found = qualifying_with_approach(spark, data_dir)
-    named = with_names(found, vessel_names(load_moving_reports(spark, data_dir)))
+    return ranked_encounters(qualifying_with_approach(spark, data_dir), load_moving_reports(spark, data_dir))
+
+
+def ranked_encounters(found: DataFrame, moving: DataFrame) -> DataFrame:
+    """Encounters with their closest approach, named from the vessels' reports and ranked by distance."""
+    named = with_names(found, vessel_names(moving))
     ranked = global_rank(named, [F.col("min_dist_m"), F.col("mmsi_a"), F.col("mmsi_b")])
     return ranked.select(
         "rank", "mmsi_a", "name_a", "mmsi_b", "name_b", "event_ts", "lat_a", "lon_a", "lat_b",
@@ -156,5 +159,5 @@ def encounter_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = checkpoint(qualifying_with_approach(spark, data_dir))
     silence = reports.reports_after(found, load_keyed_positions(spark, data_dir), 30)
-    encounters = found.join(silence.select("mmsi_a", "mmsi_b", "one_sided_silence"), ["mmsi_a", "mmsi_b"])
+    encounters = checkpoint(found.join(silence.select("mmsi_a", "mmsi_b", "one_sided_silence"), ["mmsi_a", "mmsi_b"]))
     return classify(encounters, read_table(spark, data_dir, "encounter_labels"))

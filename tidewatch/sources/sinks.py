@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from tidewatch.functions.timeutil import utc_text
 
 
-def write_tracks(track_rows: DataFrame, path: str) -> None:
+def write_tracks(trajectory: DataFrame, path: str, by_encounter: bool = False) -> None:
     """One CSV folder per vessel (``mmsi=<n>``), header ts,lat,lon,sog, rows in time order.
 
-    Each vessel's rows are hashed to one task and sorted there, so every folder holds a single
-    time-ordered file.
+    A vessel can be in several encounters; ``by_encounter`` keeps its tracks apart in a folder
+    per encounter (``encounter=<mmsi_a>-<mmsi_b>``) above. The rows of a folder are hashed to one
+    task and sorted there, so every folder holds a single time-ordered file.
     """
+    keys = ["encounter", "mmsi"] if by_encounter else ["mmsi"]
+    rows = trajectory.select(
+        F.concat_ws("-", "mmsi_a", "mmsi_b").alias("encounter"), "mmsi", utc_text("ts").alias("ts"), "lat", "lon", "sog"
+    )
     (
-        track_rows.repartition("mmsi")
-        .sortWithinPartitions("mmsi", "ts", "lat", "lon", "sog")
+        rows.select(*keys, "ts", "lat", "lon", "sog")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "ts", "lat", "lon", "sog")
         .write.mode("overwrite")
-        .partitionBy("mmsi")
+        .partitionBy(*keys)
         .option("header", True)
         .csv(path)
     )
