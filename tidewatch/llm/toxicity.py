@@ -5,17 +5,21 @@ byte, so a rare or inflected expression is judged by the beginnings and endings
 ones; where a class has not seen a spelling, both models back off to the same shared counts, and the
 expression says nothing either way. A text is scored by the difference of the two log-likelihoods
 per word: over the whole text, and over its most telling passage, so that a long text cannot hide an
-insult. A logistic curve fitted on the same labelled texts turns both into a score from 0 to 1.
+insult. A logistic curve fitted on labelled texts turns both into a score from 0 to 1.
+
+The class counts come from all labelled texts and the shared counts from all documents. Spark sums
+them up by word, then by spelling; only the finished counts are gathered, so what has to be held
+grows with the variety of spellings, not with the number of texts.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.words import ALPHANUMERIC, Words, slices
@@ -23,10 +27,11 @@ from tidewatch.llm.words import ALPHANUMERIC, Words, slices
 ORDER = 7  # bytes of a spelling, the last one included
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
-#: Labelled texts of each class to learn from, at most about this many; others are not needed.
-SAMPLE_TEXTS = 1500
-SAMPLE_CHARACTERS = 20_000  # a labelled text beyond this length is left out of the sample
+#: Texts of each class that the curve is fitted on, at most; it has three parameters.
+CURVE_TEXTS = 1500
 REMEMBERED_WORDS = 2_000_000
+#: Counts of a word or spelling: in toxic and ordinary texts apart from those of the curve, then in those of the curve.
+_CLASSES = ("toxic", "ordinary", "curve_toxic", "curve_ordinary")
 
 
 class _Spellings:
@@ -61,6 +66,8 @@ class _Table:
             self.values[:, k] = np.bincount(at, v, len(self.keys))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros((len(keys), self.values.shape[1]), np.float32)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys)[:, None], self.values[at], 0)
 
@@ -68,31 +75,18 @@ class _Table:
 class ToxicityModel:
     """Spelling models of two classes and the curve that turns their difference into a score."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: list[np.ndarray]):
+        """``counts`` of each spelling: in toxic texts, in ordinary ones, and among distinct words."""
         self.known, self.ratio = np.empty(0, np.uint64), np.empty(0)
         self.weights = np.array([0.0, 0.0, -30.0])
         self.seen, self.follow = [], []
-        # The curve is fitted on texts that the models have not seen.
-        apart = np.arange(len(texts)) % 4 == 0
-        if not all((toxic[part] == k).any() for part in (apart, ~apart) for k in (0, 1)):
+        if not all(c.any() for c in counts):
             return
-        words = Words(pa.array([t for t, out in zip(texts, apart) if not out], pa.string()), ALPHANUMERIC, lower=True)
-        hashes, index, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        spelled = _Spellings(words, index)
-        label = toxic[~apart][words.owner].astype(bool)
-        # How often each word occurs in each class, and once for the shared counts.
-        counts = [np.bincount(word[part], minlength=len(hashes)).astype(np.float32) for part in (label, ~label)] + [np.ones(len(hashes), np.float32)]
-        del words, word, label, index, hashes
         for order in range(1, ORDER + 1):
-            at, keys = spelled.grams(order)
-            values = [c[spelled.owner[at]] for c in counts]
-            self.seen.append(table := _Table(keys, values))
+            part = keys >> np.uint64(8 * order) == order
+            self.seen.append(table := _Table(keys[part], [c[part] for c in counts]))
             contexts = (table.keys >> np.uint64(8)) & np.uint64((1 << (8 * (order - 1))) - 1)
             self.follow.append(_Table(contexts, [*table.values.T, *(table.values > 0).T]))
-        held = pa.array([t for t, out in zip(texts, apart) if out], pa.string())
-        parts = [self.evidence(Words(held.slice(k, 50), ALPHANUMERIC, lower=True)) for k in range(0, len(held), 50)]
-        self._fit(np.concatenate(parts), toxic[apart].astype(float))
-        self.known, self.ratio = self.known[:0].copy(), self.ratio[:0].copy()
 
     def word_scores(self, spelled: _Spellings) -> np.ndarray:
         """Log-likelihood ratio, toxic to ordinary, of each distinct word."""
@@ -136,7 +130,7 @@ class ToxicityModel:
             out[filled, 1] = np.maximum.reduceat(passage, words.first[:-1][filled])
         return out
 
-    def _fit(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
+    def fit(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton steps."""
         x = np.column_stack([evidence, np.ones(len(evidence))])
         weight = np.full(len(x), 1 / len(x))
@@ -152,25 +146,94 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.weights[:2] + self.weights[2], -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Learn from labelled documents: at most ``sample`` of each class, chosen by a hash of doc_id.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each distinct word of a slice of texts occurs in each class (``kind`` 0 is none)."""
+    for batch in slices(batches, "text", most=12_000_000):
+        words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
+        if not len(words):
+            continue
+        _, index, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        kind = np.asarray(batch.column("kind"))[words.owner]
+        counts = np.bincount(word * 5 + kind, minlength=5 * len(index)).reshape(-1, 5)[:, 1:]
+        offsets = np.concatenate([[0], np.cumsum((words.end - words.start)[index])])
+        letters = words.data[np.arange(offsets[-1]) + np.repeat(words.start[index] - offsets[:-1], np.diff(offsets))]
+        spelled = pa.Array.from_buffers(pa.string(), len(index), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
+        yield pa.RecordBatch.from_arrays([spelled, *(pa.array(c) for c in counts.T)], names=["word", *_CLASSES])
+
+
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``rows``, so that more of them are summed up before a shuffle."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the counts of distinct words by the spellings in them; ``words`` is the number of words."""
+    for batch in slices(_joined(batches), "word"):
+        words = Words(batch.column("word"), np.ones(256, dtype=bool))
+        spelled = _Spellings(words, np.arange(len(words)))
+        at, keys = (np.concatenate(parts) for parts in zip(*(spelled.grams(order) for order in range(1, ORDER + 1))))
+        keys, group = np.unique(keys, return_inverse=True)
+        counts = [np.asarray(batch.column(c)) for c in _CLASSES] + [np.ones(len(words))]
+        sums = [np.bincount(group, c[spelled.owner[at]], len(keys)).astype(np.int64) for c in counts]
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, sums)], names=["key", *_CLASSES, "words"])
+
+
+def _curve_evidence(model: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            whole, passage = model.value.evidence(Words(batch.column("text"), ALPHANUMERIC, lower=True)).T
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(whole), pa.array(passage)], names=["doc_id", "toxic", "whole", "passage"])
+
+    return run
+
+
+def train(documents: DataFrame, labels: DataFrame, curve_texts: int = CURVE_TEXTS) -> ToxicityModel:
+    """Learn spellings from all labelled documents, against those of all documents.
 
     ``documents`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1; null is no label).
-    Without texts of both classes nothing can be learned, and the model scores every text 0.
+    The curve is fitted on a quarter of each class, at most ``curve_texts``, chosen by a hash of
+    doc_id; for that, their own counts are left out. Without texts of both classes nothing can be
+    learned, and the model scores every text 0.
     """
-    order = F.xxhash64("doc_id")
-    classes = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(order, "doc_id").limit(sample) for k in (0, 1)]
-    chosen = F.broadcast(classes[0].unionByName(classes[1]))
-    rows = documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(chosen, "doc_id")
-
-    # The sample is bounded, so one task can learn from all of it; Spark's driver gets the model only.
-    def fit(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("place", "ascending"), ("doc_id", "ascending")])
-        model = ToxicityModel(group["text"].to_pylist(), group["toxic"].to_numpy().astype(int))
-        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
-
-    learned = rows.select("doc_id", "text", "toxic", order.alias("place")).groupBy().applyInArrow(fit, "model binary").first()
-    return pickle.loads(learned.model) if learned else ToxicityModel([], np.empty(0, int))
+    documents = documents.select("doc_id", "text")
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.empty(0, np.uint64), [np.empty(0)])
+    classes = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(curve_texts, -(-n // 4))) for k, n in sizes.items()]
+    curve = F.broadcast(classes[0].unionByName(classes[1]))
+    kinds = labels.join(curve.select("doc_id", F.lit(2).alias("apart")), "doc_id", "left").select("doc_id", (2 - F.col("toxic") + F.coalesce("apart", F.lit(0))).alias("kind"))
+
+    sums = [F.sum(c).alias(c) for c in _CLASSES]
+    columns = ", ".join(f"{c} long" for c in _CLASSES)
+    words = (
+        documents.join(kinds, "doc_id", "left").select("text", F.coalesce("kind", F.lit(0)).alias("kind"))
+        .mapInArrow(_count_words, f"word string, {columns}").groupBy("word").agg(*sums)
+    )
+    # One shuffle by the letters before the last serves both the sums and the choice after them.
+    spellings = words.mapInArrow(_count_spellings, f"key long, {columns}, words long").withColumn("context", F.shiftrightunsigned("key", 8))
+    spellings = spellings.repartition("context").groupBy("context", "key").agg(*sums, F.sum("words").alias("words"))
+    # After letters that neither class has seen, both models say the same, whatever follows.
+    labelled = F.sum(sum(F.col(c) for c in _CLASSES)).over(Window.partitionBy("context"))
+    counts = spellings.withColumn("labelled", labelled).where("labelled > 0").drop("labelled", "context").toArrow()
+    keys = counts["key"].to_numpy().view(np.uint64)
+    toxic, ordinary, curve_toxic, curve_ordinary, among = (counts[c].to_numpy() for c in (*_CLASSES, "words"))
+
+    model = ToxicityModel(keys, [toxic + curve_toxic, ordinary + curve_ordinary, among])
+    apart = documents.sparkSession.sparkContext.broadcast(ToxicityModel(keys, [toxic, ordinary, among]))
+    columns = "doc_id long, toxic int, whole double, passage double"
+    found = documents.join(curve, "doc_id").mapInArrow(_curve_evidence(apart), columns).toArrow().sort_by("doc_id")
+    apart.destroy()
+    if model.seen and len(found["toxic"].unique()) == 2:
+        model.fit(np.column_stack([found["whole"], found["passage"]]), found["toxic"].to_numpy())
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
