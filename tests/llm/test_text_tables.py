@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tidewatch.llm import decontamination, exact_dedup, jaccard_join, substring_dedup
@@ -118,3 +119,12 @@ def test_empty_tables(spark, table):
     assert exact_dedup.duplicate_groups(none).count() == 0
     assert decontamination.benchmark_passages(none, benchmark).count() == 0
     assert decontamination.benchmark_passages(table, benchmark).where("n_hit > 0").count() == 0
+
+
+def test_tile_of_many_short_texts():
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(70_000)]
+    texts.append(texts[-1] + " more")
+    last = len(texts) - 1
+    tile = pa.table({"node": range(len(texts)), "component": [0] * last + [last], "asks": [False] * last + [True], "text": texts})
+    assert jaccard_join._links_in_tile(80)(tile).to_pylist() == [{"a": last, "b": last - 1}]

@@ -38,6 +38,7 @@ SPARE = 1.2  # segments per tolerated difference
 TILE_SHINGLES = 2_000_000  # of the sets compared with each other in one task
 
 _BITS = np.uint64(48)
+_MOST_TEXTS = 1 << 16  # whose numbers fit above the 48 bits of a hash
 _LOW = np.uint64((1 << 48) - 1)
 _LEFT_OUT, _EMPTY = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -47,6 +48,10 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
 
     A text of fewer words than ``size`` is one shingle of all its words; one without words has none.
     """
+    if len(texts) > _MOST_TEXTS:
+        starts = range(0, len(texts), _MOST_TEXTS)
+        owners, tokens = zip(*(shingle_sets(texts.slice(k, _MOST_TEXTS), size) for k in starts))
+        return np.concatenate([owner + k for owner, k in zip(owners, starts)]), np.concatenate(tokens)
     words = Words(texts, lower=True)
     hashes = words.hashes()
     runs = runs_of(hashes, size)

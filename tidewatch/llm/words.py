@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4_000_000
+SLICE_ROWS = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -136,12 +137,12 @@ def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], *columns: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of ``columns`` hold about ``most`` bytes at a time."""
+    """Cut batches so that the texts of ``columns`` hold about ``most`` bytes at a time, in at most SLICE_ROWS rows."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = sum(np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0), dtype=np.int64) for c in columns)
-        part = np.cumsum(sizes) // most
+        part = np.cumsum(sizes) // most + np.arange(batch.num_rows) // SLICE_ROWS
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
