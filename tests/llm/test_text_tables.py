@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -128,3 +129,19 @@ def test_tile_of_many_short_texts():
     last = len(texts) - 1
     tile = pa.table({"node": range(len(texts)), "component": [0] * last + [last], "asks": [False] * last + [True], "text": texts})
     assert jaccard_join._links_in_tile(80)(tile).to_pylist() == [{"a": last, "b": last - 1}]
+
+
+def test_windows_around_a_common_phrase_are_split(spark, monkeypatch):
+    rng = random.Random(9)
+    phrases = pa.array([f"by{k} our own reporter" for k in range(5000)])
+    least = phrases[int(np.argmin(substring_dedup.runs_of(substring_dedup.Words(phrases).hashes(), 4)[::4]))].as_py()
+    filler = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(18))
+    rows = [(k, f"{filler()} {least} {filler()}") for k in range(4000)]
+    rows += [(k + 4000, rows[k][1]) for k in range(0, 4000, 40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).cache()
+    monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", 5000)
+    crowded = substring_dedup.crowded_buckets(documents, 20, 4)
+    runs = documents.mapInArrow(substring_dedup._travelling(20, 4, crowded), substring_dedup._RUNS)
+    assert runs.where("windows is not null").groupBy("bucket").agg({"size": "sum"}).agg({"sum(size)": "max"}).first()[0] < 10_000
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(documents).collect()}
+    assert removed == {k: 40 if k >= 4000 else 0 for k, _ in rows}

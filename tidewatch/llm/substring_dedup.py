@@ -8,6 +8,9 @@ travel to the bucket as one packed string of fingerprints instead of one row eac
 Where all copies of a window meet, the first by (document, position) stays and the others are
 marked. Copies inside one batch of documents are marked before the shuffle, so a passage that a
 large share of all documents repeats reaches its bucket once per batch, not once per document.
+
+A short phrase that many documents share amid different words is the minimiser of many different
+windows. Such a bucket is split by the fingerprints of the windows, so that equal ones still meet.
 """
 
 from __future__ import annotations
@@ -23,7 +26,13 @@ from tidewatch.llm.words import Words, distinct, mix, repeated, runs_of, slices
 
 WIDTH = 20
 SEED_WORDS = 4
+#: Windows in a bucket beyond which it is split.
+BUCKET_WINDOWS = 500_000
+#: One document in so many is counted to find those buckets. What is found decides only where windows
+#: are compared, never the result.
+COUNTED = 16
 _PRINT = 6  # bytes of a window's fingerprint inside its bucket; the minimiser adds 8 more
+_RUNS = "bucket long, doc_id long, start int, size int, windows binary"
 
 
 def _spans(mask: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +56,11 @@ def _packed(windows: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer((offsets * _PRINT).astype(np.int32)), pa.py_buffer(data)])
 
 
-def _travelling(width: int, seed: int):
-    """Map function: documents to packed runs of windows, and to marks for copies in the same batch."""
+def _travelling(width: int, seed: int, crowded: tuple[np.ndarray, np.ndarray] | None = None):
+    """Map function: documents to packed runs of windows, and to marks for copies in the same batch.
+
+    ``crowded`` holds minimisers in ascending order and the number of parts to split each into.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", most=8_000_000):
@@ -64,6 +76,10 @@ def _travelling(width: int, seed: int):
                 step = min(reach, inside - reach)
                 least = np.minimum(least[:-step], least[step:])
                 reach += step
+            if crowded and len(crowded[0]):
+                at = np.minimum(np.searchsorted(crowded[0], least), len(crowded[0]) - 1)
+                split = np.flatnonzero(crowded[0][at] == least)
+                least[split] = mix(least[split] + mix(mix(windows[split]) % crowded[1][at[split]]))
             whole = words.owner[:n] == words.owner[width - 1 :]
             known = np.zeros(n, dtype=bool)
             known[whole] = repeated(windows[whole])
@@ -119,11 +135,23 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def crowded_buckets(documents: DataFrame, width: int, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Minimisers of more than about BUCKET_WINDOWS windows, and the number of parts that each needs."""
+    counted = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0)
+    found = (
+        counted.mapInArrow(_travelling(width, seed_words), _RUNS).where("windows is not null")
+        .groupBy("bucket").agg((F.sum("size") * COUNTED).alias("n")).where(F.col("n") > BUCKET_WINDOWS).toArrow()
+    )
+    buckets = found["bucket"].to_numpy().view(np.uint64)
+    order = np.argsort(buckets)
+    return buckets[order], (found["n"].to_numpy()[order] // BUCKET_WINDOWS + 1).astype(np.uint64)
+
+
 def repeated_windows(documents: DataFrame, width: int = WIDTH, seed_words: int = SEED_WORDS) -> DataFrame:
     """Runs of windows (doc_id, first word, number of windows) that also start earlier in the corpus."""
-    rows = documents.select("doc_id", "text").mapInArrow(
-        _travelling(width, min(seed_words, width)), "bucket long, doc_id long, start int, size int, windows binary"
-    )
+    seed_words = min(seed_words, width)
+    crowded = crowded_buckets(documents, width, seed_words)
+    rows = documents.select("doc_id", "text").mapInArrow(_travelling(width, seed_words, crowded), _RUNS)
     return (
         rows.repartition("bucket")
         .sortWithinPartitions("bucket", "doc_id", "start")
