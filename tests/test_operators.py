@@ -116,6 +116,14 @@ def test_jump_filter_until_stable(spark):
     assert [r.lat for r in kept] == [55.0]
 
 
+def test_jump_to_a_far_position_that_lasts(spark):
+    # 100 nautical miles away, a report every 5 seconds: 60 knots are plausible after 100 minutes.
+    times = [f"2021-12-10 {s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}" for s in range(0, 6100, 5)]
+    rows = [row(t, 219000001, 55.0 if k == 0 else 55.0 + 100 / 60, 14.0) for k, t in enumerate(times)]
+    kept = [str(r.ts)[11:] for r in tracks.drop_jumps_until_stable(frame(spark, rows)).orderBy("ts").collect()]
+    assert kept[0] == "00:00:00" and "01:40:00" <= kept[1] <= "01:40:30" and len(kept) == 1 + len(times) - times.index(f"2021-12-10 {kept[1]}")
+
+
 def test_pairs_across_cell_edges_and_minutes(spark):
     rows = [
         row("2021-12-10 00:00:00", 219000001, 55.00999, 14.00999),

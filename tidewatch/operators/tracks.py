@@ -13,6 +13,8 @@ scanned once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,10 @@ def step_kinematics(
     dt_hours uses whole seconds; implied_knots = step_km / dt_hours / 1.852 when dt_hours > 0,
     else 0.0 (also for a vessel's first row, whose prev_* are null).
     """
-    prev = with_previous(df, ("ts", "lat", "lon"), bucket_seconds, keys)
+    return _with_speed(with_previous(df, ("ts", "lat", "lon"), bucket_seconds, keys))
+
+
+def _with_speed(prev: DataFrame) -> DataFrame:
     return prev.selectExpr(
         "*",
         "(unix_seconds(ts) - unix_seconds(prev_ts)) / 3600.0D AS dt_hours",
@@ -104,24 +109,53 @@ def drop_position_jumps(
     return judged.where(_plausible(filters)).drop(*KINEMATIC_COLUMNS)
 
 
+def _without_runs(judged: DataFrame, filters: VesselFilters, bucket_seconds: int) -> DataFrame:
+    """As many passes of jump removal at once as cannot touch each other.
+
+    Each pass moves a jump on by one report, which is then judged from the last report before the
+    jump. Until one jump has come as far as the next, or to the end of its time bucket, that report
+    stays, so the shortest such stretch of a vessel is the number of passes it can take at once.
+    """
+    columns = [c for c in judged.columns if c not in (*KINEMATIC_COLUMNS, "_ok")]
+    bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("bigint")
+    # Of reports equal in every column only the first can be implausible.
+    order = [*track_order(columns), F.col("_ok")]
+    so_far = Window.partitionBy("mmsi", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = Window.partitionBy("mmsi", "_bucket", "_jump")
+    along = run.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = judged.withColumn("_bucket", bucket).withColumn("_jump", F.sum((~F.col("_ok")).cast("int")).over(so_far)).select(
+        *columns, "_bucket", "_jump", "_ok",
+        *[F.first(c).over(along).alias(c) for c in ("prev_ts", "prev_lat", "prev_lon")],
+        F.count(F.lit(1)).over(along).alias("_pass"),
+        F.count(F.lit(1)).over(run).alias("_length"),
+    )
+    gone = (F.col("_jump") > 0) & F.max(_plausible(filters).cast("int")).over(along).eqNullSafe(0)
+    runs = _with_speed(runs).withColumn("_gone", gone)
+    passes = runs.where("_jump > 0").groupBy(F.col("mmsi").alias("_vessel")).agg(F.min("_length").alias("_passes"))
+    return runs.join(passes, F.col("mmsi").eqNullSafe(F.col("_vessel"))).where("not (_gone and _pass <= _passes)").select(*columns)
+
+
 def drop_jumps_until_stable(
     df: DataFrame,
     filters: VesselFilters = VesselFilters(),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_passes: int = 1000,
 ) -> DataFrame:
     """Repeat jump removal on the survivors until a pass removes nothing.
 
-    Each pass is one Spark job; survivors are checkpointed to the session's checkpoint folder
-    so the lineage stays one pass long. The loop ends at a fixed point; ``max_passes`` only
-    guards against a runaway and raises rather than returning a partial result.
+    Survivors are checkpointed to the session's checkpoint folder so the lineage stays short. Only
+    vessels that still have implausible reports are judged again, and a run of them goes at once.
+    Every round removes at least one report, so the loop ends.
     """
     from tidewatch.plans.session import checkpoint
 
-    current = df
-    for _ in range(max_passes):
+    current, settled = df, []
+    while True:
         judged = checkpoint(step_kinematics(current, bucket_seconds).withColumn("_ok", _plausible(filters)))
-        if judged.where(~F.col("_ok")).limit(1).count() == 0:
-            return judged.drop("_ok", *KINEMATIC_COLUMNS)
-        current = judged.where("_ok").drop("_ok", *KINEMATIC_COLUMNS)
-    raise RuntimeError(f"jump removal did not settle within {max_passes} passes")
+        jumping = judged.where(~F.col("_ok")).select(F.col("mmsi").alias("_vessel")).distinct()
+        same = F.col("mmsi").eqNullSafe(F.col("_vessel"))
+        settled.append(judged.join(jumping, same, "left_anti").select(df.columns))
+        if len(settled) == 20:
+            settled = [checkpoint(reduce(DataFrame.unionByName, settled))]
+        if jumping.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        current = _without_runs(judged.join(jumping, same, "left_semi"), filters, bucket_seconds)
