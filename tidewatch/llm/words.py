@@ -136,6 +136,17 @@ def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def byte_runs(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` consecutive bytes; empty if there are fewer."""
+    out = np.empty(max(0, len(data) - length + 1), dtype=np.uint64)
+    for i in range(0, len(out), 1 << 17):
+        part = data[i : i + (1 << 17) + length - 1]
+        up, down = _Powers.until(len(part))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[part] * up)])
+        out[i : i + (1 << 17)] = mix((total[length:] - total[:-length]) * down[: len(part) - length + 1])
+    return out
+
+
 def slices(batches: Iterable[pa.RecordBatch], *columns: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of ``columns`` hold about ``most`` bytes at a time, in at most SLICE_ROWS rows."""
     for batch in batches:
