@@ -244,7 +244,7 @@ def _repeats(width: int):
 
 def repeated_windows(documents: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
     """Runs of windows (doc_id, first byte, number of windows) that also start earlier in the corpus."""
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text").where("doc_id is not null")
     anchor = min(anchor, width)
     counted = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0).mapInArrow(_anchors(width, anchor), "anchor long, n long")
     crowded = counted.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") * COUNTED > CROWDED).select("anchor").toArrow()
@@ -295,10 +295,12 @@ def remove_repeated_bytes(documents: DataFrame, width: int = WIDTH, anchor: int
     document, also start earlier: in a document with a smaller doc_id, or further up in the same one.
     Returns doc_id, n_bytes (UTF-8), n_removed, n_spans (removed stretches that do not touch) and kept,
     the remaining bytes, which can begin or end inside a character. A null text counts as empty; a text
-    of fewer than ``width`` bytes stays as it is.
+    of fewer than ``width`` bytes stays as it is. Rows without a doc_id are left out.
     """
+    # Both joins of the documents then read the same shuffled copy of them.
+    documents = documents.select("doc_id", "text").where("doc_id is not null")
     runs = repeated_windows(documents, width, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("found"))
-    return documents.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(
+    return documents.join(runs, "doc_id", "left").mapInArrow(
         _keep(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
