@@ -3,10 +3,10 @@
 Encoding repeats one step: of all adjacent token pairs in a piece of text, merge the leftmost one of
 lowest rank. A segment tree over the pair ranks has that pair at its root; a merge changes three
 leaves, so it costs logarithmic time however long the piece is. The trees of many pieces are kept
-as rows of one array and advance together.
+as rows of one array and advance together; a few long ones go one by one.
 
-Texts repeat most of their pieces, so each task remembers the pieces it has met, up to a bounded
-number, and encodes only new ones.
+Texts repeat most of their pieces, so each Python worker remembers the pieces it has met, up to a
+bounded number, and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from tidewatch.llm.words import slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 REMEMBERED_PIECES = 300_000
+#: Letters of a piece beyond which it is not remembered.
+REMEMBERED_LETTERS = 200
+#: Groups of fewer pieces are merged one by one.
+GROUP_PIECES = 16
 
 # The split rule of byte-level vocabularies: contractions, then letters, numbers or signs with the
 # space before them, then white space.
@@ -62,6 +66,7 @@ class BytePairs:
         self.merged = np.array([vocabulary[a + b] for a, b in merges], dtype=np.int64)
         self.order = np.argsort(pairs)
         self.pairs = pairs[self.order]
+        self.rank_of = dict(zip(self.pairs.tolist(), self.order.tolist()))
         self.known = dict(self.special)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -76,6 +81,10 @@ class BytePairs:
         widths = 1 << np.maximum(1, np.ceil(np.log2(np.maximum(sizes, 1))).astype(int))
         for width in np.unique(widths):
             group = np.flatnonzero(widths == width)
+            if len(group) < GROUP_PIECES:
+                for i in group.tolist():
+                    out[i] = self._merge_alone(pieces[i], int(width))
+                continue
             step = max(1, 4_000_000 // int(width))
             for k in range(0, len(group), step):
                 rows = group[k : k + step]
@@ -86,6 +95,40 @@ class BytePairs:
                     out[i] = data[a:b]
         return out
 
+    def _merge_alone(self, piece: bytes, width: int) -> bytes:
+        size, shift = len(piece), width.bit_length()
+        letters = self.letter[np.frombuffer(piece, dtype=np.uint8)]
+        ranks = self.ranks(letters[:-1], letters[1:])
+        level = np.full(width, _NONE)
+        level[: max(0, size - 1)] = np.where(ranks < _NONE, (ranks << shift) | np.arange(len(ranks)), _NONE)
+        levels = [level]
+        while len(level) > 1:
+            levels.append(level := np.minimum(level[::2], level[1::2]))
+        tree = np.concatenate([level, *levels[::-1]]).tolist()
+        tokens, after, before = letters.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+        none, rank_of, place = int(_NONE), self.rank_of, (1 << shift) - 1
+
+        def put(leaf: int, left: int, right: int) -> None:
+            rank = rank_of.get((tokens[left] << 32) | tokens[right]) if left >= 0 and right < size else None
+            node, value = leaf + width, none if rank is None else (rank << shift) | leaf
+            while node and tree[node] != value:
+                tree[node] = value
+                node >>= 1
+                value = min(tree[2 * node], tree[2 * node + 1])
+
+        while (root := tree[1]) < none:
+            at = root & place
+            gone = after[at]
+            tokens[at], tokens[gone] = int(self.merged[root >> shift]), -1
+            after[at] = follower = after[gone]
+            if follower < size:
+                before[follower] = at
+            put(gone, -1, size)
+            put(at, at, follower)
+            if before[at] >= 0:
+                put(before[at], before[at], at)
+        return np.array([t for t in tokens if t >= 0], dtype="<u4").tobytes()
+
     def _merge_rows(self, pieces: list[bytes], sizes: np.ndarray, width: int) -> np.ndarray:
         n, shift = len(pieces), width.bit_length()
         # One column more on the right stands for the end of a piece, and for its start.
@@ -133,19 +176,19 @@ class BytePairs:
         self.known.update(zip(pieces, self.merge([p.encode() for p in pieces])))
         self.known.update((s, b"".join([self.known[p] for p in ps])) for s, ps in zip(stretches, parts) if len(ps) > 1)
 
-    def forget(self) -> None:
-        self.known = dict(self.special)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts. The strings of special tokens become those tokens."""
         if len(self.known) > REMEMBERED_PIECES:
-            self.forget()
+            self.known = dict(self.special)
         parts = []
         for text in texts:
             sections = self.split.split(text) if self.split else [text]
             parts.append([x for s in sections for x in ((s,) if s in self.special else _STRETCHES.findall(s))])
-        self.learn({s for p in parts for s in p}.difference(self.known))
-        return [b"".join([self.known[s] for s in p]) for p in parts]
+        self.learn(new := {s for p in parts for s in p}.difference(self.known))
+        ids = [b"".join([self.known[s] for s in p]) for p in parts]
+        if max(map(len, new), default=0) > REMEMBERED_LETTERS:
+            self.known = {s: i for s, i in self.known.items() if len(s) <= REMEMBERED_LETTERS}
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are not valid UTF-8 become replacement characters."""
@@ -182,7 +225,6 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
         for batch in slices(batches, "text", most=2_000_000):
             ids = pairs.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-        pairs.forget()  # Python workers outlive their tasks
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
