@@ -1,8 +1,9 @@
 """Command line: ``python -m tidewatch <job> --input PATH --output PATH``.
 
 Jobs: ``detect`` (closest encounter with record, tracks and map data), ``report`` (table of
-all encounters, ranked), ``clean`` (clean position table and stage counts), ``ingest`` (raw line table to typed positions and quarantine),
-``upsert`` (merge report files into the encounter table, one file at a time).
+all encounters, ranked), ``daily`` (CSV files to the typed position table, and from that to the table
+of all encounters), ``clean`` (clean position table and stage counts), ``ingest`` (CSV files or a table of
+lines to typed positions and quarantine), ``upsert`` (merge report files into the encounter table, one file at a time).
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import SparkSession
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="tidewatch", description=__doc__)
-    parser.add_argument("job", choices=["detect", "report", "clean", "ingest", "upsert"])
+    parser.add_argument("job", choices=["detect", "report", "daily", "clean", "ingest", "upsert"])
     parser.add_argument("--input", required=True, help="CSV files or folder, or a Parquet table")
     parser.add_argument("--output", required=True, help="output folder (replaced on re-run)")
-    parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    parser.add_argument("--format", choices=["csv", "parquet", "positions"], default="csv", help="positions: the typed table of an ingest")
     parser.add_argument("--top", type=int, default=1, help="encounters to report (detect)")
     args = parser.parse_args(argv)
 
@@ -29,9 +30,14 @@ def main(argv=None) -> int:
     )
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     from tidewatch.plans import incremental, jobs
+    from tidewatch.sources.feed import read_feed_files
 
     if args.job == "ingest":
-        jobs.ingest(spark, spark.read.parquet(args.input), args.output)
+        lines = read_feed_files(spark, args.input) if args.format == "csv" else spark.read.parquet(args.input)
+        jobs.ingest(spark, lines, args.output)
+        return 0
+    if args.job == "daily":
+        print(f"{jobs.detect_from_daily_files(spark, args.input, args.output).count()} encounters")
         return 0
     raw = jobs.read_reports(spark, args.input, args.format)
     if args.job == "detect":

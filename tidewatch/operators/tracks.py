@@ -89,7 +89,7 @@ def _with_speed(prev: DataFrame) -> DataFrame:
     )
 
 
-def _plausible(filters: VesselFilters) -> Column:
+def is_plausible(filters: VesselFilters) -> Column:
     return F.col("prev_ts").isNull() | (F.col("implied_knots") <= F.lit(filters.max_plausible_knots))
 
 
@@ -106,7 +106,7 @@ def drop_position_jumps(
     second stays (speed 0), by design of the single pass.
     """
     judged = step_kinematics(df, bucket_seconds, keys)
-    return judged.where(_plausible(filters)).drop(*KINEMATIC_COLUMNS)
+    return judged.where(is_plausible(filters)).drop(*KINEMATIC_COLUMNS)
 
 
 def _without_runs(judged: DataFrame, filters: VesselFilters, bucket_seconds: int) -> DataFrame:
@@ -129,7 +129,7 @@ def _without_runs(judged: DataFrame, filters: VesselFilters, bucket_seconds: int
         F.count(F.lit(1)).over(along).alias("_pass"),
         F.count(F.lit(1)).over(run).alias("_length"),
     )
-    gone = (F.col("_jump") > 0) & F.max(_plausible(filters).cast("int")).over(along).eqNullSafe(0)
+    gone = (F.col("_jump") > 0) & F.max(is_plausible(filters).cast("int")).over(along).eqNullSafe(0)
     runs = _with_speed(runs).withColumn("_gone", gone)
     passes = runs.where("_jump > 0").groupBy(F.col("mmsi").alias("_vessel")).agg(F.min("_length").alias("_passes"))
     return runs.join(passes, F.col("mmsi").eqNullSafe(F.col("_vessel"))).where("not (_gone and _pass <= _passes)").select(*columns)
@@ -150,7 +150,7 @@ def drop_jumps_until_stable(
 
     current, settled = df, []
     while True:
-        judged = checkpoint(step_kinematics(current, bucket_seconds).withColumn("_ok", _plausible(filters)))
+        judged = checkpoint(step_kinematics(current, bucket_seconds).withColumn("_ok", is_plausible(filters)))
         jumping = judged.where(~F.col("_ok")).select(F.col("mmsi").alias("_vessel")).distinct()
         same = F.col("mmsi").eqNullSafe(F.col("_vessel"))
         settled.append(judged.join(jumping, same, "left_anti").select(df.columns))

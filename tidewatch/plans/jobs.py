@@ -18,12 +18,12 @@ from tidewatch.operators import proximity as prox
 from tidewatch.operators import reports, tracks
 from tidewatch.operators.vessels import vessel_names
 from tidewatch.plans.encounters import DETECT_COLUMNS, approach_for, top_vessels, with_names
-from tidewatch.plans.feed import write_ingest
-from tidewatch.plans.positions import stage_counts_frame
+from tidewatch.plans.feed import positions_of_period, read_ingested, write_ingest
+from tidewatch.plans.positions import count_row_filters, stage_counts_frame
 from tidewatch.plans.reports import ranked_encounters, with_approach
 from tidewatch.plans.session import checkpoint
 from tidewatch.sources import sinks
-from tidewatch.sources.feed import read_ais_csv_files
+from tidewatch.sources.feed import drop_malformed, read_feed_files
 from tidewatch.sources.tables import REPORT_COLUMNS
 
 
@@ -31,22 +31,31 @@ from tidewatch.sources.tables import REPORT_COLUMNS
 HOT_CELL_ROWS = 20_000
 
 
-def read_reports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Raw reports from daily CSV files (explicit schema, header) or a Parquet report table."""
+def read_reports(spark: SparkSession, path: str, fmt: str = "csv", settings: Settings = DEFAULT) -> DataFrame:
+    """Reports from daily CSV files (malformed lines dropped), a Parquet report table, or the typed
+    position table that an ingest wrote (``positions``; only the days of the study period)."""
     if fmt == "csv":
-        return read_ais_csv_files(spark, path)
+        return drop_malformed(read_feed_files(spark, path))
+    if fmt == "positions":
+        return positions_of_period(read_ingested(spark, path), settings.area)
     return spark.read.parquet(path)
 
 
+def positions_from(reports_table: DataFrame) -> DataFrame:
+    """The columns that the detection uses, whether the reports are raw or typed already."""
+    if "ts" in reports_table.columns:
+        return reports_table.select(*flt.POSITION_COLUMNS)
+    return flt.normalize_positions(reports_table.select(*REPORT_COLUMNS))
+
+
 def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
            settings: Settings = DEFAULT) -> DataFrame:
     """The detection job: writes the result table and record, both tracks as CSV, the map data
     as GeoJSON lines and the stage counts under ``output_dir``; returns the result table.
 
-    With no qualifying encounter the outputs are written empty; nothing fails.
+    The reports are read once. With no qualifying encounter the outputs are written empty; nothing fails.
     """
-    positions = flt.normalize_positions(raw.select(*REPORT_COLUMNS))
-    moving = flt.moving_vessel_reports(positions, settings.area, settings.filters)
+    moving, counted = count_row_filters(positions_from(raw), settings)
     clean = checkpoint(tracks.drop_position_jumps(moving, settings.filters))
     close = checkpoint(prox.close_pairs(clean, settings.detection, settings.area, hot_cell_rows=HOT_CELL_ROWS))
     qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
@@ -64,7 +73,7 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
     sinks.write_geometry(
         reports.encounter_geometry(result, trajectory, names), os.path.join(output_dir, "map")
     )
-    stage_counts_frame(positions, clean, close, settings).write.mode("overwrite").parquet(
+    stage_counts_frame(counted, clean, close).write.mode("overwrite").parquet(
         os.path.join(output_dir, "stage_counts")
     )
     return result
@@ -72,7 +81,7 @@ def detect(spark: SparkSession, raw: DataFrame, output_dir: str, k: int = 1,
 
 def report(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write every qualifying encounter, ranked by distance, as the Parquet table ``encounters``."""
-    moving = flt.moving_vessel_reports(flt.normalize_positions(raw.select(*REPORT_COLUMNS)), settings.area, settings.filters)
+    moving = checkpoint(flt.moving_vessel_reports(positions_from(raw), settings.area, settings.filters))
     clean = checkpoint(tracks.drop_position_jumps(moving, settings.filters))
     close = prox.close_pairs(clean, settings.detection, settings.area, hot_cell_rows=HOT_CELL_ROWS)
     path = os.path.join(output_dir, "encounters")
@@ -82,13 +91,12 @@ def report(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Setti
 
 def clean(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write the clean position table and the stage counts; return the counts."""
-    positions = flt.normalize_positions(raw.select(*REPORT_COLUMNS))
-    moving = flt.moving_vessel_reports(positions, settings.area, settings.filters)
+    moving, counted = count_row_filters(positions_from(raw), settings)
     cleaned = tracks.drop_position_jumps(moving, settings.filters)
     cleaned.write.mode("overwrite").parquet(os.path.join(output_dir, "clean_positions"))
     stored = spark.read.parquet(os.path.join(output_dir, "clean_positions"))
     close = prox.close_pairs(stored, settings.detection, settings.area)
-    counts = stage_counts_frame(positions, stored, close, settings)
+    counts = stage_counts_frame(counted, stored, close)
     counts.write.mode("overwrite").parquet(os.path.join(output_dir, "stage_counts"))
     return spark.read.parquet(os.path.join(output_dir, "stage_counts"))
 
@@ -96,3 +104,13 @@ def clean(spark: SparkSession, raw: DataFrame, output_dir: str, settings: Settin
 def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> None:
     """Typed position table partitioned by day plus quarantined lines, under ``output_dir``."""
     write_ingest(lines, os.path.join(output_dir, "positions"), os.path.join(output_dir, "quarantine"))
+
+
+def detect_from_daily_files(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """From a folder of daily CSV files to the ranked table of all qualifying encounters, in one flow.
+
+    Writes ``positions`` and ``quarantine`` (see ``ingest``), then ``encounters``, detected from the typed
+    positions of the days in the study period. Running it again replaces what the same files gave.
+    """
+    ingest(spark, read_feed_files(spark, input_dir), output_dir)
+    return report(spark, read_reports(spark, os.path.join(output_dir, "positions"), "positions", settings), output_dir, settings)

@@ -6,7 +6,7 @@ lazy DataFrame. The ``*_SQL`` constants restate the same results in DuckDB SQL f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT, Settings
@@ -15,6 +15,7 @@ from tidewatch.operators import filters as flt
 from tidewatch.operators import tracks
 from tidewatch.operators.proximity import close_pairs
 from tidewatch.plans import sql
+from tidewatch.plans.session import checkpoint
 from tidewatch.sources.tables import ais_messages
 
 # ---------------------------------------------------------------- shared inputs
@@ -112,43 +113,35 @@ def great_circle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_counts_frame(
-    positions: DataFrame, clean: DataFrame, close_pairs: DataFrame, settings: Settings = DEFAULT
-) -> DataFrame:
-    """Row counts after each stage of the detection, cumulative, as (stage_no, stage, rows).
-
-    The ten row-filter stages are counted in a single scan with conditional counts (one partial
-    aggregate); the jump filter and the close pairs add one count each.
-    """
+def count_row_filters(positions: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """The positions that pass all ten row filters, written to the checkpoint folder, and the number of
+    rows left after each filter. The counts are taken on the way, so the reports are read once."""
     stages = flt.row_filter_stages(settings.area, settings.filters)
-    aggs = [F.count(F.lit(1)).alias("s1")]
-    cond = None
-    for i, (_, predicate) in enumerate(stages, start=2):
-        cond = predicate if cond is None else cond & predicate
-        aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"s{i}"))
-    wide = positions.agg(*aggs)
-    names = ["input"] + [name for name, _ in stages]
-    stack = ", ".join(f"{i}, '{n}', s{i}" for i, n in enumerate(names, start=1))
-    filtered = wide.selectExpr(f"stack({len(names)}, {stack}) AS (stage_no, stage, rows)")
-    jumps = clean.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(12).alias("stage_no"), F.lit("drop_position_jumps").alias("stage"), "rows"
-    )
+    passed, counts = F.lit(True), [F.count(F.lit(1)).alias("input")]
+    for name, predicate in stages:
+        passed = passed & predicate
+        counts.append(F.count_if(F.coalesce(passed, F.lit(False))).alias(name))
+    seen = Observation()
+    moving = checkpoint(flt.moving_vessel_reports(positions.observe(seen, *counts), settings.area, settings.filters))
+    return moving, list(seen.get.items())
+
+
+def stage_counts_frame(row_filters: list[tuple[str, int]], clean: DataFrame, close_pairs: DataFrame) -> DataFrame:
+    """Rows left after each stage of the detection, as (stage_no, stage, rows): the row filters as
+    counted, the jump filter and the close pairs."""
     counted = F.sum("weight") if "weight" in close_pairs.columns else F.count(F.lit(1))
-    pairs = close_pairs.agg(counted.cast("bigint").alias("rows")).select(
-        F.lit(13).alias("stage_no"), F.lit("close_pairs").alias("stage"), "rows"
-    )
-    return (
-        filtered.unionByName(jumps)
-        .unionByName(pairs)
-        .select(F.col("stage_no").cast("int"), "stage", F.col("rows").cast("bigint"))
-    )
+    last = len(row_filters)
+    rows = [(k, name, n) for k, (name, n) in enumerate(row_filters, start=1)]
+    filtered = clean.sparkSession.createDataFrame(rows, "stage_no int, stage string, rows long")
+    jumps = clean.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(last + 1).alias("stage_no"), F.lit("drop_position_jumps").alias("stage"), "rows")
+    pairs = close_pairs.agg(F.coalesce(counted.cast("bigint"), F.lit(0)).alias("rows")).select(F.lit(last + 2).alias("stage_no"), F.lit("close_pairs").alias("stage"), "rows")
+    return filtered.unionByName(jumps).unionByName(pairs)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    positions = load_positions(spark, data_dir)
-    clean = load_clean_positions(spark, data_dir)
-    close = close_pairs(clean, DEFAULT.detection, DEFAULT.area)
-    return stage_counts_frame(positions, clean, close)
+    moving, counted = count_row_filters(load_positions(spark, data_dir))
+    clean = checkpoint(tracks.drop_position_jumps(moving, DEFAULT.filters))
+    return stage_counts_frame(counted, clean, close_pairs(clean, DEFAULT.detection, DEFAULT.area))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests

@@ -24,6 +24,7 @@ from tidewatch.plans.encounters import (
     vessel_tracks,
     with_names,
 )
+from tidewatch.plans.feed import DROP_MALFORMED_SQL
 from tidewatch.plans.positions import load_clean_positions, load_keyed_positions, load_moving_reports
 from tidewatch.plans.session import checkpoint
 
@@ -122,6 +123,8 @@ SELECT CAST(row_number() OVER (ORDER BY min_dist_m, qa.mmsi_a, qa.mmsi_b) AS INT
   qa.mmsi_a, coalesce(na.name, 'UNKNOWN') AS name_a, qa.mmsi_b, coalesce(nb.name, 'UNKNOWN') AS name_b,
   event_ts, lat_a, lon_a, lat_b, lon_b, min_dist_m, close_minutes, mean_sog_a, mean_sog_b
 FROM qa LEFT JOIN nm na ON na.mmsi = qa.mmsi_a LEFT JOIN nm nb ON nb.mmsi = qa.mmsi_b"""
+DETECT_FROM_DAILY_FILES_SQL = f"""
+WITH ais_messages AS MATERIALIZED ({DROP_MALFORMED_SQL}) SELECT * FROM ({ALL_ENCOUNTERS_REPORT_SQL})"""
 DAILY_CLOSEST_ENCOUNTER_SQL = f"""
 SELECT day, mmsi_a, mmsi_b, event_ts, min_dist_m, close_minutes FROM (
   SELECT CAST(event_ts AS DATE) AS day, *, row_number() OVER (PARTITION BY CAST(event_ts AS DATE)
