@@ -1,7 +1,7 @@
 """Closest point of approach with both tracks interpolated in time.
 
-A vessel's position at time t is linear in time between its last report at or before t and its
-first report after t, when those are at most ``max_gap_s`` apart. Each track is cut into such
+A vessel's position at time t is linear in time between the reports before and after it, both ends
+included, when those are at most ``max_gap_s`` apart. Each track is cut into such
 segments; segments of the two vessels of an encounter are matched on overlapping time (an
 equi-join on pair and minute bucket, each overlap kept once), and on each overlap the relative
 motion is linear, so the time of least separation has a closed form (found in a local flat
@@ -22,23 +22,37 @@ def _secs(ts) -> Column:
     return F.unix_micros(ts) / F.lit(1e6)
 
 
-def track_segments(clean: DataFrame, max_gap_s: int = 120) -> DataFrame:
-    """Per vessel: segments (t0, lat0, lon0) -> (t1, lat1, lon1) between consecutive distinct
-    report times at most ``max_gap_s`` apart; at a repeated time the segment starts from the
-    last report there and ends at the first report of the next time."""
-    per_time = clean.groupBy("mmsi", "ts").agg(
-        F.min(F.struct("lat", "lon", "sog")).alias("_first"), F.max(F.struct("lat", "lon", "sog")).alias("_last")
-    ).select(
-        "mmsi", "ts",
-        F.col("_first.lat").alias("flat"), F.col("_first.lon").alias("flon"),
-        F.col("_last.lat").alias("llat"), F.col("_last.lon").alias("llon"),
+def encounter_windows(pairs: DataFrame, minutes: DataFrame, margin_s: int = 60, bucket_seconds: int = 60) -> DataFrame:
+    """For each pair, the time from the start of its first close minute minus ``margin_s`` (w0) to the
+    end of its last plus ``margin_s`` (w1)."""
+    span = minutes.join(pairs.select("mmsi_a", "mmsi_b"), ["mmsi_a", "mmsi_b"], "left_semi").groupBy(
+        "mmsi_a", "mmsi_b"
+    ).agg(F.min("t_min").alias("_first"), F.max("t_min").alias("_last"))
+    return span.select(
+        "mmsi_a", "mmsi_b",
+        F.timestamp_seconds(F.col("_first") * bucket_seconds - margin_s).alias("w0"),
+        F.timestamp_seconds((F.col("_last") + 1) * bucket_seconds + margin_s).alias("w1"),
+    )
+
+
+def window_segments(windows: DataFrame, clean: DataFrame, which: str, max_gap_s: int = 120) -> DataFrame:
+    """The track of one vessel (``which``: a or b) of each pair around its window, as segments
+    (t0, lat0, lon0) -> (t1, lat1, lon1) between successive report times at most ``max_gap_s`` apart.
+
+    Of several reports at one time the last by position counts. Only reports near a window are looked at.
+    """
+    gap = F.make_dt_interval(secs=F.lit(max_gap_s))
+    sides = windows.select(
+        F.col(f"mmsi_{which}").alias("mmsi"), "mmsi_a", "mmsi_b", "w0", "w1", (F.col("w0") - gap).alias("_from"), (F.col("w1") + gap).alias("_to")
     )
-    prev = with_previous(per_time, ("ts", "llat", "llon"))
-    gap = F.unix_seconds("ts") - F.unix_seconds("prev_ts")
-    return prev.where(F.col("prev_ts").isNotNull() & (gap <= max_gap_s)).select(
-        "mmsi",
-        F.col("prev_ts").alias("t0"), F.col("prev_llat").alias("lat0"), F.col("prev_llon").alias("lon0"),
-        F.col("ts").alias("t1"), F.col("flat").alias("lat1"), F.col("flon").alias("lon1"),
+    near = interval_join(clean.select("mmsi", "ts", "lat", "lon", "sog"), sides, "mmsi", "ts", "_from", "_to", bucket_seconds=600)
+    pair = ("mmsi_a", "mmsi_b", "w0", "w1")
+    points = near.groupBy(*pair, "ts").agg(F.max(F.struct("lat", "lon", "sog")).alias("_last")).select(*pair, "ts", "_last.lat", "_last.lon")
+    prev = with_previous(points, keys=pair)
+    return prev.where(F.unix_seconds("ts") - F.unix_seconds("prev_ts") <= max_gap_s).select(
+        *pair,
+        F.col("prev_ts").alias("t0"), F.col("prev_lat").alias("lat0"), F.col("prev_lon").alias("lon0"),
+        F.col("ts").alias("t1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
     )
 
 
@@ -55,23 +69,10 @@ def interpolated_closest_approach(
     """Per encounter pair: cpa_m (metres) and a time cpa_ts attaining it, over the window from
     the start of its first close minute minus ``margin_s`` to the end of its last plus
     ``margin_s``; null when the interpolated tracks never coexist in the window."""
-    span = minutes.join(pairs.select("mmsi_a", "mmsi_b"), ["mmsi_a", "mmsi_b"], "left_semi").groupBy(
-        "mmsi_a", "mmsi_b"
-    ).agg(F.min("t_min").alias("_first"), F.max("t_min").alias("_last"))
-    windows = span.select(
-        "mmsi_a", "mmsi_b",
-        F.timestamp_seconds(F.col("_first") * bucket_seconds - margin_s).alias("w0"),
-        F.timestamp_seconds((F.col("_last") + 1) * bucket_seconds + margin_s).alias("w1"),
-    )
-    segments = track_segments(clean, max_gap_s)
+    windows = encounter_windows(pairs, minutes, margin_s, bucket_seconds)
 
     def side(which: str) -> DataFrame:
-        sides = windows.select(
-            F.col(f"mmsi_{which}").alias("mmsi"), "mmsi_a", "mmsi_b", "w0", "w1",
-            (F.col("w0") - F.make_dt_interval(secs=F.lit(max_gap_s))).alias("_from"), F.col("w1").alias("_to"),
-        )
-        hit = interval_join(segments, sides, "mmsi", "t0", "_from", "_to", bucket_seconds=600)
-        s = hit.select(
+        s = window_segments(windows, clean, which, max_gap_s).select(
             "mmsi_a", "mmsi_b", "w0", "w1",
             *[F.col(c).alias(f"{which}_{c}") for c in ("t0", "lat0", "lon0", "t1", "lat1", "lon1")],
         )

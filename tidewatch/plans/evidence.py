@@ -1,4 +1,4 @@
-"""Queries that show what an encounter or a filter of the detection is worth.
+"""Queries around encounters: warnings before them, and what a filter or an encounter is worth.
 
 Each function takes (spark, data_dir) and returns a DataFrame. The ``*_SQL`` constants restate the same
 results in DuckDB SQL for testing.
@@ -8,9 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import hidden
+from tidewatch.config import DEFAULT
+from tidewatch.functions.timeutil import parse_report_time
+from tidewatch.operators import encounters as enc
+from tidewatch.operators import filters as flt
+from tidewatch.operators import forecast, hidden, hulls, tracks
+from tidewatch.operators import proximity as prox
 from tidewatch.plans import sql
-from tidewatch.plans.positions import load_positions
+from tidewatch.plans.positions import load_clean_positions, load_positions
+from tidewatch.plans.session import checkpoint
+from tidewatch.sources.tables import REPORT_COLUMNS, ais_messages
 
 
 def encounters_hidden_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +25,23 @@ def encounters_hidden_by_filter(spark: SparkSession, data_dir: str) -> DataFrame
     return hidden.encounters_hidden_by_filter(load_positions(spark, data_dir))
 
 
+def collision_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, the pairs that will come close within ten minutes on their present course."""
+    positions = flt.normalize_positions(ais_messages(spark, data_dir, (*REPORT_COLUMNS, "cog")), keep=("cog",)).select(*flt.POSITION_COLUMNS, "cog")
+    clean = tracks.drop_position_jumps(flt.moving_vessel_reports(positions, DEFAULT.area, DEFAULT.filters), DEFAULT.filters)
+    return forecast.collision_warnings(clean, DEFAULT.detection)
+
+
+def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near the hulls came in every qualifying encounter."""
+    clean = checkpoint(load_clean_positions(spark, data_dir))
+    minutes = checkpoint(enc.pair_minutes(prox.close_pairs(clean, DEFAULT.detection, DEFAULT.area)))
+    pairs = enc.qualifying_encounters(enc.encounter_summary(minutes), DEFAULT.detection)
+    reports = ais_messages(spark, data_dir, ("mmsi", "ts_text", "heading", "length", "width", "a", "b", "c", "d"))
+    timed = reports.withColumn("ts", parse_report_time("ts_text")).drop("ts_text")
+    return hulls.hull_clearance(checkpoint(pairs), minutes, clean, timed)
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 
@@ -34,3 +58,20 @@ def _hidden_sql() -> str:
 
 
 ENCOUNTERS_HIDDEN_BY_FILTER_SQL = _hidden_sql()
+
+_CLEAN_WITH_COURSE = sql.clean_positions_sql().replace("ship_type, imo\nFROM ais_messages", "ship_type, imo, cog\nFROM ais_messages").replace(
+    f"SELECT {sql.POSITION_COLUMNS_SQL} FROM", f"SELECT {sql.POSITION_COLUMNS_SQL}, cog FROM"
+)
+COLLISION_WARNINGS_SQL = f"""
+WITH c AS (SELECT *, CAST(floor(epoch(ts) / 60) AS BIGINT) AS t_min FROM ({_CLEAN_WITH_COURSE}) WHERE sog < 102.3 AND cog >= 0 AND cog < 360),
+l AS (SELECT mmsi, (t_min + 1) * 60 AS t, lat, lon, (t_min + 1) * 60 - epoch(ts) AS age,
+    sog * 1852 / 3600 * cos(radians(cog)) AS vn, sog * 1852 / 3600 * sin(radians(cog)) AS ve
+  FROM c QUALIFY row_number() OVER (PARTITION BY mmsi, t_min ORDER BY ts DESC, lat DESC, lon DESC, sog DESC, cog DESC) = 1),
+p AS (SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.t, b.vn - a.vn AS vn, b.ve - a.ve AS ve,
+    6371008.8 * radians(b.lat - a.lat) + b.vn * b.age - a.vn * a.age AS n,
+    6371008.8 * radians(b.lon - a.lon) * cos(radians((a.lat + b.lat) / 2)) + b.ve * b.age - a.ve * a.age AS e
+  FROM l a JOIN l b ON a.t = b.t AND a.mmsi < b.mmsi),
+s AS (SELECT *, CASE WHEN vn = 0 AND ve = 0 THEN 0 ELSE greatest(0, least(600, -(n * vn + e * ve) / (vn * vn + ve * ve))) END AS s FROM p)
+SELECT mmsi_a, mmsi_b, make_timestamp(CAST(t * 1000000 AS BIGINT)) AS warn_ts, sqrt(n * n + e * e) AS distance_m,
+  sqrt(pow(n + vn * s, 2) + pow(e + ve * s, 2)) AS predicted_m, CAST(s AS DOUBLE) AS seconds_to_closest
+FROM s WHERE sqrt(n * n + e * e) >= 500 AND sqrt(pow(n + vn * s, 2) + pow(e + ve * s, 2)) < 500"""
