@@ -12,7 +12,7 @@ from tidewatch.config import DEFAULT
 from tidewatch.functions.timeutil import parse_report_time
 from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
-from tidewatch.operators import forecast, hidden, hulls, tracks
+from tidewatch.operators import forecast, hidden, hulls, identities, tracks
 from tidewatch.operators import proximity as prox
 from tidewatch.plans import sql
 from tidewatch.plans.positions import load_clean_positions, load_positions
@@ -42,6 +42,12 @@ def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     return hulls.hull_clearance(checkpoint(pairs), minutes, clean, timed)
 
 
+def shared_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate ships behind each identity number, told apart by their tracks."""
+    ships = flt.ship_stations(flt.require_keys(load_positions(spark, data_dir)), DEFAULT.filters)
+    return identities.shared_identities(ships.where("lat between -90 and 90 and lon between -180 and 180").select("mmsi", "ts", "lat", "lon"))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 
@@ -75,3 +81,17 @@ s AS (SELECT *, CASE WHEN vn = 0 AND ve = 0 THEN 0 ELSE greatest(0, least(600, -
 SELECT mmsi_a, mmsi_b, make_timestamp(CAST(t * 1000000 AS BIGINT)) AS warn_ts, sqrt(n * n + e * e) AS distance_m,
   sqrt(pow(n + vn * s, 2) + pow(e + ve * s, 2)) AS predicted_m, CAST(s AS DOUBLE) AS seconds_to_closest
 FROM s WHERE sqrt(n * n + e * e) >= 500 AND sqrt(pow(n + vn * s, 2) + pow(e + ve * s, 2)) < 500"""
+
+# Chains of links, one number after another: each report takes the least report that it can reach.
+SHARED_IDENTITIES_SQL = f"""
+WITH RECURSIVE r AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY mmsi, ts, lat, lon) AS id FROM (SELECT mmsi, epoch(ts) AS s, ts, lat, lon, count(*) AS n
+    FROM ({sql.KEYED_POSITIONS_SQL}) WHERE mmsi BETWEEN 200000000 AND 799999999 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY ALL)),
+e AS MATERIALIZED (SELECT a.id AS a, b.id AS b FROM r a JOIN r b ON a.mmsi = b.mmsi AND abs(a.s - b.s) <= 600
+    AND {sql.haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= (abs(a.s - b.s) + 1) * 60 * 1.852 / 3600),
+c(id, root) USING KEY (id) AS (SELECT id, id FROM r UNION
+  SELECT e.b, min(c.root) FROM c JOIN e ON e.a = c.id JOIN recurring.c AS old ON old.id = e.b WHERE c.root < old.root GROUP BY e.b),
+t AS (SELECT mmsi, root, min(ts) AS track_start, max(ts) AS track_end, CAST(sum(n) AS BIGINT) AS reports, min(lat) AS lat_min, max(lat) AS lat_max,
+    min(lon) AS lon_min, max(lon) AS lon_max FROM r JOIN c USING (id) GROUP BY mmsi, root HAVING max(s) - min(s) >= 600)
+SELECT mmsi, track_start, track_end, reports, lat_min, lat_max, lon_min, lon_max,
+  EXISTS (SELECT 1 FROM t o WHERE o.mmsi = t.mmsi AND o.root <> t.root AND o.track_start <= t.track_end AND o.track_end >= t.track_start) AS shared
+FROM t"""
