@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.words import slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 120_000
 #: Letters of a piece beyond which it is not remembered.
 REMEMBERED_LETTERS = 200
 #: Groups of fewer pieces are merged one by one.

@@ -14,21 +14,24 @@ grows with the variety of spellings, not with the number of texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.words import ALPHANUMERIC, Words, slices
+from tidewatch.operators.joins import broadcast_if_small
 
 ORDER = 7  # bytes of a spelling, the last one included
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
 #: Texts of each class that the curve is fitted on, at most; it has three parameters.
 CURVE_TEXTS = 1500
+SIEVE_BITS = 1 << 24
 REMEMBERED_WORDS = 2_000_000
 #: Counts of a word or spelling: in toxic and ordinary texts apart from those of the curve, then in those of the curve.
 _CLASSES = ("toxic", "ordinary", "curve_toxic", "curve_ordinary")
@@ -79,6 +82,8 @@ class ToxicityModel:
         """``counts`` of each spelling: in toxic texts, in ordinary ones, and among distinct words."""
         self.known, self.ratio = np.empty(0, np.uint64), np.empty(0)
         self.weights = np.array([0.0, 0.0, -30.0])
+        order = np.argsort(keys)
+        self.learned = keys[order], np.array([c[order] for c in counts], dtype=np.float32) if len(keys) else np.empty((3, 0), np.float32)
         self.seen, self.follow = [], []
         if not all(c.any() for c in counts):
             return
@@ -88,6 +93,11 @@ class ToxicityModel:
             contexts = (table.keys >> np.uint64(8)) & np.uint64((1 << (8 * (order - 1))) - 1)
             self.follow.append(_Table(contexts, [*table.values.T, *(table.values > 0).T]))
 
+    def __reduce__(self):
+        """Only the counts travel to the tasks; sorted keys differ little and pack well."""
+        keys, counts = self.learned
+        return _unpacked, (zlib.compress(np.diff(keys, prepend=np.uint64(0)).tobytes(), 1), zlib.compress(counts.tobytes(), 1), self.weights)
+
     def word_scores(self, spelled: _Spellings) -> np.ndarray:
         """Log-likelihood ratio, toxic to ordinary, of each distinct word."""
         shared = np.full(len(spelled.letters), 1 / 256)
@@ -146,9 +156,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.weights[:2] + self.weights[2], -30, 30)))
 
 
+def _unpacked(keys: bytes, counts: bytes, weights: np.ndarray) -> ToxicityModel:
+    keys = np.cumsum(np.frombuffer(zlib.decompress(keys), dtype=np.uint64), dtype=np.uint64)
+    model = ToxicityModel(keys, list(np.frombuffer(zlib.decompress(counts), dtype=np.float32).reshape(3, -1)))
+    model.weights = weights
+    return model
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each distinct word of a slice of texts occurs in each class (``kind`` 0 is none)."""
-    for batch in slices(batches, "text", most=12_000_000):
+    for batch in slices(batches, "text"):
         words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
         if not len(words):
             continue
@@ -161,7 +178,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([spelled, *(pa.array(c) for c in counts.T)], names=["word", *_CLASSES])
 
 
-def _joined(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.RecordBatch]:
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``rows``, so that more of them are summed up before a shuffle."""
     held = []
     for batch in batches:
@@ -194,6 +211,20 @@ def _curve_evidence(model: Broadcast):
     return run
 
 
+def _sieve(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``df`` with the column listed: false only if ``values`` does not hold the row's ``column``.
+
+    The values are noted in SIEVE_BITS bits, by hash, so what is broadcast has a fixed size. With very
+    many values more rows are listed for nothing.
+    """
+    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(SIEVE_BITS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    noted = values.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("row")).agg(F.bit_or(bit).alias("bits"))
+    placed = df.withColumn("place", place).withColumn("row", F.floor(F.col("place") / 64))
+    listed = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return placed.join(F.broadcast(noted), "row", "left").select(*df.columns, listed.alias("listed"))
+
+
 def train(documents: DataFrame, labels: DataFrame, curve_texts: int = CURVE_TEXTS) -> ToxicityModel:
     """Learn spellings from all labelled documents, against those of all documents.
 
@@ -206,31 +237,37 @@ def train(documents: DataFrame, labels: DataFrame, curve_texts: int = CURVE_TEXT
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel(np.empty(0, np.uint64), [np.empty(0)])
+        return ToxicityModel(np.empty(0, np.uint64), [np.empty(0)] * 3)
     classes = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(curve_texts, -(-n // 4))) for k, n in sizes.items()]
     curve = F.broadcast(classes[0].unionByName(classes[1]))
     kinds = labels.join(curve.select("doc_id", F.lit(2).alias("apart")), "doc_id", "left").select("doc_id", (2 - F.col("toxic") + F.coalesce("apart", F.lit(0))).alias("kind"))
 
     sums = [F.sum(c).alias(c) for c in _CLASSES]
     columns = ", ".join(f"{c} long" for c in _CLASSES)
-    words = (
-        documents.join(kinds, "doc_id", "left").select("text", F.coalesce("kind", F.lit(0)).alias("kind"))
-        .mapInArrow(_count_words, f"word string, {columns}").groupBy("word").agg(*sums)
-    )
-    # One shuffle by the letters before the last serves both the sums and the choice after them.
-    spellings = words.mapInArrow(_count_spellings, f"key long, {columns}, words long").withColumn("context", F.shiftrightunsigned("key", 8))
-    spellings = spellings.repartition("context").groupBy("context", "key").agg(*sums, F.sum("words").alias("words"))
+    sieved = _sieve(documents, "doc_id", labels)
+    # Only texts that may have a label meet the labels; the others are counted where they are.
+    met = sieved.where("listed").join(broadcast_if_small(kinds), "doc_id", "left").select("text", F.coalesce("kind", F.lit(0)).alias("kind"))
+    counted = met.unionByName(sieved.where("not listed").select("text", F.lit(0).alias("kind")))
+    words = counted.mapInArrow(_count_words, f"word string, {columns}").groupBy("word").agg(*sums)
+
+    def spelled(words: DataFrame) -> DataFrame:
+        return words.mapInArrow(_count_spellings, f"key long, {columns}, words long").withColumn("context", F.shiftrightunsigned("key", 8))
+
     # After letters that neither class has seen, both models say the same, whatever follows.
-    labelled = F.sum(sum(F.col(c) for c in _CLASSES)).over(Window.partitionBy("context"))
-    counts = spellings.withColumn("labelled", labelled).where("labelled > 0").drop("labelled", "context").toArrow()
+    known = spelled(words.where(" + ".join(_CLASSES) + " > 0")).select("context")
+    counts = _sieve(spelled(words), "context", known).where("listed").groupBy("key").agg(*sums, F.sum("words").alias("words")).toArrow()
     keys = counts["key"].to_numpy().view(np.uint64)
-    toxic, ordinary, curve_toxic, curve_ordinary, among = (counts[c].to_numpy() for c in (*_CLASSES, "words"))
+    toxic, ordinary, curve_toxic, curve_ordinary, among = (counts[c].to_numpy().astype(np.float32) for c in (*_CLASSES, "words"))
 
-    model = ToxicityModel(keys, [toxic + curve_toxic, ordinary + curve_ordinary, among])
+    del counts
+
+    # One model at a time: the first leaves out the texts that the curve is fitted on.
     apart = documents.sparkSession.sparkContext.broadcast(ToxicityModel(keys, [toxic, ordinary, among]))
     columns = "doc_id long, toxic int, whole double, passage double"
     found = documents.join(curve, "doc_id").mapInArrow(_curve_evidence(apart), columns).toArrow().sort_by("doc_id")
     apart.destroy()
+    del apart
+    model = ToxicityModel(keys, [toxic + curve_toxic, ordinary + curve_ordinary, among])
     if model.seen and len(found["toxic"].unique()) == 2:
         model.fit(np.column_stack([found["whole"], found["passage"]]), found["toxic"].to_numpy())
     return model
