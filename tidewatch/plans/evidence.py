@@ -12,7 +12,7 @@ from tidewatch.config import DEFAULT
 from tidewatch.functions.timeutil import parse_report_time
 from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
-from tidewatch.operators import forecast, hidden, hulls, identities, tracks
+from tidewatch.operators import forecast, hidden, hulls, identities, neighbours, tracks
 from tidewatch.operators import proximity as prox
 from tidewatch.plans import sql
 from tidewatch.plans.positions import load_clean_positions, load_positions
@@ -48,6 +48,11 @@ def shared_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.shared_identities(ships.where("lat between -90 and 90 and lon between -180 and 180").select("mmsi", "ts", "lat", "lon"))
 
 
+def nearest_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest other vessels of every moving vessel at every full minute."""
+    return neighbours.nearest_vessels(neighbours.minute_positions(load_clean_positions(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 
@@ -95,3 +100,17 @@ t AS (SELECT mmsi, root, min(ts) AS track_start, max(ts) AS track_end, CAST(sum(
 SELECT mmsi, track_start, track_end, reports, lat_min, lat_max, lon_min, lon_max,
   EXISTS (SELECT 1 FROM t o WHERE o.mmsi = t.mmsi AND o.root <> t.root AND o.track_start <= t.track_end AND o.track_end >= t.track_start) AS shared
 FROM t"""
+
+NEAREST_VESSELS_SQL = f"""
+WITH r AS (SELECT mmsi, epoch(ts) AS t, lat, lon FROM ({sql.clean_positions_sql()})
+  QUALIFY row_number() OVER (PARTITION BY mmsi, ts ORDER BY lat DESC, lon DESC) = 1),
+s AS (SELECT mmsi, t AS t0, lat AS lat0, lon AS lon0, lead(t) OVER w AS t1, lead(lat) OVER w AS lat1, lead(lon) OVER w AS lon1
+  FROM r WINDOW w AS (PARTITION BY mmsi ORDER BY t)),
+m AS (SELECT *, unnest(range(CAST(ceil(t0 / 60) AS BIGINT), CAST(floor(t1 / 60) AS BIGINT) + 1)) * 60 AS t FROM s WHERE t1 - t0 <= 120),
+p AS (SELECT mmsi, t, lat0 + (lat1 - lat0) * ((t - t0) / (t1 - t0)) AS lat, lon0 + (lon1 - lon0) * ((t - t0) / (t1 - t0)) AS lon
+  FROM m QUALIFY row_number() OVER (PARTITION BY mmsi, t ORDER BY t0 DESC) = 1),
+d AS (SELECT a.t, a.mmsi, b.mmsi AS neighbour_mmsi, {sql.haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} * 1000 AS distance_m
+  FROM p a JOIN p b ON a.t = b.t AND a.mmsi <> b.mmsi)
+SELECT make_timestamp(CAST(t * 1000000 AS BIGINT)) AS minute_ts, mmsi,
+  CAST(row_number() OVER (PARTITION BY t, mmsi ORDER BY distance_m, neighbour_mmsi) AS INTEGER) AS rank, neighbour_mmsi, distance_m
+FROM d QUALIFY rank <= 3"""
