@@ -195,11 +195,14 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in slices(_joined(batches), "word"):
         words = Words(batch.column("word"), np.ones(256, dtype=bool))
         spelled = _Spellings(words, np.arange(len(words)))
-        at, keys = (np.concatenate(parts) for parts in zip(*(spelled.grams(order) for order in range(1, ORDER + 1))))
-        keys, group = np.unique(keys, return_inverse=True)
-        counts = [np.asarray(batch.column(c)) for c in _CLASSES] + [np.ones(len(words))]
-        sums = [np.bincount(group, c[spelled.owner[at]], len(keys)).astype(np.int64) for c in counts]
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, sums)], names=["key", *_CLASSES, "words"])
+        counts = [np.asarray(batch.column(c)) for c in _CLASSES] + [np.ones(len(words), np.int64)]
+        # Spellings of different length are never equal, so each length is summed up by itself, in less memory.
+        for order in range(1, ORDER + 1):
+            at, keys = spelled.grams(order)
+            keys, group = np.unique(keys, return_inverse=True)
+            owner = spelled.owner[at]
+            sums = [np.bincount(group, c[owner], len(keys)).astype(np.int64) for c in counts]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, sums)], names=["key", *_CLASSES, "words"])
 
 
 def _curve_evidence(model: Broadcast):
