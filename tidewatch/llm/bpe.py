@@ -242,10 +242,25 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, ids (as ``encode_texts`` gives them) and the text that they decode to.
+
+    Both steps run in one Python worker, so each task holds the vocabulary once.
+    """
+    definition = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _vocabulary(definition)
+        for batch in slices(batches, "text", most=2_000_000):
+            ids = pairs.encode([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.string())], names=["doc_id", "ids", "text"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, text string")
+
+
 def bpe(spark, data_dir: str) -> DataFrame:
     """Token ids of every text of ``documents``, and the texts that they decode to."""
-    vocabulary = read_vocabulary()
-    decoded = decode_ids(encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary), vocabulary)
+    decoded = encode_and_decode(spark.read.parquet(f"{data_dir}/documents.parquet"), read_vocabulary())
     return decoded.select(
         "doc_id", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
