@@ -44,8 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document and the text that they decode to: doc_id, ids (little-endian unsigned
     32-bit), n_tokens and text."""
-    vocabulary = bpe.read_vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, bpe.read_vocabulary())
     return decoded.selectExpr("doc_id", "ids", "cast(octet_length(ids) div 4 as bigint) as n_tokens", "text")
 
 
