@@ -32,22 +32,23 @@ def vessel_hulls(reports: DataFrame) -> DataFrame:
     return counts.groupBy("mmsi").agg(F.min(F.struct((-F.col("n")).alias("n"), *"abcd")).alias("hull")).select("mmsi", *[f"hull.{x}" for x in "abcd"])
 
 
-def headings_at(times: DataFrame, reports: DataFrame) -> DataFrame:
-    """``times`` (mmsi, ts) with the heading that the vessel last reported by then; without one, no row.
+def last_known(times: DataFrame, reports: DataFrame, column: str) -> DataFrame:
+    """``times`` (mmsi, ts) with the value of ``column`` that the vessel last reported by then (of several
+    at one time the smallest); without one, no row.
 
-    Reports of the same hour are compared one by one, and earlier hours only by their last heading, so
+    Reports of the same hour are compared one by one, and earlier hours only by their last value, so
     a busy vessel's month is never sorted in one task.
     """
-    known = reports.where("heading between 0 and 359").select("mmsi", F.expr(_HOUR).alias("hour"), F.struct(F.col("ts").alias("at"), (-F.col("heading")).alias("h")).alias("last"))
+    known = reports.select("mmsi", F.expr(_HOUR).alias("hour"), F.struct(F.col("ts").alias("at"), (-F.col(column)).alias("v")).alias("last"))
     asked = times.select("mmsi", "ts", F.expr(_HOUR).alias("hour"))
     same = asked.join(known, ["mmsi", "hour"]).where("last.at <= ts").groupBy("mmsi", "ts").agg(F.max("last").alias("same"))
     ends = known.groupBy("mmsi", F.col("hour").alias("before")).agg(F.max("last").alias("last"))
     older = asked.select("mmsi", "hour").distinct().join(ends, "mmsi").where("before < hour").groupBy("mmsi", "hour").agg(F.max("last").alias("older"))
     found = asked.join(same, ["mmsi", "ts"], "left").join(older, ["mmsi", "hour"], "left")
-    return found.where("same is not null or older is not null").select("mmsi", "ts", (-F.coalesce("same", "older")["h"]).alias("heading"))
+    return found.where("same is not null or older is not null").select("mmsi", "ts", (-F.coalesce("same", "older")["v"]).alias(column))
 
 
-def _positions(times: DataFrame, segments: DataFrame, side: str) -> DataFrame:
+def positions_at(times: DataFrame, segments: DataFrame, side: str) -> DataFrame:
     """Where one vessel of each pair was at the given times (mmsi_a, mmsi_b, ts), if it has a position then."""
     placed = segments.withColumn("_b", F.explode(F.expr("sequence(unix_seconds(t0) div 60, unix_seconds(t1) div 60)")))
     hit = times.withColumn("_b", F.expr("unix_seconds(ts) div 60")).join(placed, [*_PAIR, "_b"]).where("ts between t0 and t1")
@@ -102,10 +103,11 @@ def hull_clearance(pairs: DataFrame, minutes: DataFrame, clean: DataFrame, repor
     times = checkpoint(ends[0].unionByName(ends[1]).where("ts between w0 and w1").select(*_PAIR, "ts").distinct())
 
     moments = times.select(F.explode(F.array(*_PAIR)).alias("mmsi"), "ts").distinct()
-    headings, hulls, meetings = checkpoint(headings_at(moments, reports)), vessel_hulls(reports), times
+    headings = checkpoint(last_known(moments, reports.where("heading between 0 and 359"), "heading"))
+    hulls, meetings = vessel_hulls(reports), times
     for side in "ab":
         facts = headings.join(hulls, "mmsi").select(F.col("mmsi").alias(f"mmsi_{side}"), "ts", *[F.col(c).alias(f"{c}_{side}") for c in ("heading", *"abcd")])
-        meetings = meetings.join(_positions(times, segments[side], side), [*_PAIR, "ts"]).join(facts, [f"mmsi_{side}", "ts"])
+        meetings = meetings.join(positions_at(times, segments[side], side), [*_PAIR, "ts"]).join(facts, [f"mmsi_{side}", "ts"])
     radius = f"{EARTH_RADIUS_KM * 1000!r}D"
     placed = meetings.selectExpr("*", f"{radius} * radians(lat_b - lat_a) AS north", f"{radius} * radians(lon_b - lon_a) * cos(radians(lat_a)) AS east")
     nearest = with_hull_gap(placed).groupBy(*_PAIR).agg(F.min("gap_m").alias("hull_gap_m"))

@@ -12,10 +12,12 @@ from tidewatch.config import DEFAULT
 from tidewatch.functions.timeutil import parse_report_time
 from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
-from tidewatch.operators import forecast, hidden, hulls, identities, neighbours, tracks
+from tidewatch.operators import forecast, hidden, hulls, identities, neighbours, situations, tracks
 from tidewatch.operators import proximity as prox
 from tidewatch.plans import sql
+from tidewatch.plans.encounters import CLOSEST_APPROACH_SQL, QUALIFYING_SQL
 from tidewatch.plans.positions import load_clean_positions, load_positions
+from tidewatch.plans.reports import with_approach
 from tidewatch.plans.session import checkpoint
 from tidewatch.sources.tables import REPORT_COLUMNS, ais_messages
 
@@ -25,11 +27,20 @@ def encounters_hidden_by_filter(spark: SparkSession, data_dir: str) -> DataFrame
     return hidden.encounters_hidden_by_filter(load_positions(spark, data_dir))
 
 
+def _clean_with_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    positions = flt.normalize_positions(ais_messages(spark, data_dir, (*REPORT_COLUMNS, "cog")), keep=("cog",)).select(*flt.POSITION_COLUMNS, "cog")
+    return tracks.drop_position_jumps(flt.moving_vessel_reports(positions, DEFAULT.area, DEFAULT.filters), DEFAULT.filters)
+
+
 def collision_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, the pairs that will come close within ten minutes on their present course."""
-    positions = flt.normalize_positions(ais_messages(spark, data_dir, (*REPORT_COLUMNS, "cog")), keep=("cog",)).select(*flt.POSITION_COLUMNS, "cog")
-    clean = tracks.drop_position_jumps(flt.moving_vessel_reports(positions, DEFAULT.area, DEFAULT.filters), DEFAULT.filters)
-    return forecast.collision_warnings(clean, DEFAULT.detection)
+    return forecast.collision_warnings(_clean_with_course(spark, data_dir), DEFAULT.detection)
+
+
+def encounter_situations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the vessels of each encounter met head-on, crossing or overtaking, and who had to give way."""
+    clean = checkpoint(_clean_with_course(spark, data_dir))
+    return situations.encounter_situations(with_approach(prox.close_pairs(clean, DEFAULT.detection, DEFAULT.area)), clean)
 
 
 def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +125,26 @@ d AS (SELECT a.t, a.mmsi, b.mmsi AS neighbour_mmsi, {sql.haversine_sql('a.lat',
 SELECT make_timestamp(CAST(t * 1000000 AS BIGINT)) AS minute_ts, mmsi,
   CAST(row_number() OVER (PARTITION BY t, mmsi ORDER BY distance_m, neighbour_mmsi) AS INTEGER) AS rank, neighbour_mmsi, distance_m
 FROM d QUALIFY rank <= 3"""
+
+ENCOUNTER_SITUATIONS_SQL = f"""
+WITH c AS MATERIALIZED ({_CLEAN_WITH_COURSE}),
+e AS MATERIALIZED (SELECT mmsi_a, mmsi_b, event_ts - INTERVAL 5 MINUTE AS t FROM ({QUALIFYING_SQL}) JOIN ({CLOSEST_APPROACH_SQL}) USING (mmsi_a, mmsi_b)),
+m AS (SELECT mmsi_a AS mmsi, t FROM e UNION SELECT mmsi_b, t FROM e),
+r AS (SELECT mmsi, ts, lat, lon FROM c QUALIFY row_number() OVER (PARTITION BY mmsi, ts ORDER BY lat DESC, lon DESC, sog DESC) = 1),
+s AS (SELECT mmsi, ts AS t0, lat AS lat0, lon AS lon0, lead(ts) OVER w AS t1, lead(lat) OVER w AS lat1, lead(lon) OVER w AS lon1
+  FROM r WINDOW w AS (PARTITION BY mmsi ORDER BY ts)),
+p AS (SELECT mmsi, t, lat0 + (lat1 - lat0) * f AS lat, lon0 + (lon1 - lon0) * f AS lon FROM (
+    SELECT *, (epoch_us(t) - epoch_us(t0)) / (epoch_us(t1) - epoch_us(t0)) AS f FROM m JOIN s USING (mmsi) WHERE t BETWEEN t0 AND t1 AND t1 - t0 <= INTERVAL 2 MINUTE)
+  QUALIFY row_number() OVER (PARTITION BY mmsi, t ORDER BY t0 DESC) = 1),
+k AS (SELECT mmsi, t, cog FROM m JOIN c USING (mmsi) WHERE ts <= t AND cog >= 0 AND cog < 360 QUALIFY row_number() OVER (PARTITION BY mmsi, t ORDER BY ts DESC, cog) = 1),
+v AS (SELECT * FROM p JOIN k USING (mmsi, t)),
+d AS (SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.cog AS cog_a, b.cog AS cog_b,
+    degrees(atan2((b.lon - a.lon) * cos(radians(a.lat)), b.lat - a.lat)) AS bearing
+  FROM e JOIN v a ON a.mmsi = mmsi_a AND a.t = e.t JOIN v b ON b.mmsi = mmsi_b AND b.t = e.t),
+g AS (SELECT mmsi_a, mmsi_b, (bearing - cog_a + 720) % 360 AS x, (bearing + 180 - cog_b + 720) % 360 AS y FROM d),
+j AS (SELECT *, x > 112.5 AND x < 247.5 AS behind_a, y > 112.5 AND y < 247.5 AS behind_b, x > 0 AND x <= 112.5 AS right_a, y > 0 AND y <= 112.5 AS right_b FROM g)
+SELECT mmsi_a, mmsi_b, CASE WHEN behind_a AND behind_b THEN NULL WHEN behind_a OR behind_b THEN 'overtaking'
+    WHEN least(x, 360 - x) <= 10 AND least(y, 360 - y) <= 10 THEN 'head_on' WHEN x IS NOT NULL THEN 'crossing' END AS situation,
+  CASE WHEN behind_a AND behind_b THEN NULL WHEN behind_a THEN mmsi_b WHEN behind_b THEN mmsi_a
+    WHEN least(x, 360 - x) <= 10 AND least(y, 360 - y) <= 10 THEN NULL WHEN right_a AND NOT right_b THEN mmsi_a WHEN right_b AND NOT right_a THEN mmsi_b END AS give_way
+FROM e LEFT JOIN j USING (mmsi_a, mmsi_b)"""
