@@ -1,7 +1,8 @@
 """Command line: ``python -m tidewatch <job> --input PATH --output PATH``.
 
 Jobs: ``detect`` (closest encounter with record, tracks and map data), ``report`` (table of
-all encounters, ranked), ``daily`` (CSV files to the typed position table, and from that to the table
+all encounters, ranked), ``dossier`` (all encounters with the evidence of a collision, and their tracks;
+needs ``--ports``), ``daily`` (CSV files to the typed position table, and from that to the table
 of all encounters), ``clean`` (clean position table and stage counts), ``ingest`` (CSV files or a table of
 lines to typed positions and quarantine), ``upsert`` (merge report files into the encounter table, one file at a time).
 """
@@ -16,12 +17,15 @@ from pyspark.sql import SparkSession
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="tidewatch", description=__doc__)
-    parser.add_argument("job", choices=["detect", "report", "daily", "clean", "ingest", "upsert"])
+    parser.add_argument("job", choices=["detect", "report", "dossier", "daily", "clean", "ingest", "upsert"])
     parser.add_argument("--input", required=True, help="CSV files or folder, or a Parquet table")
     parser.add_argument("--output", required=True, help="output folder (replaced on re-run)")
     parser.add_argument("--format", choices=["csv", "parquet", "positions"], default="csv", help="positions: the typed table of an ingest")
     parser.add_argument("--top", type=int, default=1, help="encounters to report (detect)")
+    parser.add_argument("--ports", help="Parquet table of ports (dossier)")
     args = parser.parse_args(argv)
+    if args.job == "dossier" and (not args.ports or args.format == "positions"):
+        parser.error("dossier needs --ports, and raw reports: an ingested table has no courses and headings")
 
     spark = (
         SparkSession.builder.appName(f"tidewatch-{args.job}")
@@ -29,7 +33,7 @@ def main(argv=None) -> int:
         .getOrCreate()
     )
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    from tidewatch.plans import incremental, jobs
+    from tidewatch.plans import dossier, incremental, jobs
     from tidewatch.sources.feed import read_feed_files
 
     if args.job == "ingest":
@@ -47,6 +51,8 @@ def main(argv=None) -> int:
                   f"{row['dist_m']:.1f} m over {row['close_minutes']} minutes")
     elif args.job == "report":
         print(f"{jobs.report(spark, raw, args.output).count()} encounters")
+    elif args.job == "dossier":
+        print(f"{dossier.write_dossier(spark, raw, spark.read.parquet(args.ports), args.output).count()} cases")
     elif args.job == "clean":
         jobs.clean(spark, raw, args.output).orderBy("stage_no").show(truncate=False)
     else:

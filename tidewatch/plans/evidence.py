@@ -15,6 +15,7 @@ from tidewatch.operators import filters as flt
 from tidewatch.operators import forecast, hidden, hulls, identities, neighbours, situations, tracks
 from tidewatch.operators import proximity as prox
 from tidewatch.plans import sql
+from tidewatch.plans.dossier import moving_with_course
 from tidewatch.plans.encounters import CLOSEST_APPROACH_SQL, QUALIFYING_SQL
 from tidewatch.plans.positions import load_clean_positions, load_positions
 from tidewatch.plans.reports import with_approach
@@ -28,8 +29,7 @@ def encounters_hidden_by_filter(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _clean_with_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    positions = flt.normalize_positions(ais_messages(spark, data_dir, (*REPORT_COLUMNS, "cog")), keep=("cog",)).select(*flt.POSITION_COLUMNS, "cog")
-    return tracks.drop_position_jumps(flt.moving_vessel_reports(positions, DEFAULT.area, DEFAULT.filters), DEFAULT.filters)
+    return tracks.drop_position_jumps(moving_with_course(ais_messages(spark, data_dir, (*REPORT_COLUMNS, "cog"))), DEFAULT.filters)
 
 
 def collision_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
