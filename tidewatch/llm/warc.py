@@ -126,12 +126,17 @@ class WarcReader(DataSourceReader):
             if not known:
                 file.seek(start)
             following = file.tell() + left + 8
+            if known and following > size:
+                raise EOFError("the archive ends in the middle of a record")
 
             def more(most: int = 65536) -> bytes:
                 nonlocal left
                 data = unpack.unconsumed_tail or file.read(min(left, most))
                 left -= 0 if unpack.unconsumed_tail else len(data)
-                return unpack.decompress(data, most)
+                out = unpack.decompress(data, most)
+                if not (data or out or unpack.eof):
+                    raise EOFError("the archive ends in the middle of a record")
+                return out
 
             while b"\r\n\r\n" not in text and not unpack.eof:
                 text += more(4096)
@@ -150,18 +155,31 @@ class WarcReader(DataSourceReader):
                 following = file.tell() - len(unpack.unused_data)
             start = following
 
+    def _whole_members(self, file: pa.NativeFile) -> Iterator[tuple[dict, object]]:
+        """The records before the place where a damaged archive is cut off."""
+        try:
+            yield from self._members(file)
+        except EOFError:
+            return
+
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
         store, path = _open(partition.path)
         schema = pa.schema([(c, pa.string()) for c in list(_HEADERS)[:-1]] + [("payload_length", pa.int64()), ("payload", pa.binary())])
         rows, held = [], 0
         with store.open_input_file(path) as file:
-            for fields, block in self._members(file):
+            for fields, block in self._whole_members(file):
                 row = {c: fields.get(name) for c, name in _HEADERS.items()}
                 if any(row[c] not in values for c, values in self.wanted.items()):
                     continue
                 row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
                 if self.payload and row["record_type"] != "revisit":
-                    row["payload"] = block().partition(b"\r\n\r\n")[2]
+                    try:
+                        content = block()
+                    except EOFError:
+                        break
+                    # Only captured web traffic has headers of its own before the payload.
+                    web = (fields.get("Content-Type") or "").lower().startswith("application/http")
+                    row["payload"] = content.partition(b"\r\n\r\n")[2] if web else content
                     held += len(row["payload"])
                 rows.append(row)
                 if held > _BATCH_BYTES or len(rows) >= 10_000:
