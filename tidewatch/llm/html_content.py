@@ -25,11 +25,14 @@ from tidewatch.llm.words import slices
 SAMPLE_PAGES = 2000  # labelled pages to learn from, chosen by a hash of page_id
 FEATURES = 10_000  # most frequent tags and contexts that get a weight
 
+# A quote that no blank, slash or tag end follows closes nothing: its partner is missing. Every tag matches
+# at the first attempt, so pages with stray quotes take no longer.
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"(?=[\s/>]|\Z)|'[^']*'(?=[\s/>]|\Z)|[\"'])*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(script|style|noscript|template|textarea|svg|title)\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)(" + _ATTRIBUTES + r")(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -101,9 +104,9 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_weights(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[tuple[str, bool], float]:
     """Weights of tags and of words by context, from pages that mark their article."""
-    labelled = pages.select("page_id", "html").where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    share = min(1.0, sample / max(1, pages.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled, order = F.col("html").rlike(r"(?i)<(article|main)\b"), F.xxhash64("page_id")
+    last = pages.where(labelled).select(order.alias("order")).orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    chosen = pages.select("html").where(order <= F.lit(last)).where(labelled)
     counts = chosen.mapInArrow(_observe, "feature string, tag boolean, out long, within long").groupBy("feature", "tag").agg(F.sum("out").alias("out"), F.sum("within").alias("within"))
     rows = counts.orderBy((F.col("out") + F.col("within")).desc(), "feature", "tag").limit(FEATURES).collect()
     weights = {}
