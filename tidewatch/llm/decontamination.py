@@ -35,9 +35,37 @@ class _Suffixes:
         length = np.minimum(np.diff(words.first), window)[words.owner]
         at = np.arange(len(words))
         full = at + length <= words.first[words.owner + 1]
-        self.item, self.length = words.owner[full], length[full]
-        self.key = self.keys(self.codes(words), at[full], at[full] + self.length)
+        # A phrase that many items share is looked up once.
+        self.key, first, number = np.unique(self.keys(self.codes(words), at[full], at[full] + length[full]), return_index=True, return_inverse=True)
+        self.length = length[full][first]
         self.shortest = int(self.length.min(initial=window))
+        self._gather(number.ravel(), words.owner[full])
+
+    def _gather(self, number: np.ndarray, item: np.ndarray) -> None:
+        """Number the sets of items that share a key: ``group`` of each key, ``members`` of each group.
+
+        The phrases of a shared sentence have the same items, so these are listed once and not by phrase.
+        """
+        many = max(1, len(self.items))
+        pairs = np.unique(number.astype(np.int64) * many + item)
+        number, item = pairs // many, pairs % many
+        start = np.searchsorted(number, np.arange(len(self.key) + 1))
+        marks = np.random.default_rng(0).integers(0, 2**63, (2, many), dtype=np.uint64)
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(m[item], dtype=np.uint64)]) for m in marks]
+        marked = np.stack([s[start[1:]] - s[start[:-1]] for s in sums], axis=1)
+        _, first, self.group = np.unique(np.ascontiguousarray(marked).view("V16").ravel(), return_index=True, return_inverse=True)
+        self.group, self.members = self.group.ravel(), (start[first], start[first + 1] - start[first], item)
+
+    def items_of(self, document: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Distinct (document, item) pairs, in order, as two rows."""
+        start, size, item = self.members
+        groups, many = max(1, len(start)), max(1, len(self.items))
+        met = np.unique(document.astype(np.int64) * groups + self.group[key])
+        document, group = met // groups, met % groups
+        size = size[group]
+        at = np.arange(size.sum()) + np.repeat(start[group] - np.cumsum(size) + size, size)
+        pairs = np.unique(np.repeat(document, size) * many + item[at])
+        return np.stack([pairs // many, pairs % many])
 
     def codes(self, words: Words) -> np.ndarray:
         """Number of each word in the benchmark's vocabulary, 0 for others."""
@@ -55,7 +83,7 @@ class _Suffixes:
         return np.ascontiguousarray(block.astype(">u4")).view(f"S{4 * self.window}").ravel()
 
     def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (benchmark suffix, word position) that agree over the suffix's length."""
+        """All pairs (distinct benchmark suffix, word position) that agree over the suffix's length."""
         codes = self.codes(words)
         known = np.concatenate([[0], np.cumsum(codes > 0)])
         last = words.first[words.owner + 1]
@@ -91,7 +119,7 @@ def _search(block, window: int):
             base = words.first[words.owner[new]] if len(new) else new
             spans = pa.StructArray.from_arrays([pa.array((new - base).astype(np.int32)), pa.array((stop - base).astype(np.int32))], ["start", "stop"])
             bounds = np.searchsorted(words.owner[new], np.arange(batch.num_rows + 1)) if len(new) else np.zeros(batch.num_rows + 1, np.int64)
-            pairs = np.unique(np.stack([words.owner[at], tests.item[which]]), axis=1) if len(at) else np.empty((2, 0), np.int64)
+            pairs = tests.items_of(words.owner[at], which)
             parts = np.searchsorted(pairs[0], np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
                 [
