@@ -9,8 +9,10 @@ that no rule covers is reported if some credential format explains it far better
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,8 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
-SAMPLE_TEXTS = 5000  # documents to take credentials and ordinary tokens from
-SAMPLE_STRINGS = 500  # of each kind to learn from
+SAMPLE_STRINGS = 500  # of each kind to learn from, out of all documents
 MARGIN = 1.0  # natural logarithm of how much better a format must explain each character
 
 # Characters that formats do not tell apart, with the size of each group.
@@ -131,27 +132,42 @@ def likelihood(states: dict[int, dict[str, tuple[float, int]]], string: str) ->
     return total / len(string)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        rows = set()
-        for text in batch.column("text").to_pylist():
-            spans = find_by_rule(text or "")
-            for kind, a, b in spans:
-                rows.add((kind, re.split(r"[:=]\x20*[\"']?", text[a:b], maxsplit=1)[-1] if kind == "assign" else text[a:b]))
-            for m in _TOKEN.finditer(text or ""):
-                if not any(a < m.end() and m.start() < b for _, a, b in spans):
-                    rows.add(("ordinary", m[0]))
+def _order(value: str) -> tuple[int, str]:
+    return zlib.crc32(value.encode("utf-8", "replace")), value
+
+
+def _examples(strings: int):
+    """Credentials and ordinary tokens of one task's texts, the first ``strings`` of each kind by their hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, set[str]] = {}
+        for batch in slices(batches, "text"):
+            for text in batch.column("text").to_pylist():
+                spans = find_by_rule(text or "")
+                for kind, a, b in spans:
+                    kept.setdefault(kind, set()).add(re.split(r"[:=]\x20*[\"']?", text[a:b], maxsplit=1)[-1] if kind == "assign" else text[a:b])
+                for m in _TOKEN.finditer(text or ""):
+                    if not any(a < m.end() and m.start() < b for _, a, b in spans):
+                        kept.setdefault("ordinary", set()).add(m[0])
+            kept = {kind: set(heapq.nsmallest(strings, values, key=_order)) for kind, values in kept.items()}
+        rows = [(kind, value) for kind, values in kept.items() for value in values]
         kinds, values = zip(*rows) if rows else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
 
+    return run
+
 
-def infer_formats(documents: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPLE_STRINGS) -> dict[str, dict]:
-    """Compiled automata by kind, and of ordinary tokens, from about ``texts`` documents chosen by a
-    hash of doc_id and at most ``strings`` strings of each kind."""
-    share = min(1.0, texts / max(1, documents.count()))
-    sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    first = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    rows = sample.mapInArrow(_examples, "kind string, value string").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= strings).collect()
+def infer_formats(documents: DataFrame, strings: int = SAMPLE_STRINGS) -> dict[str, dict]:
+    """Compiled automata by kind, and of ordinary tokens, from at most ``strings`` strings of each kind.
+
+    All documents are searched, so a rare kind has its format too. Which strings count depends on their hash only.
+    """
+    order = F.crc32(F.col("value").cast("binary")), F.col("value")
+    rows = documents.select("text").mapInArrow(_examples(strings), "kind string, value string").distinct()
+    for part in (F.pmod(F.hash("value"), F.lit(256)), F.lit(0)):
+        first = Window.partitionBy("kind", part).orderBy(*order)
+        rows = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= strings).drop("n")
+    rows = rows.collect()
     examples = {k: sorted(r.value[:200] for r in rows if r.kind == k) for k in {r.kind for r in rows}}
     # Secrets that no rule finds are among the ordinary tokens too. They are few, so mixtures of
     # characters that few tokens have do not count as ordinary.
