@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,12 +53,25 @@ def fit_collision_model(train: DataFrame, positives: int, total: int, reg: float
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="target", weightCol="_weight", regParam=reg,
-                           probabilityCol="_p", rawPredictionCol="_r", predictionCol="_pred"),
+        LogisticRegression(featuresCol="_x", labelCol="target", weightCol="_weight", regParam=reg),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("_weight", weight))
 
 
+def collision_probability(model: PipelineModel) -> Column:
+    """The model's probability of a collision, written out over the feature columns.
+
+    The formula is plain arithmetic, so a scoring job carries a few numbers to its tasks instead of the
+    fitted model with its training summary, which cannot be sent.
+    """
+    _, scaler, regression = model.stages
+    score = F.lit(float(regression.intercept))
+    for name, weight, mean, std in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if std > 0:
+            score = score + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / std))
+    return 1 / (1 + F.exp(-score))
+
+
 def fold_of_pair(folds: int) -> Column:
     return F.pmod(F.xxhash64("mmsi_a", "mmsi_b"), F.lit(folds))
 
@@ -82,7 +94,7 @@ def encounter_classifier(encounters: DataFrame, labels: DataFrame, folds: int =
         rows = features.where(F.col("_fold") == fold)
         if 0 < positives < total:
             model = fit_collision_model(train.where(F.col("_fold") != fold), positives, total)
-            rows = model.transform(rows).withColumn("p_collision", vector_to_array("_p")[1]).drop("_raw", "_x", "_r", "_p", "_pred")
+            rows = rows.withColumn("p_collision", collision_probability(model))
         else:
             rows = rows.withColumn("p_collision", F.lit(positives / max(1, total)))
         scored = rows if scored is None else scored.unionByName(rows)
