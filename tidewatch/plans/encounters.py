@@ -14,7 +14,7 @@ from tidewatch.operators import encounters as enc
 from tidewatch.operators import proximity as prox
 from tidewatch.operators.vessels import vessel_names as names_of
 from tidewatch.plans import sql
-from tidewatch.plans.positions import load_clean_positions, load_moving_reports
+from tidewatch.plans.positions import load_clean_positions, load_clean_tracks, load_moving_reports
 from tidewatch.plans.session import checkpoint
 
 # ---------------------------------------------------------------- shared inputs
@@ -26,7 +26,7 @@ def load_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
 
 def load_close_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Weighted close pairs (repeats collapsed), the input of every encounter aggregate."""
-    clean = load_clean_positions(spark, data_dir, settings)
+    clean = load_clean_tracks(spark, data_dir, settings)
     return prox.close_pairs(clean, settings.detection, settings.area)
 
 

@@ -42,10 +42,7 @@ def qualifying_with_approach(spark: SparkSession, data_dir: str, settings: Setti
 def with_approach(close_pairs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every qualifying encounter joined with its closest approach (event_ts, ts_a, ts_b,
     positions, dist_m)."""
-    close = checkpoint(close_pairs)
-    qualifying = enc.qualifying_encounters(enc.encounter_summary(enc.pair_minutes(close)), settings.detection)
-    approach = enc.closest_approach(close.join(qualifying.select(*enc.PAIR_KEY), list(enc.PAIR_KEY), "left_semi"))
-    return qualifying.join(approach, list(enc.PAIR_KEY), "inner")
+    return checkpoint(enc.qualifying_with_approach(enc.pair_minutes(close_pairs, nearest=True), settings.detection))
 
 
 def trajectory_window(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
