@@ -13,12 +13,13 @@ scanned once.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.config import NM_KM, VesselFilters
+from tidewatch.config import EARTH_RADIUS_KM, NM_KM, VesselFilters
 from tidewatch.functions.geo import haversine_km
 from tidewatch.operators.filters import POSITION_COLUMNS
 
@@ -109,53 +110,71 @@ def drop_position_jumps(
     return judged.where(is_plausible(filters)).drop(*KINEMATIC_COLUMNS)
 
 
-def _without_runs(judged: DataFrame, filters: VesselFilters, bucket_seconds: int) -> DataFrame:
-    """As many passes of jump removal at once as cannot touch each other.
+def _knots(seconds, lat0, lon0, lat1, lon1):
+    """``implied_knots`` for numbers or arrays; 0 where no time has passed."""
+    lat0, lon0, lat1, lon1 = (np.radians(x) for x in (lat0, lon0, lat1, lon1))
+    half = np.sin((lat1 - lat0) / 2) ** 2 + np.cos(lat0) * np.cos(lat1) * np.sin((lon1 - lon0) / 2) ** 2
+    km = EARTH_RADIUS_KM * 2 * np.arcsin(np.sqrt(half))
+    return np.where(seconds > 0, km / (np.maximum(seconds, 1) / 3600) / NM_KM, 0.0)
 
-    Each pass moves a jump on by one report, which is then judged from the last report before the
-    jump. Until one jump has come as far as the next, or to the end of its time bucket, that report
-    stays, so the shortest such stretch of a vessel is the number of passes it can take at once.
-    """
-    columns = [c for c in judged.columns if c not in (*KINEMATIC_COLUMNS, "_ok")]
-    bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)).cast("bigint")
-    # Of reports equal in every column only the first can be implausible.
-    order = [*track_order(columns), F.col("_ok")]
-    so_far = Window.partitionBy("mmsi", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = Window.partitionBy("mmsi", "_bucket", "_jump")
-    along = run.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = judged.withColumn("_bucket", bucket).withColumn("_jump", F.sum((~F.col("_ok")).cast("int")).over(so_far)).select(
-        *columns, "_bucket", "_jump", "_ok",
-        *[F.first(c).over(along).alias(c) for c in ("prev_ts", "prev_lat", "prev_lon")],
-        F.count(F.lit(1)).over(along).alias("_pass"),
-        F.count(F.lit(1)).over(run).alias("_length"),
-    )
-    gone = (F.col("_jump") > 0) & F.max(is_plausible(filters).cast("int")).over(along).eqNullSafe(0)
-    runs = _with_speed(runs).withColumn("_gone", gone)
-    passes = runs.where("_jump > 0").groupBy(F.col("mmsi").alias("_vessel")).agg(F.min("_length").alias("_passes"))
-    return runs.join(passes, F.col("mmsi").eqNullSafe(F.col("_vessel"))).where("not (_gone and _pass <= _passes)").select(*columns)
 
+def _last_pass(before: list[tuple], report: tuple, max_knots: float) -> float:
+    """The pass of jump removal that takes a report away, or infinity.
 
-def drop_jumps_until_stable(
-    df: DataFrame,
-    filters: VesselFilters = VesselFilters(),
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
+    ``before`` holds the earlier reports that it is ever judged from, as (pass that removes it, time,
+    lat, lon): the last one first, and when that one goes, the one before which stays longer. The report
+    itself takes the place of those that it outlasts.
+    """
+    passed, gone = 0, math.inf
+    while before:
+        stays, seconds, lat, lon = before[-1]
+        if not _knots(report[0] - seconds, lat, lon, *report[1:]) <= max_knots:
+            gone = passed + 1
+            break
+        if stays == math.inf:
+            break
+        passed = stays
+        before.pop()
+    while before and before[-1][0] <= gone:
+        before.pop()
+    before.append((gone, *report))
+    return gone
+
+
+def _stable_reports(max_knots: float):
+    def keep(batches):
+        import pyarrow as pa
+
+        vessel, before = None, []
+        for batch in batches:
+            mmsi, seconds, lat, lon = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("mmsi", "_seconds", "lat", "lon"))
+            n = len(mmsi)
+            stays = np.ones(n, bool)
+            same = mmsi[1:] == mmsi[:-1]
+            plausible = _knots(np.diff(seconds), lat[:-1], lon[:-1], lat[1:], lon[1:]) <= max_knots
+            jumps = np.append(np.flatnonzero(same & ~plausible) + 1, n)
+            i = 0
+            while i < n:
+                if mmsi[i] == vessel:
+                    stays[i] = _last_pass(before, (int(seconds[i]), float(lat[i]), float(lon[i])), max_knots) == math.inf
+                    if not stays[i]:
+                        i += 1
+                        continue
+                # After a report that stays, all stay up to the next jump.
+                i = int(jumps[np.searchsorted(jumps, i, side="right")])
+                vessel, before = mmsi[i - 1], [(math.inf, int(seconds[i - 1]), float(lat[i - 1]), float(lon[i - 1]))]
+            yield batch.filter(pa.array(stays))
+
+    return keep
+
+
+def drop_jumps_until_stable(df: DataFrame, filters: VesselFilters = VesselFilters()) -> DataFrame:
     """Repeat jump removal on the survivors until a pass removes nothing.
 
-    Survivors are checkpointed to the session's checkpoint folder so the lineage stays short. Only
-    vessels that still have implausible reports are judged again, and a run of them goes at once.
-    Every round removes at least one report, so the loop ends.
+    The passes are not run one by one: which pass takes a report away depends only on the vessel's
+    earlier reports, so one walk along each track finds it. Tracks stream through their task in time order,
+    and only the few reports that the next one can be judged from stay in memory. ``df`` must have
+    no null in mmsi, ts, lat and lon.
     """
-    from tidewatch.plans.session import checkpoint
-
-    current, settled = df, []
-    while True:
-        judged = checkpoint(step_kinematics(current, bucket_seconds).withColumn("_ok", is_plausible(filters)))
-        jumping = judged.where(~F.col("_ok")).select(F.col("mmsi").alias("_vessel")).distinct()
-        same = F.col("mmsi").eqNullSafe(F.col("_vessel"))
-        settled.append(judged.join(jumping, same, "left_anti").select(df.columns))
-        if len(settled) == 20:
-            settled = [checkpoint(reduce(DataFrame.unionByName, settled))]
-        if jumping.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        current = _without_runs(judged.join(jumping, same, "left_semi"), filters, bucket_seconds)
+    ordered = df.withColumn("_seconds", F.unix_seconds("ts")).repartition("mmsi").sortWithinPartitions("mmsi", *track_order(df.columns))
+    return ordered.mapInArrow(_stable_reports(filters.max_plausible_knots), ordered.schema).select(*df.columns)
