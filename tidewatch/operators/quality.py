@@ -13,8 +13,8 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
     (parsed UTC date before the date in the file name) and exact repeats (all columns equal,
     nulls equal).
 
-    Repeats are counted as rows minus distinct rows, from a count per distinct row: a partial
-    aggregate, so a row copied millions of times is reduced before the shuffle.
+    Repeats are counted as rows minus distinct rows. Rows are told apart by a 128-bit fingerprint of
+    all columns, so only that is shuffled; it is reduced first where a row is copied within a task.
     """
     ts = parse_report_time("ts_text")
     file_day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
@@ -30,7 +30,10 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
         F.count_if(bad_position).alias("bad_position"),
         F.count_if(ts.isNotNull() & (utc_day(ts) < file_day)).alias("late_rows"),
     )
-    distinct_rows = raw.groupBy(*raw.columns).count().groupBy("source_file").agg(
+    # The hash passes over nulls, so where they are goes in as well.
+    values = [F.concat_ws("", *[F.col(c).isNull().cast("int") for c in raw.columns]), *raw.columns]
+    prints = raw.select("source_file", F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit("second"), *values).alias("_h2"))
+    distinct_rows = prints.distinct().groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_distinct")
     )
     return per_file.join(distinct_rows, "source_file").select(
