@@ -50,3 +50,11 @@ def test_tracks_equal_chains_of_all_links(spark):
 
 def test_identities_equal_the_statement(spark, sf0001):
     assert_same_rows(evidence.shared_identities(spark, sf0001), duck(sf0001), evidence.SHARED_IDENTITIES_SQL)
+
+
+def test_only_jumps_are_compared_not_silences(spark):
+    from tidewatch.operators.identities import _runs
+
+    # Made-up track: a silence of an hour, then a jump of a degree within a minute.
+    rows = spark.createDataFrame([(0, 55.0), (3600, 55.0), (3660, 56.0)], "s long, lat double").selectExpr("1L mmsi", "timestamp_seconds(s) ts", "lat", "14D lon")
+    assert [r.jump for r in _runs(rows, 600, 60.0).orderBy("ts").collect()] == [False, False, True]
