@@ -16,7 +16,7 @@ from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
 from tidewatch.operators import proximity as prox
 from tidewatch.operators import tracks
-from tidewatch.plans.session import checkpoint
+from tidewatch.plans.session import checkpoint, store
 
 ROW_FILTERS = ("ship_stations", "allowed_class", "exclude_stationary", "min_speed", "exclude_service_types", "exclude_service_names")
 
@@ -59,8 +59,8 @@ def encounters_hidden_by_filter(positions: DataFrame, settings: Settings = DEFAU
     pair that only leaving out two filters would show is in no row.
     """
     detection = settings.detection
-    marked = checkpoint(marked_reports(positions, settings))
-    judged = checkpoint(tracks.step_kinematics(marked.where("fails is null").drop("fails")).withColumn("jump", ~tracks.is_plausible(settings.filters)))
+    marked = store(marked_reports(positions, settings).select(*prox.PAIR_SIDE_COLUMNS, "fails"))
+    judged = store(tracks.step_kinematics(marked.where("fails is null").drop("fails")).withColumn("jump", ~tracks.is_plausible(settings.filters)))
     clean = judged.where("not jump")
     summary = checkpoint(enc.encounter_summary(enc.pair_minutes(prox.close_pairs(clean, detection, settings.area))))
 
@@ -70,7 +70,7 @@ def encounters_hidden_by_filter(positions: DataFrame, settings: Settings = DEFAU
     again = tracks.drop_position_jumps(again, settings.filters, keys=("filter", "mmsi"))
     kept = judged.join(jumping, "mmsi")
     columns = ("filter", *prox.PAIR_SIDE_COLUMNS)
-    new_tracks = checkpoint(again.select(*columns).unionByName(kept.select(*columns)))
+    new_tracks = store(again.select(*columns).unionByName(kept.select(*columns)))
     changed = checkpoint(changed.unionByName(jumping))
     others = _near(new_tracks, clean, settings).join(changed, ["filter", "mmsi"], "left_anti")
     close = prox.close_pairs(new_tracks.unionByName(others), detection, settings.area, by=["filter"])
