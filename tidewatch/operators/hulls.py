@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import EARTH_RADIUS_KM
 from tidewatch.operators.cpa import encounter_windows, window_segments
-from tidewatch.plans.session import checkpoint
+from tidewatch.plans.session import checkpoint, store
 
 _PAIR = ("mmsi_a", "mmsi_b")
 _HOUR = "unix_seconds(ts) div 3600"
@@ -96,9 +96,9 @@ def hull_clearance(pairs: DataFrame, minutes: DataFrame, clean: DataFrame, repor
     """
     pairs = pairs.select(*_PAIR)
     vessels = checkpoint(pairs.select(F.explode(F.array(*_PAIR)).alias("mmsi")).distinct())
-    reports = checkpoint(reports.join(vessels, "mmsi", "left_semi"))
+    reports = store(reports.join(vessels, "mmsi", "left_semi"))
     windows = encounter_windows(pairs, minutes, margin_s)
-    segments = {side: checkpoint(window_segments(windows, clean, side, max_gap_s)) for side in "ab"}
+    segments = {side: store(window_segments(windows, clean, side, max_gap_s)) for side in "ab"}
     ends = [s.select(*_PAIR, "w0", "w1", F.explode(F.array("t0", "t1")).alias("ts")) for s in segments.values()]
     times = checkpoint(ends[0].unionByName(ends[1]).where("ts between w0 and w1").select(*_PAIR, "ts").distinct())
 

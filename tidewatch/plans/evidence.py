@@ -17,9 +17,9 @@ from tidewatch.operators import proximity as prox
 from tidewatch.plans import sql
 from tidewatch.plans.dossier import moving_with_course
 from tidewatch.plans.encounters import CLOSEST_APPROACH_SQL, QUALIFYING_SQL
-from tidewatch.plans.positions import load_clean_positions, load_positions
+from tidewatch.plans.positions import load_clean_positions, load_clean_tracks, load_positions
 from tidewatch.plans.reports import with_approach
-from tidewatch.plans.session import checkpoint
+from tidewatch.plans.session import checkpoint, store
 from tidewatch.sources.tables import REPORT_COLUMNS, ais_messages
 
 
@@ -45,8 +45,8 @@ def encounter_situations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How near the hulls came in every qualifying encounter."""
-    clean = checkpoint(load_clean_positions(spark, data_dir))
-    minutes = checkpoint(enc.pair_minutes(prox.close_pairs(clean, DEFAULT.detection, DEFAULT.area)))
+    clean = store(load_clean_tracks(spark, data_dir))
+    minutes = store(enc.pair_minutes(prox.close_pairs(clean, DEFAULT.detection, DEFAULT.area)))
     pairs = enc.qualifying_encounters(enc.encounter_summary(minutes), DEFAULT.detection)
     reports = ais_messages(spark, data_dir, ("mmsi", "ts_text", "heading", "length", "width", "a", "b", "c", "d"))
     timed = reports.withColumn("ts", parse_report_time("ts_text")).drop("ts_text")
