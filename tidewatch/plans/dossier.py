@@ -17,7 +17,7 @@ from tidewatch.operators.cpa import interpolated_closest_approach
 from tidewatch.operators.ranking import global_rank
 from tidewatch.operators.vessels import vessel_names
 from tidewatch.plans.encounters import with_names
-from tidewatch.plans.session import checkpoint
+from tidewatch.plans.session import checkpoint, store
 from tidewatch.sources import sinks
 from tidewatch.sources.tables import REPORT_COLUMNS, ais_messages, read_table
 
@@ -42,16 +42,15 @@ def case_files(raw: DataFrame, ports: DataFrame, settings: Settings = DEFAULT) -
     detection runs once; each piece of evidence then looks only at reports around the encounters.
     """
     pair = list(enc.PAIR_KEY)
-    moving = checkpoint(moving_with_course(raw, settings))
-    clean = checkpoint(tracks.drop_position_jumps(moving, settings.filters))
-    close = checkpoint(prox.close_pairs(clean, settings.detection, settings.area))
-    minutes = checkpoint(enc.pair_minutes(close))
-    qualifying = checkpoint(enc.qualifying_encounters(enc.encounter_summary(minutes), settings.detection))
-    found = checkpoint(qualifying.join(enc.closest_approach(close.join(qualifying.select(*pair), pair, "left_semi")), pair))
+    moving = store(moving_with_course(raw, settings))
+    clean = store(tracks.drop_position_jumps(moving, settings.filters).select(*prox.PAIR_SIDE_COLUMNS, "cog"))
+    minutes = store(enc.pair_minutes(prox.close_pairs(clean, settings.detection, settings.area), nearest=True))
+    found = checkpoint(enc.qualifying_with_approach(minutes, settings.detection))
+    qualifying = found.select(*enc.SUMMARY_COLUMNS)
 
     vessels = found.select(F.explode(F.array(*pair)).alias("mmsi")).distinct()
     timed = raw.select("mmsi", parse_report_time("ts_text").alias("ts"), "heading", "length", "width", *"abcd").where("ts is not null")
-    heard = checkpoint(timed.join(vessels, "mmsi", "left_semi"))
+    heard = store(timed.join(vessels, "mmsi", "left_semi"))
     evidence = [
         interpolated_closest_approach(qualifying, minutes, clean).select(*pair, "cpa_m"),
         hulls.hull_clearance(qualifying, minutes, clean, heard),
