@@ -32,6 +32,7 @@ from tidewatch.operators import encounters as enc
 from tidewatch.operators import filters as flt
 from tidewatch.operators import proximity as prox
 from tidewatch.operators import tracks
+from tidewatch.plans.session import store
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -105,7 +106,7 @@ class IncrementalState:
 def _moving(raw: DataFrame, settings: Settings) -> DataFrame:
     positions = flt.normalize_positions(raw, keep=("source_file",))
     moving = flt.moving_vessel_reports(positions, settings.area, settings.filters)
-    return moving.withColumn("day", utc_day("ts"))
+    return moving.select("source_file", *prox.PAIR_SIDE_COLUMNS, utc_day("ts").alias("day"))
 
 
 def _minute_day(bucket_seconds: int):
@@ -115,11 +116,15 @@ def _minute_day(bucket_seconds: int):
 def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
     """Merge one batch of raw report rows (table columns plus source_file), recorded in the log
     under ``label``. Returns False when the label was already processed (replay is a no-op)."""
+    return _merge(state, _moving(raw, state.settings), label)
+
+
+def _merge(state: IncrementalState, new: DataFrame, label: str) -> bool:
+    """``apply_batch`` for reports that have passed the row filters."""
     spark, settings = state.spark, state.settings
     if state.is_processed(label):
         return False
     version = state.version() + 1
-    new = _moving(raw, settings)
     bounds = new.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds["lo"] is not None:
         new.drop("source_file").withColumn("batch", F.lit(label)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
@@ -142,12 +147,8 @@ def apply_batch(state: IncrementalState, raw: DataFrame, label: str) -> bool:
         before = lasts.where(F.col("day") < lo).groupBy("mmsi").agg(
             F.max(F.struct("ts", "lat", "lon")).alias("_l")
         )
-        columns = list(flt.POSITION_COLUMNS)
-        context = before.select(
-            *[F.col(f"_l.{c}").alias(c) if c in ("ts", "lat", "lon") else
-              (F.col("mmsi") if c == "mmsi" else F.lit(None).cast(in_range.schema[c].dataType).alias(c))
-              for c in columns],
-        ).withColumn("_context", F.lit(True))
+        columns = list(prox.PAIR_SIDE_COLUMNS)
+        context = before.select("mmsi", "_l.*", F.lit(None).cast("double").alias("sog"), F.lit(True).alias("_context"))
         rows = in_range.select(*columns).withColumn("_context", F.lit(False))
         judged = tracks.step_kinematics(rows.unionByName(context))
         keep = judged.where(
@@ -191,11 +192,17 @@ def upsert_encounters(spark: SparkSession, raw: DataFrame, state_root: str,
                       settings: Settings = DEFAULT) -> DataFrame:
     """Merge the report table into the encounter table one source file at a time, in file name
     order, and return the stored table. Files already merged are skipped, so a stopped run
-    resumes where it left off and a replay changes nothing."""
+    resumes where it left off and a replay changes nothing.
+
+    The table is read and filtered once. What is left is stored in the order of the files, so that each
+    merge reads little more than its own reports."""
     state = IncrementalState(spark, state_root, settings)
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    files = [r[0] for r in raw.select("source_file").distinct().collect()]
+    files = sorted(name for name in files if not state.is_processed(name))
+    if files:
+        moving = store(_moving(raw.where(F.col("source_file").isin(files)), settings).sortWithinPartitions("source_file"))
     for name in files:
-        apply_batch(state, raw.where(F.col("source_file") == name), name)
+        _merge(state, moving.where(F.col("source_file") == name), name)
     return state.encounters()
 
 
