@@ -1,63 +1,44 @@
 """Streaming alarms for moving ships that fall silent, as daily report files arrive.
 
-Each ship has a small state: when it was last heard and where. A timer on the stream's own time raises the
-alarm once any station reports from more than ten minutes later, so it does not wait for the ship to be
-heard again. The log of alarms is written by Spark's file sink and the state by its checkpoint, so after a
-stop and restart no alarm is lost or raised twice.
+Between batches the job remembers when and where each ship was last heard, and the stream's own time: the
+latest report of any station. A batch raises an alarm for every ship last heard more than ten minutes before
+that time, so it does not wait for the ship to be heard again. Each batch writes its alarms and what it
+remembers to folders of its own; a batch repeated after a stop replaces them, so no alarm is lost or
+raised twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatch.config import DEFAULT, Settings
 from tidewatch.functions.timeutil import utc_day
 from tidewatch.operators import filters as flt
 from tidewatch.plans import sql
 
-_LOG = "mmsi bigint, last_s bigint, lat double, lon double, heard_again_s bigint"
-_STATE = "last_s bigint, lat double, lon double, raised boolean"
+_HEARD = "mmsi bigint, s bigint, spot struct<lat: double, lon: double>, again bigint, raised boolean"
 
 
-def _latest_spots(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """One row per second, with the greatest of its positions; at most a row a second stays in memory."""
-    seen = pd.DataFrame({"s": pd.Series(dtype="int64"), "lat": pd.Series(dtype="float64"), "lon": pd.Series(dtype="float64")})
-    for chunk in chunks:
-        rows = chunk[["s", "lat", "lon"]]
-        seen = (pd.concat([seen, rows]) if len(seen) else rows).sort_values(["s", "lat", "lon"], na_position="first").drop_duplicates("s", keep="last")
-    return seen
+def _last_heard(timely: DataFrame, known: DataFrame, silence_s: int, settings: Settings) -> DataFrame:
+    """Where silences start: each ship's reports with none in the next ``silence_s`` seconds, its last one included.
 
-
-def _watcher(silence_s: int):
-    def watch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        log = []
-        if state.hasTimedOut:
-            last, lat, lon, _ = state.get
-            log.append((key[0], last, lat, lon, None))
-            state.update((last, lat, lon, True))
-        else:
-            spots = _latest_spots(chunks)
-            last, lat, lon, raised = state.get if state.exists else (None, None, None, False)
-            for s, new_lat, new_lon in zip(spots["s"].tolist(), spots["lat"].tolist(), spots["lon"].tolist()):
-                if last is not None and s <= last:
-                    continue
-                if last is not None and lat is not None and s - last > silence_s:
-                    log += [] if raised else [(key[0], last, lat, lon, None)]
-                    log.append((key[0], last, lat, lon, s))
-                known = new_lat == new_lat
-                last, lat, lon, raised = s, new_lat if known else None, new_lon if known else None, False
-            state.update((last, lat, lon, raised))
-            if lat is not None and not raised:
-                state.setTimeoutTimestamp(max(last * 1000, state.getCurrentWatermarkMs()))
-        yield pd.DataFrame(log, columns=["mmsi", "last_s", "lat", "lon", "heard_again_s"]).astype({"heard_again_s": "Int64"})
-
-    return watch
+    ``spot`` is the greatest position at that second of a moving ship in the area, null if there is none, and
+    ``again`` the ship's next report. Stations other than ships count as one without a number, which only tells
+    the time. Reports from before a ship's ``known`` last one come too late and are ignored.
+    """
+    ship = flt.is_ship_station(settings.filters)
+    watched = ship & flt.is_moving(settings.filters) & flt.in_radius(settings.area)
+    heard = timely.groupBy(F.when(ship, F.col("mmsi")).alias("mmsi"), F.unix_seconds("ts").alias("s")).agg(F.max(F.when(watched, F.struct("lat", "lon"))).alias("spot"))
+    track = Window.partitionBy("mmsi")
+    both = heard.withColumn("raised", F.lit(None).cast("boolean")).unionByName(known.select("mmsi", "s", "spot", "raised"))
+    late = F.max(F.when(F.col("raised").isNotNull(), F.col("s"))).over(track)
+    timed = both.withColumn("_known", late).where(F.col("raised").isNotNull() | F.col("_known").isNull() | (F.col("s") > F.col("_known")))
+    again = timed.select("mmsi", "s", "spot", F.lead("s").over(track.orderBy("s")).alias("again"), F.coalesce("raised", F.lit(False)).alias("raised"))
+    return again.where(F.col("again").isNull() | (F.col("again") - F.col("s") > silence_s))
 
 
 def start_silence_alarms(
@@ -71,18 +52,33 @@ def start_silence_alarms(
     """
     raw = spark.readStream.schema(report_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
     timely = flt.require_keys(flt.normalize_positions(raw, keep=("source_file",))).where(F.contains("source_file", utc_day("ts").cast("string")))
-    # Stations of every kind move the stream's time on; only ships have a state.
-    timed = timely.withWatermark("ts", f"{silence_s} seconds")
-    watched = flt.is_moving(settings.filters) & flt.in_radius(settings.area)
-    # The test names the time as well, since Spark would move a test of the station alone before the watermark.
-    ships = timed.where(F.when(F.unix_seconds("ts") > F.lit(-(2**62)), flt.is_ship_station(settings.filters)))
-    spots = ships.select("mmsi", "ts", F.unix_seconds("ts").alias("s"), *[F.when(watched, F.col(c)).alias(c) for c in ("lat", "lon")])
-    alarms = spots.groupBy("mmsi").applyInPandasWithState(_watcher(silence_s), _LOG, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+    def heard_after(batch_id: int) -> str:
+        return os.path.join(checkpoint_location, "heard", f"batch={batch_id}")
+
+    def silent_at(now: int | None):
+        return F.coalesce("again", F.lit(now).cast("bigint")) - F.col("s") > silence_s
+
+    def raise_alarms(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id:
+            before = session.read.schema(_HEARD).parquet(heard_after(batch_id - 1))
+            now = before.agg(F.max("s")).first()[0]
+            known = before.where(F.col("again").isNull()).withColumn("raised", silent_at(now))
+        else:
+            known = session.createDataFrame([], _HEARD)
+        _last_heard(batch, known, silence_s, settings).write.mode("overwrite").parquet(heard_after(batch_id))
+
+        heard = session.read.schema(_HEARD).parquet(heard_after(batch_id))
+        now = heard.agg(F.max("s")).first()[0]
+        silent = heard.where(F.col("spot").isNotNull() & silent_at(now))
+        # One row raises the alarm, another ends it.
+        rows = F.filter(F.array(F.when(~F.col("raised"), F.struct(F.lit(None).cast("bigint").alias("s"))), F.when(F.col("again").isNotNull(), F.struct(F.col("again").alias("s")))), lambda row: row.isNotNull())
+        log = silent.select("mmsi", F.timestamp_seconds("s").alias("last_ts"), "spot.lat", "spot.lon", F.explode(rows).alias("_row"))
+        log.select("mmsi", "last_ts", "lat", "lon", F.timestamp_seconds("_row.s").alias("heard_again_ts")).write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (
-        alarms.selectExpr("mmsi", "timestamp_seconds(last_s) AS last_ts", "lat", "lon", "timestamp_seconds(heard_again_s) AS heard_again_ts")
-        .writeStream.format("parquet").option("path", log_path).option("checkpointLocation", checkpoint_location).trigger(**trigger).start()
-    )
+    return timely.writeStream.foreachBatch(raise_alarms).option("checkpointLocation", checkpoint_location).trigger(**trigger).start()
 
 
 def read_alarms(spark: SparkSession, log_path: str) -> DataFrame:
