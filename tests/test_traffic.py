@@ -97,6 +97,19 @@ def test_lines_have_the_fewest_points():
             assert (segment_gap(x[i:j + 1], y[i:j + 1], x[i], y[i], x[j], y[j]) <= 50 + 1e-6).all()
 
 
+def test_long_tracks_are_compared_in_blocks(monkeypatch):
+    # Made-up track of straight legs with a report every few metres.
+    rng = np.random.default_rng(5)
+    heading = np.repeat(rng.uniform(0, 2 * np.pi, 10), 300)
+    x, y = (np.cumsum(5 * f(heading)) + rng.normal(0, 8, 3000) for f in (np.cos, np.sin))
+    calls, arctan2 = [], np.arctan2
+    monkeypatch.setattr(np, "arctan2", lambda *a: calls.append(1) or arctan2(*a))
+    kept = simplify.fewest_points(x, y, 50.0)
+    assert len(calls) < 3000 / 10
+    monkeypatch.setattr(simplify, "BLOCK_CELLS", 1)
+    assert simplify.fewest_points(x, y, 50.0) == kept
+
+
 def test_tracks_are_simplified_by_vessel_and_day(spark, odd_dir):
     rows = [(1, BASE + timedelta(hours=h), 55.0 + h / 100, 14.0, 5.0) for h in range(20)] + [(1, BASE, 54.9, 14.5, 5.0), (2, BASE, 55.0, 14.0, 5.0)]
     found = simplify.simplified_tracks(spark.createDataFrame(rows * 2, "mmsi long, ts timestamp, lat double, lon double, sog double")).collect()

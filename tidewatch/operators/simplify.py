@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidewatch.config import EARTH_RADIUS_KM
 from tidewatch.functions.timeutil import utc_day
 
+# Pairs of points compared at once: enough to keep numpy busy, few enough for a processor's cache.
+BLOCK_CELLS = 16_384
 LINE_SCHEMA = "mmsi bigint, day date, reports bigint, points bigint, line array<array<double>>"
 
 
@@ -30,45 +32,48 @@ def fewest_points(x: np.ndarray, y: np.ndarray, limit: float) -> list[int]:
     A point is near a segment exactly if it is near both rays that start at one end and pass through the
     other. Seen from the start of a ray, every point further away than ``limit`` allows a range of
     directions, so it is enough to remember, for each earlier point, the range that all later points
-    still allow. Memory grows with the number of points, time at most with its square.
+    still allow. Points are taken in blocks, with a row for each point of the block and a column for each
+    earlier one. Memory grows with the number of points, time at most with its square.
     """
     n = len(x)
     steps, before = np.zeros(n, np.int64), np.zeros(n, np.int64)
     zero, low, high = np.full(n, np.nan), np.full(n, -np.inf), np.full(n, np.inf)
-    first = 0
-    for j in range(1, n):
-        while low[first] > high[first]:
-            first += 1
-        past = slice(first, j)
-        dx, dy = x[j] - x[past], y[j] - y[past]
+    first, start = 0, 1
+    while start < n:
+        first += int(np.argmax(low[first:start] <= high[first:start]))
+        end = min(n, start + max(4, min(64, BLOCK_CELLS // (start - first))))
+        past, block = slice(first, end - 1), np.arange(start, end)[:, None]
+        earlier = np.arange(first, end - 1) < block
+        dx, dy = x[block] - x[past], y[block] - y[past]
         away = np.hypot(dx, dy)
         there = np.arctan2(dy, dx)
-        far = away > limit
+        far = earlier & (away > limit)
         spread = np.arcsin(limit / np.where(far, away, limit))
 
-        # Rays from the earlier points to this one.
-        free = np.isnan(zero[past])
-        turn = _turn(there, np.where(free, there, zero[past]))
-        onward = free | ((away > 0) & (low[past] <= turn) & (turn <= high[past]))
-
-        # Rays from this point back to the earlier ones; the last far point is the first to restrict them.
-        limits = np.flatnonzero(far)
-        back = np.ones(j - first, bool)
-        if len(limits):
-            last = limits[-1]
-            back_turn = _turn(there[: last + 1], there[last])
-            lows = np.where(far[: last + 1], back_turn - spread[: last + 1], -np.inf)
-            highs = np.where(far[: last + 1], back_turn + spread[: last + 1], np.inf)
-            lows, highs = np.maximum.accumulate(lows[::-1])[::-1], np.minimum.accumulate(highs[::-1])[::-1]
-            back[:last] = (away[:last] > 0) & (lows[1:] <= back_turn[:last]) & (back_turn[:last] <= highs[1:])
-
-        reach = np.flatnonzero(onward & back) + first
-        before[j] = reach[np.argmin(steps[reach])]
-        steps[j] = steps[before[j]] + 1
-
-        zero[past] = np.where(free & far, there, zero[past])
-        low[past] = np.where(far, np.maximum(low[past], turn - spread), low[past])
-        high[past] = np.where(far, np.minimum(high[past], turn + spread), high[past])
+        # Rays from the earlier points to those of the block; the first far point gives the angle to measure from.
+        opening = np.where(far.any(axis=0), there[far.argmax(axis=0), np.arange(far.shape[1])], np.nan)
+        free = np.isnan(zero[past]) & (np.cumsum(far, axis=0) - far == 0)
+        zero[past] = np.where(np.isnan(zero[past]), opening, zero[past])
+        turn = _turn(there, zero[past])
+        lows = np.maximum.accumulate(np.vstack([low[past], np.where(far, turn - spread, -np.inf)]))
+        highs = np.minimum.accumulate(np.vstack([high[past], np.where(far, turn + spread, np.inf)]))
+        onward = free | ((away > 0) & (lows[:-1] <= turn) & (turn <= highs[:-1]))
+        low[past], high[past] = lows[-1], highs[-1]
+
+        # Rays from the block's points back to the earlier ones; the last far point is the first to restrict them.
+        last = far.shape[1] - 1 - far[:, ::-1].argmax(axis=1)[:, None]
+        turn = _turn(there, np.take_along_axis(there, last, axis=1))
+        lows = np.maximum.accumulate(np.where(far, turn - spread, -np.inf)[:, ::-1], axis=1)[:, ::-1]
+        highs = np.minimum.accumulate(np.where(far, turn + spread, np.inf)[:, ::-1], axis=1)[:, ::-1]
+        back = np.ones(far.shape, bool)
+        back[:, :-1] = np.isinf(lows[:, 1:]) | ((away[:, :-1] > 0) & (lows[:, 1:] <= turn[:, :-1]) & (turn[:, :-1] <= highs[:, 1:]))
+
+        near = earlier & onward & back
+        for j in range(start, end):
+            reach = np.flatnonzero(near[j - start]) + first
+            before[j] = reach[steps[reach].argmin()]
+            steps[j] = steps[before[j]] + 1
+        start = end
     kept = [n - 1]
     while kept[-1]:
         kept.append(int(before[kept[-1]]))
