@@ -125,12 +125,15 @@ def _merge(state: IncrementalState, new: DataFrame, label: str) -> bool:
     if state.is_processed(label):
         return False
     version = state.version() + 1
-    bounds = new.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds["lo"] is not None:
-        new.drop("source_file").withColumn("batch", F.lit(label)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
-            "day", "batch"
-        ).parquet(state.path("reports"))
-        reports = spark.read.parquet(state.path("reports"))
+    # The batch is read and filtered once; its days are then known from the folders it was written to.
+    new.drop("source_file").withColumn("batch", F.lit(label)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
+        "day", "batch"
+    ).parquet(state.path("reports"))
+    reports = state._read("reports")
+    bounds = None
+    if reports is not None:
+        bounds = reports.where(F.col("batch") == label).agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if bounds is not None and bounds["lo"] is not None:
         lo = bounds["lo"]
         hi = max(d for d in (bounds["hi"], state.newest_day) if d is not None)
         state.newest_day = hi
